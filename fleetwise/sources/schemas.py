@@ -5,6 +5,7 @@ columns or types differ fails the load (see ``tables.read_table``).
 """
 
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -107,6 +108,23 @@ REJECTED_REQUESTS = _struct(
     ("reason", StringType()),
 )
 
+# Per-batch partial counts of the streaming request monitor.
+REQUEST_DAY_VOLUME = _struct(
+    ("asset_kind", StringType()),
+    ("day", DateType()),
+    ("n_rows", LongType()),
+    ("n_late", LongType()),
+    ("n_new_pairs", LongType()),
+)
+
+# Distinct (kind, day, pair) seen by the streaming request monitor.
+REQUEST_DAY_PAIRS = _struct(
+    ("asset_kind", StringType()),
+    ("day", DateType()),
+    ("docno_i", LongType()),
+    ("asset_id", LongType()),
+)
+
 # Table name -> declared schema, for every table the jobs read or write.
 SCHEMAS = {
     "maintenance_document": MAINTENANCE_DOCUMENT,
@@ -118,6 +136,8 @@ SCHEMAS = {
     "maintenance_event": MAINTENANCE_EVENT,
     "event_effectivity_mapping": EVENT_EFFECTIVITY_MAPPING,
     "rejected_requests": REJECTED_REQUESTS,
+    "request_day_volume": REQUEST_DAY_VOLUME,
+    "request_day_pairs": REQUEST_DAY_PAIRS,
 }
 
 # Key columns per table. Requests are keyed by request_id (equal ids are

@@ -72,6 +72,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seed = None if seed is None else seed.rstrip("/")
         self._fs = _FileSystem(spark)
+        # (name, generation, committed batches) -> DataFrame. Committed data
+        # never changes in place, so a listing that matches is the same table.
+        self._frames: dict[tuple, DataFrame] = {}
 
     # -- reading ---------------------------------------------------------
     def _dir(self, name: str) -> str:
@@ -100,12 +103,18 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table: seed (generation 0 only) plus batches."""
         gen = self.generation(name)
+        key = (name, gen, tuple(self.batches(name)))
+        if key not in self._frames:
+            self._frames[key] = self._read_current(name, gen, bool(key[2]))
+        return self._frames[key]
+
+    def _read_current(self, name: str, gen: int, has_batches: bool) -> DataFrame:
         parts = []
         if gen == 0 and self.seed is not None:
             seed_path = f"{self.seed}/{name}.parquet"
             if self._fs.exists(seed_path):
                 parts.append(read_table(self.spark, seed_path, name))
-        if self.batches(name):
+        if has_batches:
             gdir = self._gen_dir(name, gen)
             check_schema(self.spark.read.parquet(gdir).drop("batch").schema, SCHEMAS[name], gdir)
             parts.append(self._read_dir(name, gdir))

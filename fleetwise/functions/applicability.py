@@ -80,11 +80,18 @@ def link_rules(events_with_assets: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-# Serial-number bands for joining assets with untyped rules. An untyped rule
-# has no equality to join on except its serial range, so each rule is listed
-# once per band its range touches and assets join on (asset_kind, band).
+# Serial-number bands for joining assets with rules fleet-wide. Each rule is
+# listed once per band its range touches, so an asset only meets the rules of
+# its own band and type.
 SERIAL_BANDS = 64
 NULL_BAND = -1
+# Join key for the type test: typed rules under "T" + type_code, untyped rules
+# under "U". Each asset is listed under both of its keys.
+_UNTYPED = "U"
+
+
+def _typed_key(col: Column) -> Column:
+    return F.concat(F.lit("T"), col)
 
 
 def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BANDS) -> DataFrame:
@@ -94,32 +101,29 @@ def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BA
     carried through). ``rules``: the effectivity columns. Output: the asset
     columns plus effectivity_id and the rule's docno_i as ``docno_i``.
 
-    No document is given here, so there is no natural equi-key. Typed rules
-    join on (asset_kind, type_code); untyped rules join on (asset_kind,
-    serial band). Both rule sides are small and broadcast, so hot type codes
-    or a fleet-wide rule never concentrate the asset side on one task, and no
-    nested-loop join is planned. The output size is that of the answer.
+    No document is given, so there is no natural equi-key; a plain join on
+    asset_kind alone would compare every asset with every rule. Instead the
+    rules are banded by serial range and keyed by type, and the join runs on
+    (asset_kind, type key, band) with ``rule_applies`` as residual. The rule
+    side is small and broadcast (size checked), so the asset side is never
+    shuffled by the join and keeps its partitioning: callers that partition
+    assets by (asset_kind, asset_id) aggregate per asset with no further
+    exchange, whatever the output size. Hot type codes or a fleet-wide rule
+    cannot pile up on one task.
     """
     r = rule_columns(rules)
-    typed = bounded_broadcast(r.where(F.col("r_type_code").isNotNull()))
-    typed_links = assets.join(
-        typed,
-        (F.col("asset_kind") == F.col("r_asset_kind"))
-        & (F.col("type_code") == F.col("r_type_code"))
-        & applies_to(),
-        "inner",
-    )
-
-    lo, hi = assets.agg(F.min("serial_no"), F.max("serial_no")).first()
-    lo = 0 if lo is None else lo
-    hi = lo if hi is None else hi
+    lo, hi = r.agg(
+        F.least(F.min("r_serial_from"), F.min("r_serial_to")),
+        F.greatest(F.max("r_serial_from"), F.max("r_serial_to")),
+    ).first()
+    lo = 0 if lo is None else int(lo)
+    hi = lo if hi is None else int(hi)
     width = max(1, (hi - lo) // bands + 1)
 
     def band(col: Column) -> Column:
         b = F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
         return F.least(F.greatest(b, F.lit(0)), F.lit(bands - 1))
 
-    untyped = r.where(F.col("r_type_code").isNull())
     first = band(F.coalesce(F.col("r_serial_from"), F.lit(lo)))
     last = band(F.coalesce(F.col("r_serial_to"), F.lit(hi)))
     open_both = F.col("r_serial_from").isNull() & F.col("r_serial_to").isNull()
@@ -129,15 +133,21 @@ def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BA
         .when(first <= last, F.sequence(first, last))
         .otherwise(F.array().cast("array<bigint>"))
     )
-    banded = bounded_broadcast(untyped.withColumn("r_band", F.explode(band_list)))
-    asset_band = F.coalesce(band(F.col("serial_no")), F.lit(NULL_BAND).cast("long"))
-    untyped_links = assets.withColumn("a_band", asset_band).join(
+    banded = bounded_broadcast(
+        r.withColumn("r_band", F.explode(band_list)).withColumn(
+            "r_type_key",
+            F.when(F.col("r_type_code").isNull(), F.lit(_UNTYPED)).otherwise(_typed_key(F.col("r_type_code"))),
+        )
+    )
+    keyed = assets.withColumn(
+        "a_band", F.coalesce(band(F.col("serial_no")), F.lit(NULL_BAND).cast("long"))
+    ).withColumn("a_type_key", F.explode(F.array(_typed_key(F.col("type_code")), F.lit(_UNTYPED))))
+    joined = keyed.join(
         banded,
         (F.col("asset_kind") == F.col("r_asset_kind"))
+        & (F.col("a_type_key") == F.col("r_type_key"))
         & (F.col("a_band") == F.col("r_band"))
         & applies_to(),
         "inner",
-    ).drop("a_band", "r_band")
-
-    cols = assets.columns + ["effectivity_id", F.col("r_docno_i").alias("docno_i")]
-    return typed_links.select(*cols).unionByName(untyped_links.select(*cols))
+    )
+    return joined.select(*assets.columns, "effectivity_id", F.col("r_docno_i").alias("docno_i"))

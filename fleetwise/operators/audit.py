@@ -90,30 +90,79 @@ def mapping_integrity_report(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+def by_asset(assets: DataFrame) -> DataFrame:
+    """Assets hash-partitioned by (asset_kind, asset_id). Joins and
+    aggregations keyed by asset then reuse this partitioning, so the
+    fleet-wide (asset, rule) rows, often far more than the assets, are never
+    shuffled."""
+    return assets.repartition("asset_kind", "asset_id")
+
+
+def with_documents(assets: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Attach to each asset the array of documents for which ``keys``
+    (asset_kind, asset_id, docno_i) holds a row, as column ``name``.
+
+    The array per asset is bounded by the document catalog. ``keys`` is
+    reduced per asset with a partial aggregation, and the join runs on the
+    assets' own partitioning key.
+    """
+    docs = keys.groupBy("asset_kind", "asset_id").agg(F.collect_set("docno_i").alias(name))
+    return assets.join(docs, ["asset_kind", "asset_id"], "left").withColumn(
+        name, F.coalesce(F.col(name), F.array().cast("array<bigint>"))
+    )
+
+
 def fleet_links(t: Tables) -> DataFrame:
     """(asset_kind, asset_id, docno_i, effectivity_id) for every asset and
     every catalog rule that applies to it."""
-    return applicable_rules(fleet(t), catalog_rules(t)).select(*LINK)
+    return applicable_rules(by_asset(fleet(t)), catalog_rules(t)).select(*LINK)
 
 
 def missing_do_events(t: Tables) -> DataFrame:
     """(asset, document) pairs covered by a catalog rule but without a DO
-    event, with the number of applicable rules."""
-    covered = fleet_links(t).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_rules"))
-    return covered.join(t.document_events(), PAIR, "left_anti")
+    event, with the number of applicable rules.
+
+    Each asset carries the documents it already has events for, so the
+    existence test is an array lookup next to the rule join; the count per
+    (asset, document) aggregates within the asset partitions.
+    """
+    assets = with_documents(by_asset(fleet(t)), t.document_events(), "event_docs")
+    links = applicable_rules(assets, catalog_rules(t))
+    missing = links.where(~F.array_contains(F.col("event_docs"), F.col("docno_i")))
+    return missing.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_rules"))
 
 
 def aircraft_work_package(t: Tables) -> DataFrame:
     """Per (aircraft, document): installed components covered by the document
-    but lacking a DO event. The list per pair is bounded by the components
-    one aircraft carries."""
-    missing = missing_do_events(t).where(F.col("asset_kind") == ROTABLE.code)
-    placed = t.component.where(F.col("installed_on").isNotNull()).select(
-        F.col("psn").alias("asset_id"), F.col("installed_on").alias("aircraftno_i")
-    )
-    aircraft = bounded_broadcast(t.aircraft.select("aircraftno_i"))
-    rows = missing.join(placed, "asset_id").join(aircraft, "aircraftno_i", "left_semi")
-    return rows.groupBy("aircraftno_i", "docno_i").agg(
+    but lacking a DO event, with their psns ascending.
+
+    Components are partitioned by the aircraft they sit on after their
+    events are attached, so the per-aircraft grouping needs no shuffle of
+    the (component, rule) rows. A list is bounded by the components one
+    aircraft carries.
+    """
+    aircraft = bounded_broadcast(t.aircraft.select(F.col("aircraftno_i").alias("installed_on")))
+    placed = (
+        t.component.where(F.col("installed_on").isNotNull())
+        .join(aircraft, "installed_on", "left_semi")
+        .select(
+            F.lit(ROTABLE.code).alias("asset_kind"),
+            F.col("psn").alias("asset_id"),
+            "type_code",
+            "serial_no",
+            "installed_on",
+        )
+    )
+    assets = with_documents(by_asset(placed), t.document_events(ROTABLE), "event_docs")
+    links = applicable_rules(assets.repartition("installed_on"), catalog_rules(t).where(
+        F.col("asset_kind") == ROTABLE.code
+    ))
+    missing = (
+        links.where(~F.array_contains(F.col("event_docs"), F.col("docno_i")))
+        .select(F.col("installed_on").alias("aircraftno_i"), "docno_i", "asset_id")
+        .dropDuplicates()
+    )
+    return missing.groupBy("aircraftno_i", "docno_i").agg(
         F.count(F.lit(1)).alias("n_components"),
         F.sort_array(F.collect_list("asset_id")).alias("psns"),
     )
@@ -121,16 +170,28 @@ def aircraft_work_package(t: Tables) -> DataFrame:
 
 def document_coverage(t: Tables) -> DataFrame:
     """Per catalog (document, kind) with rules: assets covered, of those with
-    a DO event, and of those also linked."""
+    a DO event, and of those also linked.
+
+    Event and link documents ride along with each asset; covered pairs are
+    made distinct within the asset partitions, and only per-document partial
+    counts are shuffled.
+    """
     base = catalog_rules(t).select("docno_i", "asset_kind").distinct()
-    covered = fleet_links(t).select(*PAIR).distinct()
-    events = t.document_events().distinct().withColumn("has_event", F.lit(1))
-    links = t.event_effectivity_mapping.select(*PAIR).distinct().withColumn("has_link", F.lit(1))
-    flagged = covered.join(events, PAIR, "left").join(links, PAIR, "left")
-    counts = flagged.groupBy("docno_i", "asset_kind").agg(
+    assets = with_documents(by_asset(fleet(t)), t.document_events(), "event_docs")
+    assets = with_documents(assets, t.event_effectivity_mapping.select(*PAIR), "link_docs")
+    covered = (
+        applicable_rules(assets, catalog_rules(t))
+        .select(
+            *PAIR,
+            F.array_contains(F.col("event_docs"), F.col("docno_i")).alias("has_event"),
+            F.array_contains(F.col("link_docs"), F.col("docno_i")).alias("has_link"),
+        )
+        .dropDuplicates(PAIR)
+    )
+    counts = covered.groupBy("docno_i", "asset_kind").agg(
         F.count(F.lit(1)).alias("covered"),
-        F.count("has_event").alias("with_event"),
-        F.count(F.when(F.col("has_event").isNotNull() & F.col("has_link").isNotNull(), 1)).alias("linked"),
+        F.count(F.when(F.col("has_event"), 1)).alias("with_event"),
+        F.count(F.when(F.col("has_event") & F.col("has_link"), 1)).alias("linked"),
     )
     return base.join(counts, ["docno_i", "asset_kind"], "left").select(
         "docno_i",

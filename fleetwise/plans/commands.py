@@ -10,6 +10,7 @@ location a cluster names for job state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,18 @@ from fleetwise.sources.tables import key_problems, load_tables
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; jobs keep their state under it."""
+    """The session's checkpoint directory; jobs keep their state under it.
+
+    On a cluster it must be set (a shared folder every executor sees). A
+    local-mode session without one gets a new temporary folder, recorded in
+    the session so later jobs share it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -2,7 +2,7 @@
 
 Layout of one table::
 
-    {root}/{name}/gen=G/batch=B/part-*.parquet   committed data
+    {root}/{name}/gen=G/batch=B/asset_kind=K/part-*.parquet   committed data
     {root}/{name}/_staging/...                   writes in progress
 
 Readers see the highest generation ``G``; generation 0 also includes the
@@ -116,7 +116,7 @@ class TableStore:
                 parts.append(read_table(self.spark, seed_path, name))
         if has_batches:
             gdir = self._gen_dir(name, gen)
-            check_schema(self.spark.read.parquet(gdir).drop("batch").schema, SCHEMAS[name], gdir)
+            check_schema(self.spark.read.parquet(gdir).drop("batch").schema, SCHEMAS[name], gdir, ordered=False)
             parts.append(self._read_dir(name, gdir))
         if not parts:
             return self.empty(name)
@@ -142,7 +142,12 @@ class TableStore:
     def _stage(self, name: str, df: DataFrame) -> str:
         staging = f"{self._dir(name)}/_staging/{uuid.uuid4().hex}"
         schema = SCHEMAS[name]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(staging)
+        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write
+        if "asset_kind" in schema.fieldNames():
+            # Every job filters on one asset kind; partition directories let
+            # the scans skip the other kind's files.
+            writer = writer.partitionBy("asset_kind")
+        writer.parquet(staging)
         return staging
 
     def has_batch(self, name: str, tag: str) -> bool:

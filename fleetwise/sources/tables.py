@@ -24,10 +24,14 @@ class KeyViolation(ValueError):
     """A table key is null or repeated where the jobs need it unique."""
 
 
-def check_schema(actual, declared, where: str) -> None:
+def check_schema(actual, declared, where: str, ordered: bool = True) -> None:
+    """Fail unless ``actual`` has the declared column names and types (in
+    order, unless ``ordered`` is False, as for partitioned directories)."""
     got = [(f.name, f.dataType) for f in actual.fields]
     want = [(f.name, f.dataType) for f in declared.fields]
-    if got[: len(want)] != want or len(got) != len(want):
+    if not ordered:
+        got, want = sorted(got, key=lambda x: x[0]), sorted(want, key=lambda x: x[0])
+    if got != want:
         raise SchemaMismatch(
             f"{where}: expected columns {[(n, t.simpleString()) for n, t in want]}, "
             f"found {[(n, t.simpleString()) for n, t in got]}"

@@ -53,6 +53,16 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def has_data(self, path: str) -> bool:
+        """Whether any Parquet data file lies below ``path`` (empty batches
+        hold only a success marker)."""
+        fs, p = self._fs(path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
     def rename(self, src: str, dst: str) -> bool:
         fs, s = self._fs(src)
         d = self._jvm.org.apache.hadoop.fs.Path(dst)
@@ -116,7 +126,9 @@ class TableStore:
                 parts.append(read_table(self.spark, seed_path, name))
         if has_batches:
             gdir = self._gen_dir(name, gen)
-            check_schema(self.spark.read.parquet(gdir).drop("batch").schema, SCHEMAS[name], gdir, ordered=False)
+            if self._fs.has_data(gdir):
+                found = self.spark.read.parquet(gdir).drop("batch").schema
+                check_schema(found, SCHEMAS[name], gdir, ordered=False)
             parts.append(self._read_dir(name, gdir))
         if not parts:
             return self.empty(name)

@@ -55,11 +55,20 @@ def top_requested_documents(t: Tables, k: int = 20) -> DataFrame:
 def redundant_requests(t: Tables) -> DataFrame:
     """Valid requests made when their DO event already existed (created_at <=
     requested_at), with the least such event_id; copies of a row count once.
+
+    Copies are collapsed per request id with a partial aggregation before
+    the join, so a row loaded many times costs one join row. The join with
+    the events runs on the pair key; a pair requested very often is split by
+    adaptive execution's skew handling. Validity is checked on the (much
+    smaller) result.
     """
     parts = []
     for kd in KINDS:
-        rows = request_rows(kd, t.requests(kd)).where(
-            F.col("docno_i").isNotNull() & F.col("asset_id").isNotNull()
+        rows = (
+            request_rows(kd, t.requests(kd))
+            .where(F.col("docno_i").isNotNull() & F.col("asset_id").isNotNull())
+            .groupBy("asset_kind", "request_id", "asset_id", "docno_i")
+            .agg(F.min("requested_at").alias("requested_at"))
         )
         ev = t.maintenance_event.where(
             (F.col("event_type") == "DO") & (F.col("asset_kind") == kd.code)

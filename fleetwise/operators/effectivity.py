@@ -26,6 +26,13 @@ def with_asset(t: Tables, kind: AssetKind, events: DataFrame) -> DataFrame:
     return events.join(t.assets(kind), "asset_id", "inner")
 
 
+def match_effectivity(t: Tables, kind: AssetKind, events: DataFrame) -> DataFrame:
+    """Links (asset_kind, asset_id, docno_i, effectivity_id) of DO events of
+    one kind to every rule of their document that applies to their asset;
+    events whose asset is unknown get none."""
+    return link_rules(with_asset(t, kind, events), t.rules(kind))
+
+
 def new_links(t: Tables, kind: AssetKind, links: DataFrame) -> DataFrame:
     """Links not yet stored in event_effectivity_mapping (repeats there are fine)."""
     stored = t.event_effectivity_mapping.where(F.col("asset_kind") == kind.code).select(
@@ -52,8 +59,7 @@ def map_effectivity(t: Tables, kind: AssetKind, requests: DataFrame | None = Non
     events = valid.join(
         t.document_events(kind).select("asset_id", "docno_i"), ["asset_id", "docno_i"], "left_semi"
     )
-    links = link_rules(with_asset(t, kind, events), t.rules(kind))
-    return new_links(t, kind, links).select(*LINK)
+    return new_links(t, kind, match_effectivity(t, kind, events)).select(*LINK)
 
 
 def map_aircraft_effectivity(t: Tables, requests: DataFrame | None = None) -> DataFrame:
@@ -73,7 +79,5 @@ def distinct_document_events(t: Tables, kind: AssetKind) -> DataFrame:
 def rebuild_mapping(t: Tables) -> DataFrame:
     """The mapping recomputed from scratch: every DO event linked to every rule
     that applies; stored links and requests play no part."""
-    parts = [
-        link_rules(with_asset(t, k, distinct_document_events(t, k)), t.rules(k)) for k in KINDS
-    ]
+    parts = [match_effectivity(t, k, distinct_document_events(t, k)) for k in KINDS]
     return parts[0].unionByName(parts[1])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, KINDS, ROTABLE, AssetKind
-from fleetwise.operators.requests import PAIR, distinct_pairs, validate
+from fleetwise.operators.requests import PAIR, validate, validate_requests
 from fleetwise.sources.tables import Tables
 
 EVENT_COLUMNS = ["asset_kind", "asset_id", "docno_i", "event_type"]
@@ -28,8 +28,7 @@ def missing_events(t: Tables, kind: AssetKind, valid: DataFrame) -> DataFrame:
 
 def init_events(t: Tables, kind: AssetKind, requests: DataFrame | None = None) -> DataFrame:
     """New DO events for a request table of one kind (the kind's log by default)."""
-    reqs = t.requests(kind) if requests is None else requests
-    valid = validate(t, kind, distinct_pairs(kind, reqs)).valid
+    valid = validate_requests(t, kind, requests).valid
     return missing_events(t, kind, valid).select(
         *PAIR, F.lit(DOCUMENT_EVENT_TYPE).alias("event_type")
     )

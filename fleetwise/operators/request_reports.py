@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import bounded_broadcast
 from fleetwise.functions.kinds import KINDS
-from fleetwise.operators.requests import PAIR, pair_stats, request_rows, validate, valid_pairs
+from fleetwise.operators.requests import pair_stats, request_rows, validate, valid_pairs
 from fleetwise.sources.tables import Tables
 
 

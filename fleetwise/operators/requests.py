@@ -110,16 +110,21 @@ def validate(t: Tables, kind: AssetKind, pairs: DataFrame) -> Validated:
     return Validated(valid.select(*cols), rejected)
 
 
+def validate_requests(t: Tables, kind: AssetKind, requests: DataFrame | None = None) -> Validated:
+    """Distinct request pairs of a request table (the kind's log by default),
+    split into valid and rejected (with reason)."""
+    reqs = t.requests(kind) if requests is None else requests
+    return validate(t, kind, distinct_pairs(kind, reqs))
+
+
 def valid_pairs(t: Tables, kind: AssetKind, requests: DataFrame | None = None) -> DataFrame:
     """Distinct valid (asset_kind, asset_id, docno_i) of a request table."""
-    reqs = t.requests(kind) if requests is None else requests
-    return validate(t, kind, distinct_pairs(kind, reqs)).valid
+    return validate_requests(t, kind, requests).valid
 
 
 def rejected_pairs(t: Tables, kind: AssetKind, requests: DataFrame | None = None) -> DataFrame:
     """Distinct invalid pairs with their reason."""
-    reqs = t.requests(kind) if requests is None else requests
-    return validate(t, kind, distinct_pairs(kind, reqs)).rejected.select(*PAIR, "reason")
+    return validate_requests(t, kind, requests).rejected.select(*PAIR, "reason")
 
 
 def rejected_requests(t: Tables) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetwise.functions.kinds import AC, KINDS, ROTABLE, AssetKind
 from fleetwise.operators.effectivity import LINK, map_effectivity, rebuild_mapping
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import compact_events
-from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate
+from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate, validate_requests
 from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import Tables, check_keys
 
@@ -116,7 +116,7 @@ def init_component_event_single(store: TableStore, p_docno_i, p_psn) -> DataFram
 def _map_single(store: TableStore, kind: AssetKind, docno_i, asset_id) -> DataFrame:
     req = _single(store, kind, docno_i, asset_id)
     t = store.tables()
-    rejected = validate(t, kind, distinct_pairs(kind, req)).rejected.select(*PAIR, "reason")
+    rejected = validate_requests(t, kind, req).rejected.select(*PAIR, "reason")
     quarantine(store, rejected)
     return map_effectivity_job(store, kind, req)
 
@@ -168,13 +168,11 @@ def fleet_maintenance_run(
         if target == "maintenance_event":
             cur = store.tables()
             new = missing_events(cur, k, validated[code].valid).withColumn("event_type", F.lit("DO"))
-            store.append(target, _event_rows(cur, new, by), tag)
-            n = store.read_batch(target, tag).count()
+            n = store.append_new(target, _event_rows(cur, new, by), tag)
         elif target == "event_effectivity_mapping":
             cur = store.tables()
             links = map_effectivity(cur, k)
-            store.append(target, _link_rows(links, by), tag)
-            n = store.read_batch(target, tag).count()
+            n = store.append_new(target, _link_rows(links, by), tag)
         else:
             rejected = validated[code].rejected.select(*PAIR, "reason")
             quarantine(store, rejected, tag)

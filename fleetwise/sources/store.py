@@ -181,6 +181,11 @@ class TableStore:
             self._fs.delete(staging)  # made by this call; another writer won the tag
         return tag
 
+    def append_new(self, name: str, rows: DataFrame, tag: str | None = None) -> int:
+        """Append ``rows`` (already only the missing ones) as one batch and
+        return how many rows the committed batch holds."""
+        return self.read_batch(name, self.append(name, rows, tag)).count()
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Replace the whole table with ``df``; readers switch atomically from
         the old generation to the new one. Returns the new generation."""

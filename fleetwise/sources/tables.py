@@ -109,9 +109,10 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
 def key_problems(t: Tables, names=TABLE_NAMES) -> DataFrame:
     """Null and repeated keys per table, as (table_name, problem, keys, rows).
 
-    One aggregation per table over its key columns only (the scans read
-    nothing else). Repeated keys are counted with a partial aggregation, so a
-    hot key value is combined map-side before the shuffle.
+    One partial aggregation per table over its key columns only (the scans
+    read nothing else): null keys group together, so the same per-key counts
+    give both the null-key rows and the repeated keys, and a hot key value is
+    combined map-side before the shuffle.
     """
     parts = []
     for name in names:
@@ -119,30 +120,34 @@ def key_problems(t: Tables, names=TABLE_NAMES) -> DataFrame:
         df = t.table(name)
         if name == "maintenance_event":
             df = df.where(F.col("event_type") == DOCUMENT_EVENT_TYPE)
-        df = df.select(*cols)
         any_null = F.lit(False)
         for c in cols:
             any_null = any_null | F.col(c).isNull()
-        nulls = df.where(any_null).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"),
-            F.lit("null_key").alias("problem"),
-            F.col("n").alias("keys"),
-            F.col("n").alias("rows"),
+        per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", any_null)
+        summary = per_key.agg(
+            F.sum(F.when(F.col("has_null"), F.col("n")).otherwise(0)).alias("null_rows"),
+            F.count(F.when(~F.col("has_null") & (F.col("n") > 1), 1)).alias("repeated_keys"),
+            F.sum(F.when(~F.col("has_null") & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("repeated_rows"),
         )
-        repeated = (
-            df.where(~any_null)
-            .groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .agg(F.count(F.lit(1)).alias("keys"), F.sum("n").alias("rows"))
-            .select(
+        parts.append(
+            summary.select(
                 F.lit(name).alias("table_name"),
-                F.lit("repeated_key").alias("problem"),
-                "keys",
-                F.col("rows").cast("long"),
-            )
+                F.explode(
+                    F.array(
+                        F.struct(
+                            F.lit("null_key").alias("problem"),
+                            F.col("null_rows").cast("long").alias("keys"),
+                            F.col("null_rows").cast("long").alias("rows"),
+                        ),
+                        F.struct(
+                            F.lit("repeated_key").alias("problem"),
+                            F.col("repeated_keys").cast("long").alias("keys"),
+                            F.col("repeated_rows").cast("long").alias("rows"),
+                        ),
+                    )
+                ).alias("p"),
+            ).select("table_name", "p.*")
         )
-        parts += [nulls, repeated]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -35,3 +35,27 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def narrowed(
+    big: DataFrame, few: DataFrame, on: list[str], null_safe: bool = False, proven_small: bool = False
+) -> DataFrame:
+    """Rows of ``big`` whose ``on`` values occur in the small frame ``few``.
+
+    Used before an anti or semi join against a large table when the other
+    side is small (a micro-batch, one request): Spark can only broadcast the
+    right side of those joins, so the large table would be shuffled whole.
+    Broadcasting the small side's keys instead turns that into a scan of the
+    large table with a hash probe. When ``few`` proves larger than the
+    broadcast bound, ``big`` is returned unchanged. ``proven_small``: the
+    caller has already shown that ``few`` has at most ``BROADCAST_MAX_ROWS``
+    distinct keys, so no count is needed.
+    """
+    keys = few.select(*on).dropDuplicates()
+    if not proven_small and not fits_broadcast(keys):
+        return big
+    if null_safe:
+        k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in on])
+        cond = [big[c].eqNullSafe(k[f"_k_{c}"]) for c in on]
+        return big.join(F.broadcast(k), cond, "left_semi")
+    return big.join(F.broadcast(keys), on, "left_semi")

@@ -14,38 +14,49 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions.applicability import link_rules
 from fleetwise.functions.kinds import AC, KINDS, ROTABLE, AssetKind
-from fleetwise.functions.joins import bounded_broadcast
+from fleetwise.functions.joins import bounded_broadcast, narrowed
 from fleetwise.operators.requests import distinct_pairs
 from fleetwise.sources.tables import Tables
 
 LINK = ["asset_kind", "asset_id", "docno_i", "effectivity_id"]
 
 
-def with_asset(t: Tables, kind: AssetKind, events: DataFrame) -> DataFrame:
-    """Attach the asset's type_code and serial_no; events of missing assets drop."""
-    return events.join(t.assets(kind), "asset_id", "inner")
+def with_asset(t: Tables, kind: AssetKind, events: DataFrame, few: DataFrame | None = None) -> DataFrame:
+    """Attach the asset's type_code and serial_no; events of missing assets
+    drop. ``few``: small request pairs to narrow the asset table to."""
+    assets = t.assets(kind)
+    if few is not None:
+        assets = narrowed(assets, few, ["asset_id"], proven_small=True)
+    return events.join(assets, "asset_id", "inner")
 
 
-def match_effectivity(t: Tables, kind: AssetKind, events: DataFrame) -> DataFrame:
+def match_effectivity(t: Tables, kind: AssetKind, events: DataFrame, few: DataFrame | None = None) -> DataFrame:
     """Links (asset_kind, asset_id, docno_i, effectivity_id) of DO events of
     one kind to every rule of their document that applies to their asset;
     events whose asset is unknown get none."""
-    return link_rules(with_asset(t, kind, events), t.rules(kind))
+    return link_rules(with_asset(t, kind, events, few), t.rules(kind))
 
 
-def new_links(t: Tables, kind: AssetKind, links: DataFrame) -> DataFrame:
-    """Links not yet stored in event_effectivity_mapping (repeats there are fine)."""
+def new_links(t: Tables, kind: AssetKind, links: DataFrame, few: DataFrame | None = None) -> DataFrame:
+    """Links not yet stored in event_effectivity_mapping (repeats there are
+    fine). ``few``: small request pairs to narrow the mapping to."""
     stored = t.event_effectivity_mapping.where(F.col("asset_kind") == kind.code).select(
         "asset_id", "docno_i", "effectivity_id"
     )
+    if few is not None:
+        stored = narrowed(stored, few, ["asset_id", "docno_i"], proven_small=True)
     return links.join(stored, ["asset_id", "docno_i", "effectivity_id"], "left_anti")
 
 
-def map_effectivity(t: Tables, kind: AssetKind, requests: DataFrame | None = None) -> DataFrame:
+def map_effectivity(
+    t: Tables, kind: AssetKind, requests: DataFrame | None = None, narrow: bool = False
+) -> DataFrame:
     """New mapping rows for a request table of one kind.
 
     ``t.maintenance_event`` must already hold the events that initialization
-    appends; this operator only links events that exist.
+    appends; this operator only links events that exist. ``narrow``: the
+    requests are few, so the event, asset and mapping tables are narrowed to
+    their keys by broadcast instead of shuffled.
     """
     reqs = t.requests(kind) if requests is None else requests
     # Validation: non-null keys and a known document here; the inner join
@@ -56,10 +67,12 @@ def map_effectivity(t: Tables, kind: AssetKind, requests: DataFrame | None = Non
     )
     docs = bounded_broadcast(t.maintenance_document.select("docno_i"))
     valid = pairs.join(docs, "docno_i", "left_semi")
-    events = valid.join(
-        t.document_events(kind).select("asset_id", "docno_i"), ["asset_id", "docno_i"], "left_semi"
-    )
-    return new_links(t, kind, match_effectivity(t, kind, events)).select(*LINK)
+    few = pairs if narrow else None
+    existing = t.document_events(kind).select("asset_id", "docno_i")
+    if few is not None:
+        existing = narrowed(existing, few, ["asset_id", "docno_i"], proven_small=True)
+    events = valid.join(existing, ["asset_id", "docno_i"], "left_semi")
+    return new_links(t, kind, match_effectivity(t, kind, events, few), few).select(*LINK)
 
 
 def map_aircraft_effectivity(t: Tables, requests: DataFrame | None = None) -> DataFrame:

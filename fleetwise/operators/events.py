@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.joins import narrowed
 from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, KINDS, ROTABLE, AssetKind
 from fleetwise.operators.requests import PAIR, validate, validate_requests
 from fleetwise.sources.tables import Tables
@@ -19,10 +20,17 @@ from fleetwise.sources.tables import Tables
 EVENT_COLUMNS = ["asset_kind", "asset_id", "docno_i", "event_type"]
 
 
-def missing_events(t: Tables, kind: AssetKind, valid: DataFrame) -> DataFrame:
+def missing_events(t: Tables, kind: AssetKind, valid: DataFrame, few: DataFrame | None = None) -> DataFrame:
     """Valid pairs without a DO event of their kind (anti join on the natural
-    key; the event side is filtered to the kind and DO before the shuffle)."""
+    key; the event side is filtered to the kind and DO in the scan).
+
+    ``few``: the request pairs when they are few (a micro-batch, one
+    request; at most ``BROADCAST_MAX_ROWS``). The event table is then first
+    narrowed to their keys through a broadcast instead of being shuffled.
+    """
     existing = t.document_events(kind).select("asset_id", "docno_i")
+    if few is not None:
+        existing = narrowed(existing, few, ["asset_id", "docno_i"], proven_small=True)
     return valid.join(existing, ["asset_id", "docno_i"], "left_anti")
 
 

@@ -15,11 +15,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.joins import narrowed
 from fleetwise.functions.kinds import AC, KINDS, ROTABLE, AssetKind
 from fleetwise.operators.effectivity import LINK, map_effectivity, rebuild_mapping
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import compact_events
-from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate, validate_requests
+from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate
 from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import Tables, check_keys
 
@@ -50,10 +51,15 @@ def _link_rows(links: DataFrame, by: str) -> DataFrame:
     )
 
 
-def quarantine(store: TableStore, rejected: DataFrame, tag: str | None = None) -> str:
+def quarantine(
+    store: TableStore, rejected: DataFrame, tag: str | None = None, few: DataFrame | None = None
+) -> str:
     """Append rejected pairs not already quarantined (keys compared null-safe),
-    so repeated runs keep one row per rejected pair."""
+    so repeated runs keep one row per rejected pair. ``few``: small request
+    pairs to narrow the quarantine table to."""
     held = store.read("rejected_requests")
+    if few is not None:
+        held = narrowed(held, few, PAIR, null_safe=True, proven_small=True)
     cond = [rejected[c].eqNullSafe(held[c]) for c in PAIR]
     fresh = rejected.join(held.select(*PAIR), cond, "left_anti").select(*PAIR, "reason")
     return store.append("rejected_requests", fresh, tag)
@@ -71,17 +77,23 @@ def init_events_job(
     requests: DataFrame | None = None,
     tag: str | None = None,
     by: str = WRITER,
+    narrow: bool = False,
 ) -> DataFrame:
     """Validate requests, quarantine rejects, append missing DO events.
 
     Returns the appended events (asset_kind, asset_id, docno_i, event_type).
+    ``narrow`` marks a request table known to hold at most
+    ``BROADCAST_MAX_ROWS`` rows (a micro-batch, one pair): the stored tables
+    are then narrowed to its keys by broadcast instead of shuffled.
     """
     t = store.tables()
     reqs = t.requests(kind) if requests is None else requests
     tag = tag or uuid.uuid4().hex
-    v = validate(t, kind, _checkpoint(distinct_pairs(kind, reqs)))
-    quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}")
-    new = missing_events(t, kind, v.valid).withColumn("event_type", F.lit("DO"))
+    pairs = _checkpoint(distinct_pairs(kind, reqs))
+    few = pairs if narrow else None
+    v = validate(t, kind, pairs)
+    quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
+    new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit("DO"))
     store.append("maintenance_event", _event_rows(t, new, by), tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
 
@@ -92,11 +104,13 @@ def map_effectivity_job(
     requests: DataFrame | None = None,
     tag: str | None = None,
     by: str = WRITER,
+    narrow: bool = False,
 ) -> DataFrame:
     """Append the missing links of requested DO events; returns them."""
     t = store.tables()
     tag = tag or uuid.uuid4().hex
-    store.append("event_effectivity_mapping", _link_rows(map_effectivity(t, kind, requests), by), tag)
+    links = map_effectivity(t, kind, requests, narrow)
+    store.append("event_effectivity_mapping", _link_rows(links, by), tag)
     return store.read_batch("event_effectivity_mapping", tag).select(*LINK)
 
 
@@ -105,20 +119,22 @@ def _single(store, kind, docno_i, asset_id):
 
 
 def init_aircraft_event_single(store: TableStore, p_docno_i, p_aircraftno_i) -> DataFrame:
-    """Single-pair entry point: the bulk job on a one-row request table."""
-    return init_events_job(store, AC, _single(store, AC, p_docno_i, p_aircraftno_i))
+    """Single-pair entry point: the bulk job on a one-row request table, with
+    the stored tables narrowed to the pair instead of shuffled."""
+    return init_events_job(store, AC, _single(store, AC, p_docno_i, p_aircraftno_i), narrow=True)
 
 
 def init_component_event_single(store: TableStore, p_docno_i, p_psn) -> DataFrame:
-    return init_events_job(store, ROTABLE, _single(store, ROTABLE, p_docno_i, p_psn))
+    return init_events_job(store, ROTABLE, _single(store, ROTABLE, p_docno_i, p_psn), narrow=True)
 
 
 def _map_single(store: TableStore, kind: AssetKind, docno_i, asset_id) -> DataFrame:
     req = _single(store, kind, docno_i, asset_id)
     t = store.tables()
-    rejected = validate_requests(t, kind, req).rejected.select(*PAIR, "reason")
-    quarantine(store, rejected)
-    return map_effectivity_job(store, kind, req)
+    pairs = distinct_pairs(kind, req)
+    rejected = validate(t, kind, pairs).rejected.select(*PAIR, "reason")
+    quarantine(store, rejected, few=pairs)
+    return map_effectivity_job(store, kind, req, narrow=True)
 
 
 def map_aircraft_effectivity_single(store: TableStore, p_docno_i, p_aircraftno_i) -> DataFrame:

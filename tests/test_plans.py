@@ -55,3 +55,60 @@ def test_event_filter_and_pruning_reach_the_scan(spark, data_dir):
 def test_rules_are_broadcast_not_shuffled(spark, data_dir):
     text = plan(effectivity.map_effectivity(load_tables(spark, f"{data_dir}/sf0.001"), ROTABLE))
     assert "BroadcastHashJoin" in text
+
+
+
+def simple_plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
+def ancestors(lines, i):
+    """Operator lines above line ``i`` in its path to the root of the tree."""
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    d = depth(lines[i])
+    for j in range(i - 1, -1, -1):
+        if lines[j].strip() and depth(lines[j]) < d:
+            d = depth(lines[j])
+            yield lines[j]
+
+
+@pytest.mark.parametrize("table", ["maintenance_event", "component.parquet", "event_effectivity_mapping"])
+def test_single_pair_never_shuffles_stored_tables(spark, data_dir, table):
+    from fleetwise.operators.requests import single_request
+
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    one = single_request(spark, ROTABLE, 1, 2)
+    lines = simple_plan(effectivity.map_effectivity(t, ROTABLE, one, narrow=True))
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and table in line]
+    assert scans
+    for i in scans:
+        # Up to the first broadcast, the operators above a scan carry that
+        # table's rows; none of them may be a shuffle.
+        for parent in ancestors(lines, i):
+            if "BroadcastExchange" in parent:
+                break
+            assert "Exchange hashpartitioning" not in parent, parent
+
+
+def test_bulk_job_does_shuffle_the_event_table(spark, data_dir):
+    """The check above is meaningful: without narrowing, the anti join
+    shuffles the event scan (when broadcasts are not forced)."""
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = simple_plan(events.init_events(t, ROTABLE))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "maintenance_event" in line]
+    shuffled = False
+    for i in scans:
+        for parent in ancestors(lines, i):
+            if "BroadcastExchange" in parent:
+                break
+            shuffled |= "Exchange hashpartitioning" in parent
+    assert shuffled

@@ -56,3 +56,44 @@ def compact_events(events: DataFrame) -> DataFrame:
         *PAIR, *[F.col(f"e.{c}").alias(c) for c in rest]
     )
     return events.where(~_is_document_event()).select(*cols).unionByName(kept.select(*cols))
+
+
+# Event statuses of work not yet done, and document statuses under which a
+# document no longer calls for that work.
+PENDING_STATUSES = ("OPEN", "DEFERRED")
+RETIRED_DOCUMENT_STATUSES = ("SUPERSEDED", "CANCELLED")
+
+
+def stale_open_events(events: DataFrame, documents: DataFrame) -> DataFrame:
+    """DO events still OPEN or DEFERRED whose document is SUPERSEDED or
+    CANCELLED, for review: the work may no longer be required, or must move
+    to the superseding document.
+
+    The document catalog is small and broadcast (size checked); the event
+    scan keeps only DO rows of pending statuses.
+    """
+    retired = bounded_broadcast(
+        documents.where(F.col("status").isin(*RETIRED_DOCUMENT_STATUSES)).select(
+            "docno_i", F.col("status").alias("document_status")
+        )
+    )
+    pending = events.where(_is_document_event() & F.col("status").isin(*PENDING_STATUSES))
+    return pending.join(retired, "docno_i").select(
+        "event_id", "asset_kind", "asset_id", "docno_i", "status", "document_status", "created_at"
+    )
+
+
+def event_status_by_document(events: DataFrame) -> DataFrame:
+    """Per (docno_i, asset_kind): DO events by status, counting each natural
+    key once (its earliest event, as after compaction). A null status is
+    counted as ``n_unknown``."""
+    kept = compact_events(events).where(_is_document_event())
+    status = F.col("status")
+    return kept.groupBy("docno_i", "asset_kind").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(status == "OPEN", 1)).alias("n_open"),
+        F.count(F.when(status == "DEFERRED", 1)).alias("n_deferred"),
+        F.count(F.when(status == "DONE", 1)).alias("n_done"),
+        F.count(F.when(status.isNull(), 1)).alias("n_unknown"),
+        F.min(F.when(status.isin(*PENDING_STATUSES), F.col("created_at"))).alias("oldest_pending_at"),
+    )

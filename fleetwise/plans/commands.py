@@ -72,6 +72,15 @@ def duplicate_do_events(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.duplicate_do_events(load_tables(spark, root).maintenance_event)
 
 
+def stale_open_events(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return maintenance.stale_open_events(t.maintenance_event, t.maintenance_document)
+
+
+def event_status_by_document(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.event_status_by_document(load_tables(spark, root).maintenance_event)
+
+
 def unmapped_do_events(spark: SparkSession, root: str) -> DataFrame:
     return audit.unmapped_do_events(load_tables(spark, root))
 

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-# Size checks already made in this process: semantic hash -> [(frame,
-# max_rows, fits)]. Committed tables never change in place, so a frame with
-# the same semantics (same plan over the same files) has the same size.
-_CHECKED: dict[int, list] = {}
+# Size checks already made in this application: (application id, semantic
+# hash) -> [(frame, max_rows, fits)]. Committed tables never change in place,
+# so a frame with the same semantics (same plan over the same files) has the
+# same size.
+_CHECKED: dict[tuple, list] = {}
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows (counted, not estimated)."""
-    h = df.semanticHash()
+    h = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     for other, limit, fits in _CHECKED.get(h, []):
         if limit == max_rows and other.sameSemantics(df):
             return fits

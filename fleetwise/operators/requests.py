@@ -10,7 +10,7 @@ Requests are collapsed to distinct pairs before any join. The aggregation is
 partial (map-side), so repeated rows and a document that holds a large share
 of the log are combined before the shuffle, and the joins then see each pair
 once. Existence tests are semi and anti joins, indifferent to repeated keys
-on the reference side and to nulls (no ``NOT IN``).
+on the lookup side and to nulls (no ``NOT IN``).
 """
 
 from __future__ import annotations

@@ -161,7 +161,7 @@ UNIQUE_KEYED = ("maintenance_document", "effectivity", "aircraft", "component")
 
 
 def check_keys(t: Tables) -> None:
-    """Fail when a reference table has a null or repeated key."""
+    """Fail when a catalog or fleet table has a null or repeated key."""
     bad = key_problems(t, UNIQUE_KEYED).collect()
     if bad:
         raise KeyViolation("; ".join(f"{r.table_name}: {r.problem} x{r.keys}" for r in bad))

@@ -48,6 +48,27 @@ def new_links(t: Tables, kind: AssetKind, links: DataFrame, few: DataFrame | Non
     return links.join(stored, ["asset_id", "docno_i", "effectivity_id"], "left_anti")
 
 
+def link_requested(
+    t: Tables, kind: AssetKind, pairs: DataFrame, few: DataFrame | None = None
+) -> DataFrame:
+    """New mapping rows for distinct request pairs (asset_kind, asset_id,
+    docno_i) of one kind.
+
+    Validation: non-null keys and a known document here; the inner join
+    with the assets in ``with_asset`` both checks the asset and attaches its
+    attributes, so the asset table is joined once. ``few``: the pairs when
+    they are few, to narrow the stored tables by broadcast.
+    """
+    pairs = pairs.where(F.col("docno_i").isNotNull() & F.col("asset_id").isNotNull())
+    docs = bounded_broadcast(t.maintenance_document.select("docno_i"))
+    valid = pairs.join(docs, "docno_i", "left_semi")
+    existing = t.document_events(kind).select("asset_id", "docno_i")
+    if few is not None:
+        existing = narrowed(existing, few, ["asset_id", "docno_i"], proven_small=True)
+    events = valid.join(existing, ["asset_id", "docno_i"], "left_semi")
+    return new_links(t, kind, match_effectivity(t, kind, events, few), few).select(*LINK)
+
+
 def map_effectivity(
     t: Tables, kind: AssetKind, requests: DataFrame | None = None, narrow: bool = False
 ) -> DataFrame:
@@ -59,20 +80,8 @@ def map_effectivity(
     their keys by broadcast instead of shuffled.
     """
     reqs = t.requests(kind) if requests is None else requests
-    # Validation: non-null keys and a known document here; the inner join
-    # with the assets in ``with_asset`` both checks the asset and attaches its
-    # attributes, so the asset table is joined once.
-    pairs = distinct_pairs(kind, reqs).where(
-        F.col("docno_i").isNotNull() & F.col("asset_id").isNotNull()
-    )
-    docs = bounded_broadcast(t.maintenance_document.select("docno_i"))
-    valid = pairs.join(docs, "docno_i", "left_semi")
-    few = pairs if narrow else None
-    existing = t.document_events(kind).select("asset_id", "docno_i")
-    if few is not None:
-        existing = narrowed(existing, few, ["asset_id", "docno_i"], proven_small=True)
-    events = valid.join(existing, ["asset_id", "docno_i"], "left_semi")
-    return new_links(t, kind, match_effectivity(t, kind, events, few), few).select(*LINK)
+    pairs = distinct_pairs(kind, reqs)
+    return link_requested(t, kind, pairs, pairs if narrow else None)
 
 
 def map_aircraft_effectivity(t: Tables, requests: DataFrame | None = None) -> DataFrame:

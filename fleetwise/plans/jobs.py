@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import narrowed
 from fleetwise.functions.kinds import AC, KINDS, ROTABLE, AssetKind
-from fleetwise.operators.effectivity import LINK, map_effectivity, rebuild_mapping
+from fleetwise.operators.effectivity import LINK, link_requested, map_effectivity, rebuild_mapping
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import compact_events
 from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate
@@ -186,8 +186,10 @@ def fleet_maintenance_run(
             new = missing_events(cur, k, validated[code].valid).withColumn("event_type", F.lit("DO"))
             n = store.append_new(target, _event_rows(cur, new, by), tag)
         elif target == "event_effectivity_mapping":
+            # Link from the checkpointed valid pairs: the request log is
+            # scanned once per run, not again for linking.
             cur = store.tables()
-            links = map_effectivity(cur, k)
+            links = link_requested(cur, k, validated[code].valid)
             n = store.append_new(target, _link_rows(links, by), tag)
         else:
             rejected = validated[code].rejected.select(*PAIR, "reason")

@@ -60,3 +60,38 @@ def narrowed(
         cond = [big[c].eqNullSafe(k[f"_k_{c}"]) for c in on]
         return big.join(F.broadcast(k), cond, "left_semi")
     return big.join(F.broadcast(keys), on, "left_semi")
+
+
+# A join key holding more rows than this is joined by broadcast of the other
+# side's matching rows instead of through a shuffle partition of its own.
+HOT_KEY_ROWS = 1_000_000
+
+
+def skew_aware_join(
+    big: DataFrame, other: DataFrame, on: list[str], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Inner equi-join of ``big`` with ``other`` on ``on``, safe when a few
+    keys hold a large share of ``big`` (say a third of it).
+
+    Keys with more than ``hot_rows`` rows are found with a partial
+    aggregation; there are at most ``rows / hot_rows`` of them. Their rows
+    join a broadcast of ``other``'s matching rows, so a hot key never lands
+    on one shuffle partition; the other rows take an ordinary shuffle join.
+    If the hot keys' rows of ``other`` exceed the broadcast bound, the plain
+    join is used and adaptive execution's skew splitting takes over.
+    """
+    counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(*on)
+    if big.sparkSession.sparkContext.getCheckpointDir() is not None:
+        # Few rows, read three times below: materialize them once (reliably,
+        # in the checkpoint directory) instead of recounting ``big``.
+        hot = hot.checkpoint(eager=True)
+    if not fits_broadcast(hot):
+        return big.join(other, on)
+    hot = F.broadcast(hot)
+    hot_other = other.join(hot, on, "left_semi")
+    if not fits_broadcast(hot_other):
+        return big.join(other, on)
+    hot_part = big.join(hot, on, "left_semi").join(F.broadcast(hot_other), on)
+    cold_part = big.join(hot, on, "left_anti").join(other, on)
+    return hot_part.unionByName(cold_part)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwise.functions.joins import bounded_broadcast
+from fleetwise.functions.joins import bounded_broadcast, skew_aware_join
 from fleetwise.functions.kinds import KINDS
 from fleetwise.operators.requests import pair_stats, request_rows, validate, valid_pairs
 from fleetwise.sources.tables import Tables
@@ -58,9 +58,9 @@ def redundant_requests(t: Tables) -> DataFrame:
 
     Copies are collapsed per request id with a partial aggregation before
     the join, so a row loaded many times costs one join row. The join with
-    the events runs on the pair key; a pair requested very often is split by
-    adaptive execution's skew handling. Validity is checked on the (much
-    smaller) result.
+    the events runs on the pair key; pairs requested very often join a
+    broadcast of their own events instead of a shuffle partition
+    (``skew_aware_join``). Validity is checked on the (much smaller) result.
     """
     parts = []
     for kd in KINDS:
@@ -74,7 +74,7 @@ def redundant_requests(t: Tables) -> DataFrame:
             (F.col("event_type") == "DO") & (F.col("asset_kind") == kd.code)
         ).select("asset_id", "docno_i", "event_id", "created_at")
         hits = (
-            rows.join(ev, ["asset_id", "docno_i"])
+            skew_aware_join(rows, ev, ["asset_id", "docno_i"])
             .where(F.col("created_at") <= F.col("requested_at"))
             .groupBy("asset_kind", "request_id", "asset_id", "docno_i")
             .agg(F.min("event_id").alias("event_id"))

@@ -56,3 +56,14 @@ def test_single_pair_table_has_one_request(spark):
     assert [(r.docno_i, r.aircraftno_i) for r in df.collect()] == [(3, 4)]
     assert df.columns == ["request_id", "docno_i", "aircraftno_i", "requested_at", "received_at",
                           "requested_by", "source", "note"]
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from fleetwise.functions.joins import skew_aware_join
+
+    # Made-up rows: key 1 holds most of the left side.
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0), (None, 0)], "k long, v long")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k long, w string")
+    want = bag(left.join(right, ["k"]))
+    assert bag(skew_aware_join(left, right, ["k"], hot_rows=10)) == want
+    assert bag(skew_aware_join(left, right, ["k"], hot_rows=1000)) == want

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.functions.joins import narrowed
+from fleetwise.functions.joins import bounded_broadcast, narrowed
 from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, KINDS, ROTABLE, AssetKind
+from fleetwise.operators.maintenance import RETIRED_DOCUMENT_STATUSES
 from fleetwise.operators.requests import PAIR, validate, validate_requests
 from fleetwise.sources.tables import Tables
 
@@ -72,3 +73,25 @@ def pending_requests_by_document(t: Tables) -> DataFrame:
     return pending.groupBy("docno_i", "asset_kind").agg(
         F.count(F.lit(1)).alias("pending"), F.min("first_requested_at").alias("oldest_requested_at")
     )
+
+
+def retired_document_requests(t: Tables) -> DataFrame:
+    """Per document whose status is SUPERSEDED or CANCELLED and asset kind:
+    distinct valid requests naming it (n_pairs) and how many of them still
+    have no DO event (n_pending), so they can be redirected to the current
+    document before events are opened. Document status does not affect the
+    initialization jobs themselves."""
+    retired = bounded_broadcast(
+        t.maintenance_document.where(F.col("status").isin(*RETIRED_DOCUMENT_STATUSES)).select(
+            "docno_i", F.col("status").alias("document_status")
+        )
+    )
+    parts = []
+    for k in KINDS:
+        valid = validate_requests(t, k).valid.join(retired.select("docno_i"), "docno_i", "left_semi")
+        pending = missing_events(t, k, valid).withColumn("pending", F.lit(1))
+        parts.append(valid.join(pending, PAIR, "left"))
+    counts = parts[0].unionByName(parts[1]).groupBy("docno_i", "asset_kind").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count("pending").alias("n_pending")
+    )
+    return counts.join(retired, "docno_i").select("docno_i", "asset_kind", "document_status", "n_pairs", "n_pending")

@@ -72,6 +72,12 @@ def duplicate_do_events(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.duplicate_do_events(load_tables(spark, root).maintenance_event)
 
 
+def retired_document_requests(spark: SparkSession, root: str) -> DataFrame:
+    from fleetwise.operators.events import retired_document_requests as retired
+
+    return retired(load_tables(spark, root))
+
+
 def stale_open_events(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return maintenance.stale_open_events(t.maintenance_event, t.maintenance_document)

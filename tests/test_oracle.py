@@ -56,7 +56,7 @@ BATCH = [
     "rule_match_counts", "invalid_effectivity_rules", "type_code_near_misses", "asset_applicable_documents",
     "init_events_for_window", "repeated_request_rows", "top_requested_documents", "aircraft_work_package",
     "redundant_requests", "approx_assets_per_document", "daily_request_volume",
-    "stale_open_events", "event_status_by_document",
+    "stale_open_events", "event_status_by_document", "retired_document_requests",
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import bounded_broadcast, skew_aware_join
-from fleetwise.functions.kinds import KINDS
+from fleetwise.functions.kinds import DOCUMENT_EVENT_TYPE, KINDS
 from fleetwise.operators.requests import pair_stats, request_rows, validate, valid_pairs
 from fleetwise.sources.tables import Tables
 
@@ -71,7 +71,7 @@ def redundant_requests(t: Tables) -> DataFrame:
             .agg(F.min("requested_at").alias("requested_at"))
         )
         ev = t.maintenance_event.where(
-            (F.col("event_type") == "DO") & (F.col("asset_kind") == kd.code)
+            (F.col("event_type") == DOCUMENT_EVENT_TYPE) & (F.col("asset_kind") == kd.code)
         ).select("asset_id", "docno_i", "event_id", "created_at")
         hits = (
             skew_aware_join(rows, ev, ["asset_id", "docno_i"])

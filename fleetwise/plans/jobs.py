@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import narrowed
-from fleetwise.functions.kinds import AC, KINDS, ROTABLE, AssetKind
+from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, KINDS, ROTABLE, AssetKind
 from fleetwise.operators.effectivity import LINK, link_requested, map_effectivity, rebuild_mapping
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import compact_events
@@ -93,7 +93,7 @@ def init_events_job(
     few = pairs if narrow else None
     v = validate(t, kind, pairs)
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
-    new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit("DO"))
+    new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
     store.append("maintenance_event", _event_rows(t, new, by), tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
 
@@ -183,7 +183,9 @@ def fleet_maintenance_run(
         tag = f"{run_id}-{target}-{code}"
         if target == "maintenance_event":
             cur = store.tables()
-            new = missing_events(cur, k, validated[code].valid).withColumn("event_type", F.lit("DO"))
+            new = missing_events(cur, k, validated[code].valid).withColumn(
+                "event_type", F.lit(DOCUMENT_EVENT_TYPE)
+            )
             n = store.append_new(target, _event_rows(cur, new, by), tag)
         elif target == "event_effectivity_mapping":
             # Link from the checkpointed valid pairs: the request log is
@@ -202,7 +204,7 @@ def fleet_maintenance_run(
 def added_rows(store: TableStore) -> DataFrame:
     """Everything appended on top of the delivered tables, across all
     attempts: event keys (effectivity_id null) and link keys."""
-    ev = store.added("maintenance_event").where(F.col("event_type") == "DO").select(
+    ev = store.added("maintenance_event").where(F.col("event_type") == DOCUMENT_EVENT_TYPE).select(
         F.lit("maintenance_event").alias("target"),
         *PAIR,
         F.lit(None).cast("long").alias("effectivity_id"),

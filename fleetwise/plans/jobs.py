@@ -27,15 +27,31 @@ from fleetwise.sources.tables import Tables, check_keys
 WRITER = "fleetwise"
 
 
-def _event_rows(t: Tables, new: DataFrame, by: str) -> DataFrame:
-    """New events with fresh unique event ids above the current maximum.
+def _next_event_id(store: TableStore, t: Tables) -> int:
+    """The first free event id: one above the table's maximum.
+
+    The maximum is read once and then carried forward over this store's own
+    appends. It is reused only while the committed batches are exactly those
+    it was computed from plus our own, so a commit by anyone else forces a
+    fresh read; a stream therefore does not rescan the event table for every
+    micro-batch.
+    """
+    state = (store.generation("maintenance_event"), frozenset(store.batches("maintenance_event")))
+    known = store.event_id_floor
+    if known is not None and known[0] == state:
+        return known[1]
+    top = t.maintenance_event.agg(F.max("event_id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def _append_events(store: TableStore, t: Tables, new: DataFrame, by: str, tag: str) -> int:
+    """Append new events with fresh unique ids; returns the rows committed.
 
     ``monotonically_increasing_id`` is unique across partitions without a
     shuffle or a single-task numbering; the write evaluates it once.
     """
-    top = t.maintenance_event.agg(F.max("event_id")).first()[0]
-    base = 0 if top is None else int(top) + 1
-    return new.select(
+    base = _next_event_id(store, t)
+    rows = new.select(
         (F.lit(base) + F.monotonically_increasing_id()).alias("event_id"),
         *PAIR,
         "event_type",
@@ -43,6 +59,12 @@ def _event_rows(t: Tables, new: DataFrame, by: str) -> DataFrame:
         F.current_timestamp().alias("created_at"),
         F.lit(by).alias("created_by"),
     )
+    tag = store.append("maintenance_event", rows, tag)
+    n, top = store.read_batch("maintenance_event", tag).agg(F.count(F.lit(1)), F.max("event_id")).first()
+    next_id = base if top is None else max(base, int(top) + 1)
+    state = (store.generation("maintenance_event"), frozenset(store.batches("maintenance_event")))
+    store.event_id_floor = (state, next_id)
+    return n
 
 
 def _link_rows(links: DataFrame, by: str) -> DataFrame:
@@ -94,7 +116,7 @@ def init_events_job(
     v = validate(t, kind, pairs)
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
     new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
-    store.append("maintenance_event", _event_rows(t, new, by), tag)
+    _append_events(store, t, new, by, tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
 
 
@@ -186,7 +208,7 @@ def fleet_maintenance_run(
             new = missing_events(cur, k, validated[code].valid).withColumn(
                 "event_type", F.lit(DOCUMENT_EVENT_TYPE)
             )
-            n = store.append_new(target, _event_rows(cur, new, by), tag)
+            n = _append_events(store, cur, new, by, tag)
         elif target == "event_effectivity_mapping":
             # Link from the checkpointed valid pairs: the request log is
             # scanned once per run, not again for linking.

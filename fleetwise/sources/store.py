@@ -85,6 +85,9 @@ class TableStore:
         # (name, generation, committed batches) -> DataFrame. Committed data
         # never changes in place, so a listing that matches is the same table.
         self._frames: dict[tuple, DataFrame] = {}
+        # ((generation, committed batches), next free event id), kept by the
+        # event jobs so consecutive appends need not rescan the event table.
+        self.event_id_floor: tuple | None = None
 
     # -- reading ---------------------------------------------------------
     def _dir(self, name: str) -> str:

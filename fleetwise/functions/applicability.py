@@ -124,8 +124,10 @@ def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BA
         b = F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
         return F.least(F.greatest(b, F.lit(0)), F.lit(bands - 1))
 
-    first = band(F.coalesce(F.col("r_serial_from"), F.lit(lo)))
-    last = band(F.coalesce(F.col("r_serial_to"), F.lit(hi)))
+    # An open bound reaches the first or last band: assets outside the
+    # rules' finite bounds still fall in some band of the grid.
+    first = F.when(F.col("r_serial_from").isNull(), F.lit(0).cast("long")).otherwise(band(F.col("r_serial_from")))
+    last = F.when(F.col("r_serial_to").isNull(), F.lit(bands - 1).cast("long")).otherwise(band(F.col("r_serial_to")))
     open_both = F.col("r_serial_from").isNull() & F.col("r_serial_to").isNull()
     # A rule with no bounds also matches assets without a serial number.
     band_list = (

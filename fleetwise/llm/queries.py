@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import language, packing
+from fleetwise.llm import language, packing, quality
 from fleetwise.llm.language import id_remainder
 
 
@@ -36,3 +36,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     )
     found = language.learn(docs.where("not held_out").select("text", "lang"))
     return language.identify(docs.drop("lang"), found).drop("text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality. A quarter of the documents is
+    held out from learning, to measure by."""
+    docs = table(spark, root, "documents").select(
+        "doc_id", "text", (id_remainder("doc_id", 4) == 2).alias("held_out")
+    )
+    labels = table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    known = docs.where("not held_out").join(labels.where("label is not null"), "doc_id")
+    found = quality.score(docs, quality.learn(known))
+    return found.select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

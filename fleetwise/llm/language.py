@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.llm.frames import slices, widened
+from fleetwise.llm.frames import checkpointed, slices, widened
 from fleetwise.llm.words import mix, text_bytes
 
 GRAM = 4
@@ -129,7 +129,7 @@ class LanguageFilter:
 
 def learn(texts: DataFrame, min_share: float = MIN_SHARE) -> LanguageFilter:
     """Learn from all rows of ``texts`` (text, lang) with a language."""
-    counts = count_grams(texts.where("lang is not null"))
+    counts = checkpointed(count_grams(texts.where("lang is not null")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
         return LanguageFilter.build({})

@@ -125,17 +125,28 @@ def fit_hinge(
     return weight, bias
 
 
-def fit_curve(margin: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and shift of the logistic curve that fits the margins best."""
-    x = np.stack([margin, np.ones(len(margin))], axis=1)
+def fit_curve(margin: np.ndarray, labels: np.ndarray, rounds: int = 100) -> tuple[float, float]:
+    """Slope and shift of the logistic curve that fits the margins best, by Newton
+    steps that are halved until they help."""
+    spread = max(float(margin.std()), 1e-9)
+    x = np.stack([margin / spread, np.ones(len(margin))], axis=1)
     goal = np.where(labels > 0, 1 - 1 / (2 + (labels > 0).sum()), 1 / (2 + (labels < 0).sum()))
-    by = np.array([1.0, 0.0])
+
+    def loss(by: np.ndarray) -> float:
+        at = x @ by
+        return float((np.logaddexp(0, at) - goal * at).sum() + 1e-3 * by @ by)
+
+    by = np.zeros(2)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ by, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-3
-        step = np.linalg.solve(hessian, x.T @ (goal - p) - by * 1e-3)
-        by = by + np.clip(step, -5, 5)
-    return float(by[0]), float(by[1])
+        p = 1 / (1 + np.exp(-np.clip(x @ by, -500, 500)))
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 2e-3
+        step = np.linalg.solve(hessian, x.T @ (goal - p) - 2e-3 * by)
+        while loss(by + step) > loss(by) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        by = by + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(by[0] / spread), float(by[1])
 
 
 def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier:

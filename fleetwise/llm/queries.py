@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import language, packing, quality
+from fleetwise.llm import language, packing, quality, toxicity
 from fleetwise.llm.language import id_remainder
 
 
@@ -50,3 +50,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic. A third of the documents is held out from
+    learning, to measure by."""
+    docs = table(spark, root, "documents").select(
+        "doc_id", "text", (id_remainder("doc_id", 3) == 1).alias("held_out")
+    )
+    labels = table(spark, root, "labels").where(id_remainder("doc_id", 3) != 1)
+    found = toxicity.learn(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.score(docs, found).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

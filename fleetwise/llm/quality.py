@@ -9,11 +9,11 @@ are the 1- to 5-grams of these symbols, hashed into ``BUCKETS`` numbers, each
 present or absent.
 
 **Scale.** Each feature is scaled by the log-ratio of its frequency in the two
-classes, counted over all labelled rows.
+classes.
 
-**Fit.** A linear model with hinge loss is fitted by dual coordinate descent, on
-a sample of about ``sample_rows`` labelled texts, and its margins are turned into
-probabilities by a logistic curve."""
+**Fit.** A linear model with hinge loss is fitted by dual coordinate descent, and
+its margins are turned into probabilities by a logistic curve. Both use a sample of
+at most about ``SAMPLE_ROWS`` labelled texts; every text is scored."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ from fleetwise.llm.words import mix, split, text_bytes
 
 BUCKETS = 1 << 16
 ORDERS = 5
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 16_000
 
 _SAME = 1
 SYMBOLS = np.arange(256, dtype=np.uint8)
@@ -149,51 +149,41 @@ def fit_curve(margin: np.ndarray, labels: np.ndarray, rounds: int = 100) -> tupl
     return float(by[0] / spread), float(by[1])
 
 
-def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier:
-    """Learn from ``texts`` (doc_id, text, label 0 or 1; others are ignored). Frequencies
-    are counted over all rows. Without rows of both classes, every text gets the
-    share of label 1, or a half if there are no rows."""
-    texts = texts.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
-    total = {r.label: r.n for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(total) < 2:
-        share = 0.5 if not total else 0.999 if 1 in total else 0.001
-        none = np.zeros(BUCKETS)
-        return Classifier(none, none, 0.0, 1.0, float(np.log(share / (1 - share))))
-    chance = min(1.0, sample_rows / sum(total.values()))
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` texts of ``docs`` (doc_id, text) with their ``labels`` (doc_id,
+    label 0 or 1; others are ignored), chosen by id. Labels of that number are
+    broadcast, so that texts stay where they are."""
+    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int"))
+    chance = min(1.0, rows / max(1, labels.count()))
+    taken = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000
+    return checkpointed(
+        docs.select("doc_id", "text").join(F.broadcast(labels.where(taken)), "doc_id")
+    )
+
+
+def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier:
+    """Learn from a sample of about ``sample_rows`` labelled texts. Without rows of
+    both classes, every text gets nearly the share of label 1, or a half if there are
+    no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), dtype=np.int64)
         for part in slices(batches, "text"):
             keys, first = features(part.column("text"))
-            labels = part.column("label").to_numpy()
-            row = np.repeat(labels, np.diff(first))
-            counts += np.bincount(row * BUCKETS + keys, minlength=2 * BUCKETS).reshape(2, -1)
-            for i in np.flatnonzero(part.column("taken").to_numpy(zero_copy_only=False)).tolist():
-                kept = pa.array([keys[first[i] : first[i + 1]].astype(np.int32)], pa.list_(pa.int32()))
-                none = pa.nulls(1, pa.int64())
-                label = pa.array(labels[i : i + 1], pa.int32())
-                yield pa.RecordBatch.from_arrays([none, none, none, kept, label], names=names)
-        seen = np.flatnonzero(counts.any(axis=0))
-        numbers = [pa.array(x) for x in (seen, *counts[:, seen])]
-        none = [pa.nulls(len(seen), kind) for kind in (pa.list_(pa.int32()), pa.int32())]
-        yield pa.RecordBatch.from_arrays([*numbers, *none], names=names)
-
-    names = ["bucket", "n0", "n1", "kept", "label"]
-    taken = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000
-    found = checkpointed(
-        texts.select("text", "label", taken.alias("taken")).mapInArrow(
-            run, "bucket long, n0 long, n1 long, kept array<int>, label int"
-        )
-    )
-    # at most BUCKETS rows, and about ``sample_rows``
-    sums = found.where("bucket is not null").groupBy("bucket").agg(F.sum("n0"), F.sum("n1")).toArrow()
-    sample = found.where("kept is not null").select("kept", "label").toArrow()
+            lists = pa.ListArray.from_arrays(first.astype(np.int32), keys.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([lists, part.column("label")], names=["keys", "label"])
+
+    sample = labelled_sample(docs, labels, sample_rows).select("text", "label")
+    got = sample.mapInArrow(run, "keys array<int>, label int").toArrow()
+    labels = np.where(got["label"].to_numpy() == 1, 1, -1)
+    if len(set(labels.tolist())) < 2:
+        share = 0.5 if not len(labels) else 0.999 if labels[0] == 1 else 0.001
+        none = np.zeros(BUCKETS)
+        return Classifier(none, none, 0.0, 1.0, float(np.log(share / (1 - share))))
+    rows = [x.values.to_numpy() for x in got["keys"]]
     counts = np.ones((2, BUCKETS))
-    for label in (0, 1):
-        counts[label, sums["bucket"].to_numpy()] += sums[label + 1].to_numpy()
+    for keys, label in zip(rows, labels.tolist(), strict=True):
+        counts[int(label > 0), keys] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    rows = [x.values.to_numpy() for x in sample["kept"]]
-    labels = np.where(sample["label"].to_numpy() == 1, 1, -1)
     weight, bias = fit_hinge(rows, labels, ratio)
     out = Classifier(weight, ratio, bias, 1.0, 0.0)
     margin = np.array([out.margin(x, np.array([0, len(x)]))[0] for x in rows])

@@ -44,10 +44,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select(
         "doc_id", "text", (id_remainder("doc_id", 4) == 2).alias("held_out")
     )
-    labels = table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    known = docs.where("not held_out").join(labels.where("label is not null"), "doc_id")
-    found = quality.score(docs, quality.learn(known))
-    return found.select(
+    labels = table(spark, root, "labels").where(id_remainder("doc_id", 4) != 2)
+    found = quality.learn(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return quality.score(docs, found).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 

@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.llm.frames import checkpointed, slices, widened
-from fleetwise.llm.quality import fit_curve
+from fleetwise.llm.frames import slices, widened
+from fleetwise.llm.quality import fit_curve, labelled_sample
 
 SAMPLE_ROWS = 20_000
 STEM = range(4, 17)
@@ -257,12 +257,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Learn from the texts of ``docs`` (doc_id, text) with ``labels`` (doc_id,
     label 0 or 1), a sample of about ``sample_rows`` labelled rows chosen by id.
     Without toxic texts the lexicon is empty."""
-    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int"))
-    chance = min(1.0, sample_rows / max(1, labels.count()))
-    taken = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000
-    sample = checkpointed(
-        docs.select("doc_id", "text").join(F.broadcast(labels.where(taken)), "doc_id")
-    )
+    sample = labelled_sample(docs, labels, sample_rows)
     total = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_other, n_toxic = total.get(0, 0), total.get(1, 0)
     none = Lexicon([], np.zeros(0), np.zeros(CONTEXTS))

@@ -4,11 +4,13 @@ tables as ``{root}/{table}.parquet``."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import language, packing, quality, toxicity
+from fleetwise.llm import language, packing, quality, toxicity, warc
+from fleetwise.llm.frames import shared_folder
 from fleetwise.llm.language import id_remainder
 
 
@@ -62,3 +64,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, found).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC files in the shared folder, read the archives back,
+    and return what they hold of each page."""
+    path = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
+    warc.write(table(spark, root, "pages"), path)
+    page = F.regexp_extract(F.col("record_id"), r"^<urn:page:(-?\d+)>$", 1)
+    refers = F.regexp_extract(F.col("refers_to"), r"^<urn:page:(-?\d+)>$", 1)
+    return warc.read(spark, path).where("problem is null").select(
+        page.cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        refers.cast("long").alias("refers_to"),
+    )

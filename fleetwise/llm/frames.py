@@ -3,15 +3,19 @@ of texts in slices of bounded size."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
+SLICE_ROWS = 4096
+SLOTS = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local["):
+        if shared is None and not re.match(r"local($|\[)", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
@@ -34,16 +38,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def narrowed(df: DataFrame, column: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``column`` may be in ``ids`` (first column), or with
+    ``left_anti`` those where it can't be.
+
+    What is broadcast are the ids' hash slots, at most ``SLOTS`` of them, so its size is
+    bounded for any input. Ahead of a join this keeps rows without a partner, and their
+    texts, out of the shuffle."""
+    slots = ids.select(F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(SLOTS)).alias("slot_"))
+    slot = F.pmod(F.xxhash64(df[column]), F.lit(SLOTS))
+    return df.join(F.broadcast(slots.distinct()), slot == F.col("slot_"), how)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in slices that hold about ``max_bytes`` of the
-    string ``column`` each. A longer text is a slice of its own."""
+    string ``column`` each, and at most ``SLICE_ROWS`` rows. A longer text is a slice of
+    its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, held = 0, 0
         for row, size in enumerate(sizes.tolist()):
-            if held and held + size > max_bytes:
+            if held and held + size > max_bytes or row - start == SLICE_ROWS:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
             held += size

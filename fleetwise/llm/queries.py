@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import language, near_duplicates, packing, quality, toxicity, warc
+from fleetwise.llm import language, lines, near_duplicates, packing, quality, toxicity, warc
 from fleetwise.llm.frames import shared_folder
 from fleetwise.llm.language import id_remainder
 
@@ -83,3 +83,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share at least 85 % of their three-word shingles, directly or over
     others, and the one kept of each such component."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"), size=3, percent=85)
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that repeat or nearly repeat an earlier one."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs)

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwise.llm.frames import narrowed
+
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 4000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,11 +67,12 @@ def with_originals(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         .where("n > 1")
         .select("payload_digest", "original")
     )
-    original = F.when(
-        (F.col("payload_bytes") >= min_bytes) & (F.col("original") != F.col("page_id")),
-        F.col("original"),
-    )
-    return pages.join(first, "payload_digest", "left").withColumn("refers_to", original).drop("original")
+    original = F.when(F.col("original") != F.col("page_id"), F.col("original"))
+    copies = narrowed(pages, "payload_digest", first).join(first, "payload_digest", "left")
+    alone = narrowed(pages, "payload_digest", first, "left_anti")
+    return copies.withColumn(
+        "refers_to", F.when(F.col("payload_bytes") >= min_bytes, original)
+    ).drop("original").unionByName(alone.withColumn("refers_to", F.lit(None).cast("long")))
 
 
 def record_id(page_id: Column) -> Column:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import language, lines, near_duplicates, packing, quality, toxicity, warc
+from fleetwise.llm import language, lines, near_duplicates, packing, passages, quality, toxicity, warc
 from fleetwise.llm.frames import shared_folder
 from fleetwise.llm.language import id_remainder
 
@@ -89,3 +89,12 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that repeat or nearly repeat an earlier one."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs)
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without passages of 13 words or more that an earlier
+    document has, as a count and a digest."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return passages.drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

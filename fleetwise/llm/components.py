@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetwise.llm.frames import checkpointed
 
+LINKS_PER_TASK = 100_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component): for each id in ``links`` (a, b), the smallest id that it is
@@ -17,20 +19,27 @@ def components(links: DataFrame) -> DataFrame:
     smallest. Smallest neighbours are aggregated before they are joined back, so a node
     with very many links is no bottleneck. A link with a null is ignored."""
     held = checkpointed(_ordered(links.select("a", "b")))
+    # as many tasks as there is work for
+    tasks = -(-held.count() // LINKS_PER_TASK) or 1
+
+    def lowest(pairs: DataFrame) -> DataFrame:
+        """(a, b) with b replaced by the smallest b of each a."""
+        pairs = pairs.coalesce(tasks)
+        low = pairs.groupBy("a").agg(F.min("b").alias("low")).coalesce(tasks)
+        return pairs.join(low, "a").select(F.col("b").alias("node"), F.least("a", "low").alias("low"), "a")
+
     state = None
     while True:
-        both = held.union(held.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = _ordered(larger)
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        held = checkpointed(_ordered(smaller.union(least.select("a", "low"))))
-        before, state = state, held.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        both = lowest(held.union(held.select("b", "a")))
+        held = both.where("node > a").select(F.col("node").alias("a"), F.col("low").alias("b"))
+        both = lowest(_ordered(held))
+        held = both.select("node", "low").union(both.select("a", "low")).toDF("a", "b")
+        held = checkpointed(_ordered(held.coalesce(tasks)).coalesce(tasks))
+        hashes = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        before, state = state, held.agg(F.count("*"), hashes).first()
         if state == before:
-            return held.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                held.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            )
+            roots = held.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            return held.toDF("id", "component").union(roots)
 
 
 def _ordered(links: DataFrame) -> DataFrame:

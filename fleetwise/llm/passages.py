@@ -62,8 +62,8 @@ def runs(on: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed_windows(docs: DataFrame, size: int) -> DataFrame:
-    """(minimiser, doc_id, word, words, stop) with the text of windows that begin from
-    ``word`` on. Without ``words`` it is a known repeat that reaches to ``stop``."""
+    """(minimiser, doc_id, word, words) with the text of windows that begin from ``word``
+    on. Without ``words`` it is a known repeat from ``word`` to before ``minimiser``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros((2, REMEMBERED), dtype=np.uint64)
@@ -92,17 +92,16 @@ def packed_windows(docs: DataFrame, size: int) -> DataFrame:
             packed = gather(data, words.start[at[first]], words.end[at[last] + size - 1])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([least[first].astype(np.int64), doc[gone]])),
+                    pa.array(np.concatenate([(least[first] >> np.uint64(33)).astype(np.int32), number[gone_last] + size]).astype(np.int32)),
                     pa.array(np.concatenate([doc[first], doc[gone]])),
-                    pa.array(np.concatenate([number[first], number[gone]])),
+                    pa.array(np.concatenate([number[first], number[gone]]).astype(np.int32)),
                     pa.concat_arrays([packed, pa.nulls(len(gone), pa.binary())]),
-                    pa.array(np.concatenate([np.zeros(len(first), np.int64), number[gone_last] + size])),
                 ],
-                names=["minimiser", "doc_id", "word", "words", "stop"],
+                names=["minimiser", "doc_id", "word", "words"],
             )
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        run, "minimiser long, doc_id long, word long, words binary, stop long"
+        run, "minimiser int, doc_id long, word int, words binary"
     )
 
 
@@ -116,7 +115,7 @@ def repeated_ranges(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         for part in slices(batches, "words"):
             found = part.filter(pc.is_null(part.column("words")))
             if found.num_rows:
-                yield found.select(["doc_id", "word", "stop"])
+                yield found.select(["doc_id", "word", "minimiser"]).rename_columns(["doc_id", "word", "stop"])
             part = part.filter(pc.is_valid(part.column("words")))
             if not part.num_rows:
                 continue
@@ -141,13 +140,17 @@ def repeated_ranges(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             held, held_key, held_doc = least[-1], all_keys[order][new & own], all_docs[order][new & own]
             first, last = runs(repeat, row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (doc[row[first]], number[first], number[last] + size)],
+                [
+                    pa.array(doc[row[first]]),
+                    pa.array(number[first].astype(np.int32)),
+                    pa.array((number[last] + size).astype(np.int32)),
+                ],
                 names=["doc_id", "word", "stop"],
             )
 
     packed = packed_windows(docs, size).repartition("minimiser")
     return packed.sortWithinPartitions("minimiser", "doc_id").mapInArrow(
-        run, "doc_id long, word long, stop long"
+        run, "doc_id long, word int, stop int"
     )
 
 
@@ -166,7 +169,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         .agg(F.flatten(F.collect_list(F.array("word", "stop"))).alias("gone_"))
     )
     changed = narrowed(docs, "doc_id", gone).join(gone, "doc_id", "left").select(*docs.columns, "gone_")
-    same = narrowed(docs, "doc_id", gone, "left_anti").withColumn("gone_", F.lit(None).cast("array<long>"))
+    same = narrowed(docs, "doc_id", gone, "left_anti").withColumn("gone_", F.lit(None).cast("array<int>"))
     columns, schema = docs.columns, widened(docs, "n_words long, n_removed long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,6 +84,9 @@ def _links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[pa.
 def similar_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets, without those that earlier pairs connect already."""
     size = np.array([len(x) for x in sets])
+    if len(sets) == 2:  # most groups
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return [(0, 1)] if both and 100 * both >= percent * (size.sum() - both) else []
     row = np.repeat(np.arange(len(sets)), size)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
@@ -91,9 +94,10 @@ def similar_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     both = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    width = min(COLUMNS, int(shared.sum()))
     for low in range(0, int(shared.sum()), COLUMNS):
-        i, j = np.searchsorted(column, (low, low + COLUMNS))
-        part = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        i, j = np.searchsorted(column, (low, low + width))
+        part = np.zeros((len(sets), width), dtype=np.float32)
         part[row[i:j], column[i:j] - low] = 1
         both += part @ part.T
     both = both.astype(np.int64)

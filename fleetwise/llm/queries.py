@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import language, lines, near_duplicates, packing, passages, quality, toxicity, warc
+from fleetwise.llm import decontamination, language, lines, near_duplicates, neighbours, packing, passages, quality, toxicity, warc
 from fleetwise.llm.frames import shared_folder
 from fleetwise.llm.language import id_remainder
 
@@ -98,3 +98,13 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     return passages.drop_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each place in a document that holds a benchmark text."""
+    return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

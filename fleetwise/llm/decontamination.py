@@ -137,16 +137,21 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, rank: int) -> np.ndarray
     return (weight * left / np.sqrt(np.maximum(spread / max(spread[0], 1e-9), 1e-6))).astype(np.float32)
 
 
-def common_subsequence(item: list[int], words: list[int]) -> int:
-    """A bit mask of the places of ``item`` in a longest common subsequence, by the
-    bit-parallel method: a row of the usual table is the bits of one number."""
+def places_of(item: list[int]) -> dict[int, int]:
+    """A bit mask of the places of each word."""
     places: dict[int, int] = {}
     for i, x in enumerate(item):
         places[x] = places.get(x, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    return places
+
+
+def common_subsequence(places: dict[int, int], length: int, words: list[int]) -> int:
+    """A bit mask of the places of an item in a longest common subsequence, by the
+    bit-parallel method: a row of the usual table is the bits of one number."""
+    full = (1 << length) - 1
     row = full
-    for x in words:
-        if match := places.get(x):
+    for match in map(places.get, words):
+        if match:
             both = row & match
             row = ((row + both) | (row - both)) & full
     return ~row & full
@@ -168,6 +173,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame
     own = np.stack([space[x].sum(axis=0) for x in known])
     mass = np.maximum(np.linalg.norm(own, axis=1), 1e-9)
     own /= mass[:, None]
+    places = [places_of(x.tolist()) for x in benchmark.items]
     # wherever an item begins, a window of its width holds all of it
     steps = [-(-len(x) // STEP) + 1 for x in benchmark.items]
     width = np.minimum(np.searchsorted(WIDTHS, steps), len(WIDTHS) - 1)
@@ -184,13 +190,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame
             for kind in np.unique(width):
                 stop = np.minimum(np.arange(total) + WIDTHS[kind], first[text + 1])
                 window = sums[stop] - sums[:-1]
-                length = np.sqrt(np.einsum("ij,ij->i", window, window))
+                reach = np.sqrt(np.einsum("ij,ij->i", window, window))
                 chosen = np.flatnonzero(width == kind)
-                heavy = np.flatnonzero(length >= MASS * mass[chosen].min())
+                heavy = np.flatnonzero(reach >= MASS * mass[chosen].min())
                 along = own[chosen] @ window[heavy].T
-                least = np.maximum(COSINE * length[heavy], MASS * mass[chosen, None])
+                least = np.maximum(COSINE * reach[heavy], MASS * mass[chosen, None])
                 item, at = np.nonzero(along >= least)
-                cosine = along[item, at] / length[heavy[at]]
+                cosine = along[item, at] / reach[heavy[at]]
                 at = heavy[at]
                 # neighbouring windows are one place
                 new = np.ones(len(at), dtype=bool)
@@ -202,16 +208,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame
                     low, high = words.first[doc], words.first[doc + 1]
                     start = int(max(low, low + (at[i] - first[doc] - 1) * STEP))
                     last = int(min(high, low + (stop[at[j - 1]] - first[doc] + 1) * STEP))
-                    sequence = benchmark.items[which]
-                    found = common_subsequence(sequence.tolist(), words.hash[start:last].tolist())
+                    length = len(benchmark.items[which])
+                    found = common_subsequence(places[which], length, words.hash[start:last].tolist())
                     answer = benchmark.answers[which]
                     if (
-                        found.bit_count() >= COMMON * len(sequence)
-                        and (found >> len(sequence) - answer).bit_count() >= ANSWER * answer
+                        found.bit_count() >= COMMON * length
+                        and (found >> length - answer).bit_count() >= ANSWER * answer
                     ):
                         best = float(cosine[i:j].max())
                         rows.append((
-                            doc, benchmark.ids[which], best, found.bit_count() / len(sequence),
+                            doc, benchmark.ids[which], best, found.bit_count() / length,
                             start - int(low), last - int(low),
                         ))
             if rows:

@@ -40,9 +40,12 @@ def shingle_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     size = np.diff(offsets)
     long = data.astype(np.uint64) + np.uint64(1)
     n = max(0, len(data) - SHINGLE + 1)
-    keys = np.zeros(n, dtype=np.uint64)
-    for i in range(SHINGLE):
-        keys += long[i : i + n] * _POWERS[i]
+    keys, width = long, 1
+    while width < SHINGLE:  # runs of growing width, put together from two shorter ones
+        step = min(width, SHINGLE - width)
+        keys = keys[: len(keys) - step] + keys[step:] * _POWERS[step]
+        width += step
+    keys = keys[:n]
     row = np.repeat(np.arange(len(size)), size)
     inside = row[:n] == row[SHINGLE - 1 :][:n]
     keys, row = keys[inside], row[:n][inside]

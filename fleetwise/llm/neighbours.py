@@ -33,10 +33,11 @@ BLOCK = 4096
 def sample_neighbours(unit: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest others of each unit vector, in blocks."""
     out = []
-    for i in range(0, len(unit), 1000):
-        near = unit[i : i + 1000] @ unit.T
-        near[np.arange(len(near)), np.arange(i, i + len(near))] = -np.inf
-        out.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+    unit = unit.astype(np.float32)
+    for i in range(0, len(unit), 200):
+        far = -(unit[i : i + 200] @ unit.T)
+        far[np.arange(len(far)), np.arange(i, i + len(far))] = np.inf
+        out.append(np.argpartition(far, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(out)
 
 
@@ -127,8 +128,9 @@ def nearest(vectors: DataFrame, queries, k: int = 5, sample: int = SAMPLE) -> Da
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     chance = min(1.0, sample / total)
     taken = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < chance * 1_000_000
-    rows = own.where(taken).select("vector").toPandas()["vector"]
-    router = learn(np.stack(rows) if len(rows) else np.zeros((0, 1)), min(MOST_PARTS, total // VECTORS_PER_PART))
+    rows = own.where(taken).select("vector").toArrow()["vector"].combine_chunks()
+    rows = rows.flatten().to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, 1))
+    router = learn(rows, min(MOST_PARTS, total // VECTORS_PER_PART))
 
     def place(frames):
         for frame in frames:

@@ -2,7 +2,8 @@
 
 A *window* is a run of ``size`` words. Consecutive windows mostly share their
 *minimiser*, the word that comes first in a fixed order, so they travel together as one
-packed string: the text they cover. Equal windows have equal minimisers and so meet in one
+packed string: the text they cover,
+compressed with a dictionary. Equal windows have equal minimisers and so meet in one
 place, where sorting shows in which document each window occurs first.
 
 **Order.** Long words come first, and words of one length by hash. Frequent words are
@@ -20,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.llm.frames import checkpointed, narrowed, slices, widened
+from fleetwise.llm.frames import SLICE_BYTES, checkpointed, narrowed, slices, widened
 from fleetwise.llm.words import mix, split, text_bytes, windows
 
 WINDOW = 13
@@ -42,12 +44,20 @@ def minimisers(words, at: np.ndarray, size: int) -> np.ndarray:
     return least[at]
 
 
-def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The bytes from each start to its end as a binary column."""
-    ends = np.concatenate([[0], np.cumsum(end - start)])
-    at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
-    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[at])]
-    return pa.Array.from_buffers(pa.binary(), len(start), buffers)
+def learn_dictionary(docs: DataFrame, texts: int = 2000) -> bytes:
+    """A compression dictionary for packed strings, from a few thousand of them. It
+    changes how many bytes they take and nothing else."""
+    some = [x[:2000] for (x,) in docs.where("text is not null").select("text").limit(texts).collect()]
+    parts = [x[i : i + 120].encode() for x in some for i in range(0, len(x), 120)]
+    try:
+        return zstandard.train_dictionary(64 << 10, parts).as_bytes()
+    except zstandard.ZstdError:  # too little text to learn from
+        return b""
+
+
+def parameters(dictionary: bytes) -> dict:
+    data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    return {"dict_data": data} if data else {}
 
 
 def runs(on: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,13 +71,20 @@ def runs(on: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[on[first]], last[on[first]]
 
 
-def packed_windows(docs: DataFrame, size: int) -> DataFrame:
+def packed_windows(docs: DataFrame, size: int, dictionary: bytes) -> DataFrame:
     """(minimiser, doc_id, word, words) with the text of windows that begin from ``word``
     on. Without ``words`` it is a known repeat from ``word`` to before ``minimiser``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros((2, REMEMBERED), dtype=np.uint64)
         known_doc = np.zeros(REMEMBERED, dtype=np.int64)
+        plain = zstandard.ZstdCompressionParameters.from_level(
+            1, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_dict_id=False
+        )
+        own = parameters(dictionary)
+        if own:
+            own["dict_data"].precompute_compress(compression_params=plain)
+        compress = zstandard.ZstdCompressor(compression_params=plain, **own).compress
         for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             words = split(data, offsets)
@@ -89,7 +106,9 @@ def packed_windows(docs: DataFrame, size: int) -> DataFrame:
             number = at - words.first[text]
             first, last = runs(~repeat, least, text)
             gone, gone_last = runs(repeat, text)
-            packed = gather(data, words.start[at[first]], words.end[at[last] + size - 1])
+            raw = data.tobytes()
+            spans = zip(words.start[at[first]].tolist(), words.end[at[last] + size - 1].tolist(), strict=True)
+            packed = pa.array([compress(raw[i:j]) for i, j in spans], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([(least[first] >> np.uint64(33)).astype(np.int32), number[gone_last] + size]).astype(np.int32)),
@@ -112,14 +131,18 @@ def repeated_ranges(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_key = held_doc = np.zeros(0, dtype=np.int64)
         held = None
-        for part in slices(batches, "words"):
+        decompress = zstandard.ZstdDecompressor(
+            format=zstandard.FORMAT_ZSTD1_MAGICLESS, **parameters(dictionary)
+        ).decompress
+        for part in slices(batches, "words", SLICE_BYTES // 2):
             found = part.filter(pc.is_null(part.column("words")))
             if found.num_rows:
                 yield found.select(["doc_id", "word", "minimiser"]).rename_columns(["doc_id", "word", "stop"])
             part = part.filter(pc.is_valid(part.column("words")))
             if not part.num_rows:
                 continue
-            words = split(*text_bytes(part.column("words")))
+            texts = pa.array([decompress(x) for x in part.column("words").to_pylist()], pa.binary())
+            words = split(*text_bytes(texts))
             keys, at = windows(words, size)
             row = words.text[at]
             least, doc, word = (part.column(c).to_numpy() for c in ("minimiser", "doc_id", "word"))
@@ -148,7 +171,8 @@ def repeated_ranges(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 names=["doc_id", "word", "stop"],
             )
 
-    packed = packed_windows(docs, size).repartition("minimiser")
+    dictionary = learn_dictionary(docs)
+    packed = packed_windows(docs, size, dictionary).repartition("minimiser")
     return packed.sortWithinPartitions("minimiser", "doc_id").mapInArrow(
         run, "doc_id long, word int, stop int"
     )

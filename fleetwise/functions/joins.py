@@ -1,9 +1,8 @@
 """Join helpers.
 
-``bounded_broadcast`` broadcasts a side only after proving its size: the
-check counts at most ``max_rows + 1`` rows, so it stays cheap even when the
-side turns out large, and a large side is left to a shuffle join (with
-adaptive execution splitting skewed partitions).
+``bounded_broadcast`` broadcasts a side only after counting its rows. A large
+side is left to a shuffle join (with adaptive execution splitting skewed
+partitions).
 """
 
 from pyspark.sql import DataFrame
@@ -15,22 +14,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-# Size checks already made in this application: (application id, semantic
-# hash) -> [(frame, max_rows, fits)]. Committed tables never change in place,
-# so a frame with the same semantics (same plan over the same files) has the
-# same size.
-_CHECKED: dict[tuple, list] = {}
+# And a bound on rows times columns, as wide rows take more memory.
+BROADCAST_MAX_VALUES = 16_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (counted, not estimated)."""
-    h = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    for other, limit, fits in _CHECKED.get(h, []):
-        if limit == max_rows and other.sameSemantics(df):
-            return fits
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    _CHECKED.setdefault(h, []).append((df, max_rows, fits))
-    return fits
+    """Whether ``df`` is small enough to broadcast, by its rows as they are now.
+
+    The count is added up per partition; for a stored table it only reads file
+    footers."""
+    rows = df.count()
+    return rows <= max_rows and rows * len(df.columns) <= BROADCAST_MAX_VALUES
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -150,11 +150,12 @@ def daily_request_volume(spark: SparkSession, root: str) -> DataFrame:
 # -- jobs that commit ----------------------------------------------------------
 
 def rejected_requests(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Quarantine every unresolvable request of both tables; returns them."""
+    """Quarantine every unresolvable request of both tables; returns those of
+    the current tables, not what the quarantine holds from earlier runs."""
     store = open_store(spark, root, warehouse)
     rejected = requests.rejected_requests(store.tables())
     jobs.quarantine(store, rejected)
-    return store.read("rejected_requests")
+    return rejected
 
 
 def init_aircraft_events(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

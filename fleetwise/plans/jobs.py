@@ -11,6 +11,7 @@ whatever an earlier attempt committed.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from fleetwise.operators.effectivity import LINK, link_requested, map_effectivit
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import compact_events
 from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate
-from fleetwise.sources.store import TableStore
+from fleetwise.sources.store import ChangedMeanwhile, TableStore
 from fleetwise.sources.tables import Tables, check_keys
 
 WRITER = "fleetwise"
@@ -44,15 +45,26 @@ def _next_event_id(store: TableStore, t: Tables) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def _append_events(store: TableStore, t: Tables, new: DataFrame, by: str, tag: str) -> int:
+def _append_events(
+    store: TableStore, t: Tables, kind: AssetKind, new: DataFrame, by: str, tag: str
+) -> int:
     """Append new events with fresh unique ids; returns the rows committed.
 
-    ``monotonically_increasing_id`` is unique across partitions without a
-    shuffle or a single-task numbering; the write evaluates it once.
+    Ids are dense, and even for aircraft and odd for components, so that the
+    jobs of both kinds can run at once. A row's number is its place in its
+    partition plus the rows of the partitions before it.
     """
     base = _next_event_id(store, t)
-    rows = new.select(
-        (F.lit(base) + F.monotonically_increasing_id()).alias("event_id"),
+    base += (base % 2) != KINDS.index(kind) % 2
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    new = _checkpoint(new.select("*", F.spark_partition_id().alias("part"), place.alias("place")))
+    sizes = sorted(new.groupBy("part").count().collect())  # a row for each partition
+    starts = accumulate((n for _, n in sizes), initial=0)
+    offsets = store.spark.createDataFrame(
+        [(part, start) for (part, _), start in zip(sizes, starts, strict=False)], "part int, start long"
+    )
+    rows = new.join(F.broadcast(offsets), "part").select(
+        (F.lit(base) + 2 * (F.col("start") + F.col("place"))).alias("event_id"),
         *PAIR,
         "event_type",
         F.lit("OPEN").alias("status"),
@@ -116,7 +128,7 @@ def init_events_job(
     v = validate(t, kind, pairs)
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
     new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
-    _append_events(store, t, new, by, tag)
+    _append_events(store, t, kind, new, by, tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
 
 
@@ -208,7 +220,7 @@ def fleet_maintenance_run(
             new = missing_events(cur, k, validated[code].valid).withColumn(
                 "event_type", F.lit(DOCUMENT_EVENT_TYPE)
             )
-            n = _append_events(store, cur, new, by, tag)
+            n = _append_events(store, cur, k, new, by, tag)
         elif target == "event_effectivity_mapping":
             # Link from the checkpointed valid pairs: the request log is
             # scanned once per run, not again for linking.
@@ -260,15 +272,29 @@ def init_events_for_window(store: TableStore, p_from, p_to, by: str = WRITER) ->
     return out[0].unionByName(out[1])
 
 
+def _replace(store: TableStore, name: str, make, attempts: int = 5) -> None:
+    """Replace a table by what ``make()`` gives, again if it changed meanwhile."""
+    for attempt in range(attempts):
+        seen = store.state(name)
+        try:
+            store.replace(name, make(), seen)
+            return
+        except ChangedMeanwhile:
+            if attempt + 1 == attempts:
+                raise
+
+
 def dedupe_event_table(store: TableStore) -> DataFrame:
     """Rewrite maintenance_event with one row per DO natural key (least
     event_id); readers switch atomically. Returns the new table."""
-    store.replace("maintenance_event", compact_events(store.read("maintenance_event")))
+    _replace(store, "maintenance_event", lambda: compact_events(store.read("maintenance_event")))
     return store.read("maintenance_event")
 
 
 def rebuild_effectivity_mapping(store: TableStore, by: str = WRITER) -> DataFrame:
     """Replace event_effectivity_mapping with the mapping recomputed from all
     DO events and rules; returns its key columns."""
-    store.replace("event_effectivity_mapping", _link_rows(rebuild_mapping(store.tables()), by))
+    _replace(
+        store, "event_effectivity_mapping", lambda: _link_rows(rebuild_mapping(store.tables()), by)
+    )
     return store.read("event_effectivity_mapping").select(*LINK)

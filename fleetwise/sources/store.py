@@ -13,8 +13,8 @@ renames the finished directory to ``gen=G/batch=B``; a replace renames it to
 ``gen=G+1/batch=0``. A directory rename is atomic on HDFS and POSIX file
 systems, so a reader (or a restarted job) sees the whole write or none of
 it. Spark ignores ``_``-prefixed directories, so a write that died while
-staging is invisible. One writer per table is assumed; object stores
-without atomic rename need a transactional table format instead.
+staging is invisible. Several writers may append to a table at once. Object
+stores without atomic rename need a transactional table format instead.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ from fleetwise.sources.tables import TABLE_NAMES, Tables, check_schema, read_tab
 
 _GEN = re.compile(r"^gen=(\d+)$")
 _BATCH = re.compile(r"^batch=(.+)$")
+REWRITTEN = "0"  # the batch that starts a new generation
+
+
+class ChangedMeanwhile(RuntimeError):
+    """A table got new batches while its replacement was being made."""
 
 
 class _FileSystem:
@@ -64,10 +71,25 @@ class _FileSystem:
         return False
 
     def rename(self, src: str, dst: str) -> bool:
+        """Rename a folder to a path that must not exist yet; False if it does.
+
+        ``FileSystem.rename`` would move the folder into an existing one, so
+        this uses ``FileContext``, whose rename refuses an existing target."""
         fs, s = self._fs(src)
-        d = self._jvm.org.apache.hadoop.fs.Path(dst)
+        hadoop = self._jvm.org.apache.hadoop.fs
+        d = hadoop.Path(dst)
         fs.mkdirs(d.getParent())
-        return fs.rename(s, d)
+        none = SparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+        none[0] = getattr(hadoop, "Options$Rename").NONE
+        try:
+            hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(
+                fs.makeQualified(s), fs.makeQualified(d), none
+            )
+        except Py4JJavaError as e:
+            if "FileAlreadyExistsException" in str(e.java_exception):
+                return False
+            raise
+        return True
 
     def delete(self, path: str) -> None:
         fs, p = self._fs(path)
@@ -82,9 +104,10 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seed = None if seed is None else seed.rstrip("/")
         self._fs = _FileSystem(spark)
-        # (name, generation, committed batches) -> DataFrame. Committed data
-        # never changes in place, so a listing that matches is the same table.
-        self._frames: dict[tuple, DataFrame] = {}
+        # name -> ((generation, committed batches), DataFrame), the latest only.
+        # Committed data never changes in place, so a listing that matches is
+        # the same table.
+        self._frames: dict[str, tuple[tuple, DataFrame]] = {}
         # ((generation, committed batches), next free event id), kept by the
         # event jobs so consecutive appends need not rescan the event table.
         self.event_id_floor: tuple | None = None
@@ -115,11 +138,14 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table: seed (generation 0 only) plus batches."""
-        gen = self.generation(name)
-        key = (name, gen, tuple(self.batches(name)))
-        if key not in self._frames:
-            self._frames[key] = self._read_current(name, gen, bool(key[2]))
-        return self._frames[key]
+        state = self.state(name)
+        if name not in self._frames or self._frames[name][0] != state:
+            self._frames[name] = (state, self._read_current(name, state[0], bool(state[1])))
+        return self._frames[name][1]
+
+    def state(self, name: str) -> tuple[int, tuple[str, ...]]:
+        """The current generation and its committed batches."""
+        return self.generation(name), tuple(self.batches(name))
 
     def _read_current(self, name: str, gen: int, has_batches: bool) -> DataFrame:
         parts = []
@@ -145,10 +171,19 @@ class TableStore:
         return self._read_dir(name, f"{self._gen_dir(name, self.generation(name))}/batch={tag}")
 
     def added(self, name: str) -> DataFrame:
-        """Rows appended on top of the seed (generation 0 batches only)."""
-        if self.generation(name) != 0 or not self.batches(name):
-            return self.empty(name)
-        return self._read_dir(name, self._gen_dir(name, 0))
+        """Rows appended on top of the seed, in every generation. The batch that
+        starts a later generation is the table rewritten, not an addition."""
+        out = self.empty(name)
+        for gen in range(self.generation(name) + 1):
+            gdir = self._gen_dir(name, gen)
+            tags = [m.group(1) for c in self._fs.children(gdir) if (m := _BATCH.match(c))]
+            if gen == 0 and tags:
+                out = self._read_dir(name, gdir)
+                continue
+            for tag in tags:
+                if tag != REWRITTEN:
+                    out = out.unionByName(self._read_dir(name, f"{gdir}/batch={tag}"))
+        return out
 
     def tables(self) -> Tables:
         return Tables(**{n: self.read(n) for n in TABLE_NAMES})
@@ -189,12 +224,19 @@ class TableStore:
         return how many rows the committed batch holds."""
         return self.read_batch(name, self.append(name, rows, tag)).count()
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, seen: tuple | None = None) -> int:
         """Replace the whole table with ``df``; readers switch atomically from
-        the old generation to the new one. Returns the new generation."""
-        staging = self._stage(name, df)
+        the old generation to the new one. Returns the new generation.
+
+        ``seen`` is the table's ``state`` that ``df`` was made from. If batches
+        were committed since, nothing is replaced and ``ChangedMeanwhile`` is
+        raised, so that they aren't lost."""
         gen = self.generation(name) + 1
-        if not self._fs.rename(staging, f"{self._gen_dir(name, gen)}/batch=0"):
+        staging = self._stage(name, df)
+        if seen is not None and self.state(name) != seen:
+            self._fs.delete(staging)  # made by this call
+            raise ChangedMeanwhile(name)
+        if not self._fs.rename(staging, f"{self._gen_dir(name, gen)}/batch={REWRITTEN}"):
             self._fs.delete(staging)
-            raise RuntimeError(f"{name}: generation {gen} was committed by another writer")
+            raise ChangedMeanwhile(f"{name}: generation {gen} was committed by another writer")
         return gen

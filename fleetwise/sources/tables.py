@@ -8,6 +8,7 @@ into each Parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +42,18 @@ def check_schema(actual, declared, where: str, ordered: bool = True) -> None:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one Parquet table with its declared schema, failing on mismatch.
 
-    The footer schema is compared first (a metadata read); the data is then
-    scanned with the declared schema, so no type is ever inferred.
+    The footer schema of every file is compared first (metadata reads, several
+    at a time); the data is then scanned with the declared schema, so no type is
+    ever inferred and no file can lack a column.
     """
     declared = SCHEMAS[name]
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    found = spark.read.parquet(path)
+    check_schema(found.schema, declared, path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        with ThreadPool(16) as pool:
+            for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                check_schema(schema, declared, file)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -1,8 +1,10 @@
 """Whole-or-nothing appends and replaces of the table store."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetwise.sources.store import TableStore
+from fleetwise.sources.schemas import SCHEMAS
+from fleetwise.sources.store import ChangedMeanwhile, TableStore
 from fleetwise.sources.tables import SchemaMismatch, read_table
 from tests.golden import ROWS, frame, write_seed
 
@@ -61,3 +63,37 @@ def test_repeated_reference_key_fails_the_run(spark, scratch):
     store = TableStore(spark, f"{scratch}/wh", seed=write_seed(spark, f"{scratch}/seed", rows))
     with pytest.raises(KeyViolation):
         jobs.fleet_maintenance_run(store)
+
+
+def test_rename_refuses_a_committed_batch(spark, scratch):
+    store = TableStore(spark, scratch)
+    row = spark.createDataFrame([("AC", 1, 1, "null_key")], SCHEMAS["rejected_requests"].fieldNames())
+    store.append("rejected_requests", row, "a")
+    staging = store._stage("rejected_requests", row)
+    assert not store._fs.rename(staging, f"{scratch}/rejected_requests/gen=0/batch=a")
+    assert store.read("rejected_requests").count() == 1
+
+
+def test_replace_keeps_batches_committed_meanwhile(spark, scratch):
+    store = TableStore(spark, scratch)
+    columns = SCHEMAS["rejected_requests"].fieldNames()
+    row = spark.createDataFrame([("AC", 1, 1, "null_key")], columns)
+    store.append("rejected_requests", row, "a")
+    seen = store.state("rejected_requests")
+    held = store.read("rejected_requests")
+    store.append("rejected_requests", row, "b")
+    with pytest.raises(ChangedMeanwhile):
+        store.replace("rejected_requests", held, seen)
+    assert store.read("rejected_requests").count() == 2
+    store.replace("rejected_requests", held, store.state("rejected_requests"))
+    store.append("rejected_requests", row, "c")
+    assert store.added("rejected_requests").count() == 3  # a, b and c, of both generations
+
+
+def test_every_file_needs_the_declared_columns(spark, scratch):
+    whole = spark.createDataFrame([], SCHEMAS["effectivity"])
+    one = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in whole.schema])
+    one.write.parquet(f"{scratch}/t")
+    one.drop("type_code").write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, f"{scratch}/t", "effectivity")

@@ -30,6 +30,7 @@ from fleetwise.llm.words import mix, split, text_bytes, windows
 
 WINDOW = 13
 REMEMBERED = 1 << 20
+DICTIONARY_BYTES = 256 << 10
 
 
 def minimisers(words, at: np.ndarray, size: int) -> np.ndarray:
@@ -50,7 +51,7 @@ def learn_dictionary(docs: DataFrame, texts: int = 2000) -> bytes:
     some = [x[:2000] for (x,) in docs.where("text is not null").select("text").limit(texts).collect()]
     parts = [x[i : i + 120].encode() for x in some for i in range(0, len(x), 120)]
     try:
-        return zstandard.train_dictionary(64 << 10, parts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstandard.ZstdError:  # too little text to learn from
         return b""
 
@@ -79,7 +80,7 @@ def packed_windows(docs: DataFrame, size: int, dictionary: bytes) -> DataFrame:
         known = np.zeros((2, REMEMBERED), dtype=np.uint64)
         known_doc = np.zeros(REMEMBERED, dtype=np.int64)
         plain = zstandard.ZstdCompressionParameters.from_level(
-            1, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_dict_id=False
+            3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_dict_id=False
         )
         own = parameters(dictionary)
         if own:

@@ -8,6 +8,8 @@ partitions).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.stored import stored
+
 # Row bound for broadcasting a side we cannot size from the schema alone.
 # Reference tables (documents, rules) stay far below it at any fleet size;
 # aircraft usually do; components and events never should.
@@ -75,11 +77,8 @@ def skew_aware_join(
     join is used and adaptive execution's skew splitting takes over.
     """
     counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(*on)
-    if big.sparkSession.sparkContext.getCheckpointDir() is not None:
-        # Few rows, read three times below: materialize them once (reliably,
-        # in the checkpoint directory) instead of recounting ``big``.
-        hot = hot.checkpoint(eager=True)
+    # Few rows, read three times below: written once instead of recounting ``big``.
+    hot = stored(counts.where(F.col("_n") > hot_rows).select(*on))
     if not fits_broadcast(hot):
         return big.join(other, on)
     hot = F.broadcast(hot)

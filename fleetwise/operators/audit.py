@@ -16,7 +16,7 @@ from fleetwise.functions.applicability import (
     rule_columns,
 )
 from fleetwise.functions.joins import bounded_broadcast
-from fleetwise.functions.kinds import AC, KINDS, ROTABLE, AssetKind
+from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, KINDS, ROTABLE, AssetKind
 from fleetwise.operators.effectivity import LINK, distinct_document_events, with_asset
 from fleetwise.operators.requests import PAIR
 from fleetwise.sources.tables import Tables
@@ -132,42 +132,74 @@ def missing_do_events(t: Tables) -> DataFrame:
     return missing.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_rules"))
 
 
+def installed_components(t: Tables) -> DataFrame:
+    """Components on a known aircraft, as assets with ``installed_on``."""
+    aircraft = bounded_broadcast(t.aircraft.select(F.col("aircraftno_i").alias("installed_on")))
+    return t.component.join(aircraft, "installed_on", "left_semi").select(
+        F.lit(ROTABLE.code).alias("asset_kind"),
+        F.col("psn").alias("asset_id"),
+        "type_code",
+        "serial_no",
+        "installed_on",
+    )
+
+
 def aircraft_work_package(t: Tables) -> DataFrame:
     """Per (aircraft, document): installed components covered by the document
     but lacking a DO event, with their psns ascending.
 
-    Components are partitioned by the aircraft they sit on after their
-    events are attached, so the per-aircraft grouping needs no shuffle of
-    the (component, rule) rows. A list is bounded by the components one
-    aircraft carries.
+    Rules are matched and repeats removed where the components are, so an
+    aircraft that carries very many of them is spread over all tasks; only its
+    missing (component, document) pairs then meet, per document. A list is
+    bounded by the components one aircraft carries.
     """
-    aircraft = bounded_broadcast(t.aircraft.select(F.col("aircraftno_i").alias("installed_on")))
-    placed = (
-        t.component.where(F.col("installed_on").isNotNull())
-        .join(aircraft, "installed_on", "left_semi")
-        .select(
-            F.lit(ROTABLE.code).alias("asset_kind"),
-            F.col("psn").alias("asset_id"),
-            "type_code",
-            "serial_no",
-            "installed_on",
-        )
-    )
-    assets = with_documents(by_asset(placed), t.document_events(ROTABLE), "event_docs")
-    links = applicable_rules(assets.repartition("installed_on"), catalog_rules(t).where(
-        F.col("asset_kind") == ROTABLE.code
-    ))
+    assets = with_documents(by_asset(installed_components(t)), t.document_events(ROTABLE), "event_docs")
+    links = applicable_rules(assets, catalog_rules(t).where(F.col("asset_kind") == ROTABLE.code))
     missing = (
         links.where(~F.array_contains(F.col("event_docs"), F.col("docno_i")))
-        .select(F.col("installed_on").alias("aircraftno_i"), "docno_i", "asset_id")
+        .select("installed_on", *PAIR)
         .dropDuplicates()
     )
-    return missing.groupBy("aircraftno_i", "docno_i").agg(
+    return missing.groupBy(F.col("installed_on").alias("aircraftno_i"), "docno_i").agg(
         F.count(F.lit(1)).alias("n_components"),
         F.sort_array(F.collect_list("asset_id")).alias("psns"),
     )
 
 
+def aircraft_document_status(t: Tables) -> DataFrame:
+    """Per (aircraft, document): the assets the document is required of (the
+    aircraft itself and its installed components), and for how many of them the
+    DO event is done, open or not yet opened. The least event_id decides.
+
+    Each asset carries the documents it has events for, so (asset, rule) rows are
+    never shuffled; per (aircraft, document) only partial counts are.
+    """
+    itself = t.assets(AC).select(F.lit(AC.code).alias("asset_kind"), "*", F.col("asset_id").alias("installed_on"))
+    events = (
+        t.maintenance_event.where(F.col("event_type") == DOCUMENT_EVENT_TYPE)
+        .groupBy(*PAIR)
+        .agg(F.min(F.struct("event_id", (F.col("status") == "DONE").alias("done"))).alias("first"))
+    )
+    assets = with_documents(by_asset(itself.unionByName(installed_components(t))), events, "event_docs")
+    assets = with_documents(assets, events.where("first.done"), "done_docs")
+    required = (
+        applicable_rules(assets, catalog_rules(t))
+        .select(
+            "installed_on",
+            *PAIR,
+            F.array_contains("event_docs", F.col("docno_i")).alias("has_event"),
+            F.array_contains("done_docs", F.col("docno_i")).alias("is_done"),
+        )
+        .dropDuplicates(["installed_on", *PAIR])
+    )
+    return required.groupBy(F.col("installed_on").alias("aircraftno_i"), "docno_i").agg(
+        F.count(F.lit(1)).alias("required"),
+        F.count(F.when(F.col("is_done"), 1)).alias("done"),
+        F.count(F.when(F.col("has_event") & ~F.col("is_done"), 1)).alias("open"),
+        F.count(F.when(~F.col("has_event"), 1)).alias("not_opened"),
+    )
+
+
 def document_coverage(t: Tables) -> DataFrame:
     """Per catalog (document, kind) with rules: assets covered, of those with
     a DO event, and of those also linked.

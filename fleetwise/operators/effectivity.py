@@ -9,6 +9,8 @@ Mapping never creates events, so it runs after initialization.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,3 +105,19 @@ def rebuild_mapping(t: Tables) -> DataFrame:
     that applies; stored links and requests play no part."""
     parts = [match_effectivity(t, k, distinct_document_events(t, k)) for k in KINDS]
     return parts[0].unionByName(parts[1])
+
+
+def changed_links(t: Tables, since) -> DataFrame:
+    """How the stored links of assets updated at or after ``since`` differ from
+    what the rules say now: one row per link, with action 'add' or 'remove'."""
+    parts = []
+    for k in KINDS:
+        changed = t.table(k.asset_table).where(F.col("updated_at") >= F.lit(since).cast("timestamp"))
+        ids = changed.select(F.col(k.id_column).alias("asset_id"))
+        events = distinct_document_events(t, k).join(ids, "asset_id", "left_semi")
+        wanted = match_effectivity(t, k, events).dropDuplicates()
+        held = t.event_effectivity_mapping.where(F.col("asset_kind") == k.code)
+        held = held.join(ids, "asset_id", "left_semi").select(*LINK).dropDuplicates()
+        parts.append(wanted.join(held, LINK, "left_anti").select(F.lit("add").alias("action"), *LINK))
+        parts.append(held.join(wanted, LINK, "left_anti").select(F.lit("remove").alias("action"), *LINK))
+    return reduce(DataFrame.unionByName, parts)

@@ -6,11 +6,15 @@ docno_i) under several event ids. The earliest id is kept.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import bounded_broadcast
 from fleetwise.functions.kinds import DOCUMENT_EVENT_TYPE
+from fleetwise.functions.stored import stored
 from fleetwise.operators.requests import PAIR
 
 
@@ -18,18 +22,24 @@ def _is_document_event() -> F.Column:
     return F.coalesce(F.col("event_type") == DOCUMENT_EVENT_TYPE, F.lit(False))
 
 
+def _repeated_keys(events: DataFrame) -> DataFrame:
+    """DO keys held by two or more rows, as k_<column>. All keys are counted in
+    one partial aggregation; the few repeated ones are written once for the joins
+    that follow."""
+    counts = events.where(_is_document_event()).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
+    return bounded_broadcast(stored(counts.where(F.col("n") > 1).select(*[F.col(c).alias(f"k_{c}") for c in PAIR])))
+
+
+def _has_key() -> F.Column:
+    """Whether a DO row has the key beside it; nulls are equal."""
+    return reduce(and_, [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in PAIR], _is_document_event())
+
+
 def duplicate_do_events(events: DataFrame) -> DataFrame:
     """DO keys held by two or more rows: n_events, keep_event_id (least id)
-    and drop_event_ids (the others, ascending).
-
-    Counting is a partial aggregation over all keys; only the rows of
-    repeated keys (a small set) are gathered into lists.
-    """
-    do = events.where(_is_document_event()).select(*PAIR, "event_id")
-    repeated = (
-        do.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*PAIR)
-    )
-    rows = do.join(bounded_broadcast(repeated), PAIR, "left_semi")
+    and drop_event_ids (the others, ascending). Only the rows of repeated keys
+    are gathered into lists."""
+    rows = events.select(*PAIR, "event_id", "event_type").join(_repeated_keys(events), _has_key(), "left_semi")
     return rows.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min("event_id").alias("keep_event_id"),
@@ -45,17 +55,18 @@ def duplicate_do_events(events: DataFrame) -> DataFrame:
 def compact_events(events: DataFrame) -> DataFrame:
     """The event table with each DO key held once, by its least event_id.
 
-    ``min(struct(event_id, ...))`` picks the whole earliest row in one
-    partial aggregation, without a sort-based window. Rows of other event
-    types pass through unchanged.
+    Only rows of repeated keys are grouped; all others, and those of other event
+    types, pass through where they are, unsorted and unshuffled.
     """
-    cols = events.columns
-    rest = [c for c in cols if c not in PAIR]
-    do = events.where(_is_document_event())
-    kept = do.groupBy(*PAIR).agg(F.min(F.struct(*rest)).alias("e")).select(
-        *PAIR, *[F.col(f"e.{c}").alias(c) for c in rest]
+    repeated = _repeated_keys(events)
+    rest = [c for c in events.columns if c not in PAIR]
+    first = (
+        events.join(repeated, _has_key(), "left_semi")
+        .groupBy(*PAIR)
+        .agg(F.min(F.struct(*rest)).alias("e"))
+        .select(*PAIR, "e.*")
     )
-    return events.where(~_is_document_event()).select(*cols).unionByName(kept.select(*cols))
+    return events.join(repeated, _has_key(), "left_anti").unionByName(first)
 
 
 # Event statuses of work not yet done, and document statuses under which a

@@ -9,8 +9,7 @@ the first reason that applies: null_key, unknown_document, unknown_asset.
 Requests are collapsed to distinct pairs before any join. The aggregation is
 partial (map-side), so repeated rows and a document that holds a large share
 of the log are combined before the shuffle, and the joins then see each pair
-once. Existence tests are semi and anti joins, indifferent to repeated keys
-on the lookup side and to nulls (no ``NOT IN``).
+once. Lookup keys are made distinct, so repeated ones never multiply a request.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fleetwise.functions.joins import bounded_broadcast
+from fleetwise.functions.joins import bounded_broadcast, fits_broadcast, narrowed
 from fleetwise.functions.kinds import KINDS, AssetKind
 from fleetwise.sources.tables import Tables
 
@@ -51,6 +50,11 @@ def distinct_pairs(kind: AssetKind, requests: DataFrame) -> DataFrame:
     return request_rows(kind, requests).select(*PAIR).dropDuplicates()
 
 
+def pair_counts(kind: AssetKind, requests: DataFrame) -> DataFrame:
+    """Request rows (n_rows) per distinct pair, in one partial aggregation."""
+    return request_rows(kind, requests).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def pair_stats(kind: AssetKind, requests: DataFrame) -> DataFrame:
     """Per distinct pair: n_rows (all rows), n_requests (distinct request_id)
     and first_requested_at.
@@ -78,36 +82,44 @@ class Validated:
     rejected: DataFrame  # the input columns plus ``reason``
 
 
-def validate(t: Tables, kind: AssetKind, pairs: DataFrame) -> Validated:
-    """Split distinct request pairs (asset_kind, asset_id, docno_i, ...) into
-    valid and rejected, keeping any extra columns of ``pairs``.
+def checked(t: Tables, kind: AssetKind, pairs: DataFrame, few: bool = False) -> DataFrame:
+    """Distinct request pairs (asset_kind, asset_id, docno_i, ...) with the
+    ``reason`` for which each is rejected; null for a valid one.
 
-    Documents are a small catalog and are broadcast. Assets are broadcast only
-    when their count is bounded (aircraft); components are joined with a
-    shuffle on asset_id, where each asset meets at most one row per document.
+    Document and asset are looked up once each. Documents are a small catalog
+    and are broadcast, as are assets when their count is bounded; otherwise the
+    assets are joined with a shuffle on asset_id, where each asset meets at most
+    one row per document. ``few``: the pairs are few (a micro-batch, one
+    request; at most ``BROADCAST_MAX_ROWS``), so the asset table is narrowed to
+    them by broadcast and never shuffled.
     """
-    docs = bounded_broadcast(t.maintenance_document.select("docno_i"))
-    assets = bounded_broadcast(
-        t.table(kind.asset_table).select(F.col(kind.id_column).alias("asset_id"))
-    )
-    has_keys = F.col("docno_i").isNotNull() & F.col("asset_id").isNotNull()
-    keyed = pairs.where(has_keys)
-    null_key = pairs.where(~has_keys).withColumn("reason", F.lit(NULL_KEY))
-    known_doc = keyed.join(docs, "docno_i", "left_semi")
-    unknown_doc = keyed.join(docs, "docno_i", "left_anti").withColumn(
-        "reason", F.lit(UNKNOWN_DOCUMENT)
-    )
-    valid = known_doc.join(assets, "asset_id", "left_semi")
-    unknown_asset = known_doc.join(assets, "asset_id", "left_anti").withColumn(
-        "reason", F.lit(UNKNOWN_ASSET)
+    docs = t.maintenance_document.select("docno_i")
+    assets = t.table(kind.asset_table).select(F.col(kind.id_column).alias("asset_id"))
+    if few:
+        assets = narrowed(assets, pairs, ["asset_id"], proven_small=True)
+    small = few or fits_broadcast(assets)
+    assets = assets.dropDuplicates().withColumn("known_asset", F.lit(True))
+    reason = (
+        F.when(F.col("docno_i").isNull() | F.col("asset_id").isNull(), NULL_KEY)
+        .when(F.col("known_document").isNull(), UNKNOWN_DOCUMENT)
+        .when(F.col("known_asset").isNull(), UNKNOWN_ASSET)
     )
-    cols = pairs.columns
-    rejected = (
-        null_key.select(*cols, "reason")
-        .unionByName(unknown_doc.select(*cols, "reason"))
-        .unionByName(unknown_asset.select(*cols, "reason"))
+    return (
+        pairs.join(bounded_broadcast(docs.dropDuplicates().withColumn("known_document", F.lit(True))), "docno_i", "left")
+        .join(F.broadcast(assets) if small else assets, "asset_id", "left")
+        .select(*pairs.columns, reason.alias("reason"))
     )
-    return Validated(valid.select(*cols), rejected)
+
+
+def divided(rows: DataFrame) -> Validated:
+    """The result of ``checked``, split."""
+    return Validated(rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull()))
+
+
+def validate(t: Tables, kind: AssetKind, pairs: DataFrame) -> Validated:
+    """Split distinct request pairs into valid and rejected, keeping any extra
+    columns of ``pairs``. To use both, write the result of ``checked`` first."""
+    return divided(checked(t, kind, pairs))
 
 
 def validate_requests(t: Tables, kind: AssetKind, requests: DataFrame | None = None) -> Validated:
@@ -143,15 +155,8 @@ def valid_requests(t: Tables) -> DataFrame:
 
 def request_validation_summary(t: Tables) -> DataFrame:
     """Request rows and distinct pairs per (asset_kind, outcome)."""
-    parts = []
-    for k in KINDS:
-        v = validate(t, k, pair_stats(k, t.requests(k)))
-        parts.append(v.valid.withColumn("outcome", F.lit("valid")))
-        parts.append(v.rejected.withColumnRenamed("reason", "outcome"))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.groupBy("asset_kind", "outcome").agg(
+    a, b = (checked(t, k, pair_counts(k, t.requests(k))) for k in KINDS)
+    return a.unionByName(b).groupBy("asset_kind", F.coalesce("reason", F.lit("valid")).alias("outcome")).agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_pairs")
     )
 

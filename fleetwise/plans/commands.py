@@ -10,32 +10,16 @@ location a cluster names for job state.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.functions.kinds import AC, ROTABLE, kind
-from fleetwise.operators import audit, maintenance, request_reports, requests
+from fleetwise.functions.stored import checkpoint_root
+from fleetwise.operators import audit, documents, maintenance, request_reports, requests
 from fleetwise.plans import jobs
 from fleetwise.sources.store import TableStore
-from fleetwise.sources.tables import key_problems, load_tables
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; jobs keep their state under it.
-
-    On a cluster it must be set (a shared folder every executor sees). A
-    local-mode session without one gets a new temporary folder, recorded in
-    the session so later jobs share it.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+from fleetwise.sources.tables import key_problems, load_tables, read_table
 
 
 def open_store(spark: SparkSession, root: str, warehouse: str | None = None) -> TableStore:
@@ -43,11 +27,13 @@ def open_store(spark: SparkSession, root: str, warehouse: str | None = None) ->
     ``warehouse`` (a fresh folder under the checkpoint directory if None)."""
     if warehouse is None:
         warehouse = f"{checkpoint_root(spark)}/fleetwise-{uuid.uuid4().hex}"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return TableStore(spark, warehouse, seed=root)
 
 
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, f"{root.rstrip('/')}/{name}.parquet", name)
+
+
 # -- reports (read only) -------------------------------------------------------
 
 def table_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -119,6 +105,20 @@ def aircraft_work_package(spark: SparkSession, root: str) -> DataFrame:
     return audit.aircraft_work_package(load_tables(spark, root))
 
 
+def aircraft_document_status(spark: SparkSession, root: str) -> DataFrame:
+    return audit.aircraft_document_status(load_tables(spark, root))
+
+
+def document_revision_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return documents.revision_gaps(_read(spark, root, "maintenance_document"))
+
+
+def superseding_document_links(spark: SparkSession, root: str) -> DataFrame:
+    return documents.superseding_links(
+        _read(spark, root, "maintenance_document"), _read(spark, root, "document_replacement")
+    )
+
+
 def asset_applicable_documents(spark: SparkSession, root: str, p_asset_kind: str, p_asset_id: int) -> DataFrame:
     return audit.asset_applicable_documents(load_tables(spark, root), kind(p_asset_kind), p_asset_id)
 
@@ -167,17 +167,13 @@ def init_component_events(spark: SparkSession, root: str, warehouse: str | None
 
 
 def map_aircraft_effectivity(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Initialization (a no-op when already done) then linking of the
-    requested aircraft events; returns the appended links."""
-    store = open_store(spark, root, warehouse)
-    jobs.init_events_job(store, AC)
-    return jobs.map_effectivity_job(store, AC)
+    """Link the requested aircraft events that exist; returns the appended
+    links. Run it on the warehouse that ``init_aircraft_events`` filled."""
+    return jobs.map_effectivity_job(open_store(spark, root, warehouse), AC)
 
 
 def map_component_effectivity(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    store = open_store(spark, root, warehouse)
-    jobs.init_events_job(store, ROTABLE)
-    return jobs.map_effectivity_job(store, ROTABLE)
+    return jobs.map_effectivity_job(open_store(spark, root, warehouse), ROTABLE)
 
 
 def init_aircraft_event_single(spark, root, p_docno_i, p_aircraftno_i, warehouse=None) -> DataFrame:
@@ -189,31 +185,39 @@ def init_component_event_single(spark, root, p_docno_i, p_psn, warehouse=None) -
 
 
 def map_aircraft_effectivity_single(spark, root, p_docno_i, p_aircraftno_i, warehouse=None) -> DataFrame:
-    store = open_store(spark, root, warehouse)
-    jobs.init_aircraft_event_single(store, p_docno_i, p_aircraftno_i)
-    return jobs.map_aircraft_effectivity_single(store, p_docno_i, p_aircraftno_i)
+    return jobs.map_aircraft_effectivity_single(open_store(spark, root, warehouse), p_docno_i, p_aircraftno_i)
 
 
 def map_component_effectivity_single(spark, root, p_docno_i, p_psn, warehouse=None) -> DataFrame:
-    store = open_store(spark, root, warehouse)
-    jobs.init_component_event_single(store, p_docno_i, p_psn)
-    return jobs.map_component_effectivity_single(store, p_docno_i, p_psn)
+    return jobs.map_component_effectivity_single(open_store(spark, root, warehouse), p_docno_i, p_psn)
 
 
 def fleet_maintenance_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     return jobs.fleet_maintenance_run(open_store(spark, root, warehouse))
 
 
-def resume_after_stop(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
-    """Finish the run whose state is in ``warehouse``; returns all rows that
-    every attempt added."""
-    return jobs.resume_after_stop(open_store(spark, root, warehouse))
+def resume_after_stop(spark: SparkSession, root: str, warehouse: str, run_id: str) -> DataFrame:
+    """Finish the run ``run_id`` whose state is in ``warehouse``; returns all
+    rows that its attempts added, not those of other jobs."""
+    return jobs.resume_after_stop(open_store(spark, root, warehouse), run_id)
 
 
 def init_events_for_window(spark, root, p_from, p_to, warehouse=None) -> DataFrame:
     return jobs.init_events_for_window(open_store(spark, root, warehouse), p_from, p_to)
 
 
+def release_new_documents(spark, root, p_from, p_to, warehouse=None) -> DataFrame:
+    return jobs.release_new_documents(open_store(spark, root, warehouse), p_from, p_to)
+
+
+def refresh_changed_asset_links(spark, root, p_since, warehouse=None) -> DataFrame:
+    return jobs.refresh_changed_asset_links(open_store(spark, root, warehouse), p_since)
+
+
+def compact_stream_tables(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    return jobs.compact_stream_tables(open_store(spark, root, warehouse))
+
+
 def dedupe_event_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     return jobs.dedupe_event_table(open_store(spark, root, warehouse))
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import narrowed
 from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, KINDS, ROTABLE, AssetKind
-from fleetwise.operators.effectivity import LINK, link_requested, map_effectivity, rebuild_mapping
+from fleetwise.functions.stored import stored
+from fleetwise.operators.audit import fleet_links
+from fleetwise.operators.effectivity import LINK, changed_links, link_requested, map_effectivity, rebuild_mapping
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
-from fleetwise.operators.maintenance import compact_events
-from fleetwise.operators.requests import PAIR, distinct_pairs, single_request, validate
+from fleetwise.operators.maintenance import RETIRED_DOCUMENT_STATUSES, compact_events
+from fleetwise.operators.requests import PAIR, checked, distinct_pairs, divided, single_request
 from fleetwise.sources.store import ChangedMeanwhile, TableStore
 from fleetwise.sources.tables import Tables, check_keys
 
@@ -57,7 +59,7 @@ def _append_events(
     base = _next_event_id(store, t)
     base += (base % 2) != KINDS.index(kind) % 2
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    new = _checkpoint(new.select("*", F.spark_partition_id().alias("part"), place.alias("place")))
+    new = stored(new.select("*", F.spark_partition_id().alias("part"), place.alias("place")))
     sizes = sorted(new.groupBy("part").count().collect())  # a row for each partition
     starts = accumulate((n for _, n in sizes), initial=0)
     offsets = store.spark.createDataFrame(
@@ -99,12 +101,6 @@ def quarantine(
     return store.append("rejected_requests", fresh, tag)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize a frame that several writes read (distinct request pairs),
-    in the session's checkpoint directory, cutting its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def init_events_job(
     store: TableStore,
     kind: AssetKind,
@@ -123,9 +119,9 @@ def init_events_job(
     t = store.tables()
     reqs = t.requests(kind) if requests is None else requests
     tag = tag or uuid.uuid4().hex
-    pairs = _checkpoint(distinct_pairs(kind, reqs))
-    few = pairs if narrow else None
-    v = validate(t, kind, pairs)
+    pairs = distinct_pairs(kind, reqs)
+    few = stored(pairs) if narrow else None
+    v = divided(stored(checked(t, kind, few if narrow else pairs, narrow)))
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
     new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
     _append_events(store, t, kind, new, by, tag)
@@ -166,7 +162,7 @@ def _map_single(store: TableStore, kind: AssetKind, docno_i, asset_id) -> DataFr
     req = _single(store, kind, docno_i, asset_id)
     t = store.tables()
     pairs = distinct_pairs(kind, req)
-    rejected = validate(t, kind, pairs).rejected.select(*PAIR, "reason")
+    rejected = divided(checked(t, kind, pairs, few=True)).rejected
     quarantine(store, rejected, few=pairs)
     return map_effectivity_job(store, kind, req, narrow=True)
 
@@ -209,21 +205,21 @@ def fleet_maintenance_run(
     check_keys(t)
     validated = {}
     for k in KINDS:
-        pairs = _checkpoint(distinct_pairs(k, t.requests(k)))
-        validated[k.code] = validate(t, k, pairs)
+        # One scan of the request log and one lookup of each pair per run.
+        validated[k.code] = divided(stored(checked(t, k, distinct_pairs(k, t.requests(k)))))
     counts = []
     for target, code in steps:
         k = AC if code == "AC" else ROTABLE
         tag = f"{run_id}-{target}-{code}"
-        if target == "maintenance_event":
+        if target != "rejected" and store.has_batch(target, tag):
+            n = store.read_batch(target, tag).count()
+        elif target == "maintenance_event":
             cur = store.tables()
             new = missing_events(cur, k, validated[code].valid).withColumn(
                 "event_type", F.lit(DOCUMENT_EVENT_TYPE)
             )
             n = _append_events(store, cur, k, new, by, tag)
         elif target == "event_effectivity_mapping":
-            # Link from the checkpointed valid pairs: the request log is
-            # scanned once per run, not again for linking.
             cur = store.tables()
             links = link_requested(cur, k, validated[code].valid)
             n = store.append_new(target, _link_rows(links, by), tag)
@@ -235,25 +231,46 @@ def fleet_maintenance_run(
     return spark.createDataFrame(counts, "target string, asset_kind string, rows_added long")
 
 
-def added_rows(store: TableStore) -> DataFrame:
-    """Everything appended on top of the delivered tables, across all
-    attempts: event keys (effectivity_id null) and link keys."""
-    ev = store.added("maintenance_event").where(F.col("event_type") == DOCUMENT_EVENT_TYPE).select(
+def added_rows(store: TableStore, run_id: str) -> DataFrame:
+    """Everything that a run appended, across its attempts: event keys
+    (effectivity_id null) and link keys."""
+    ev = store.added("maintenance_event", f"{run_id}-").where(F.col("event_type") == DOCUMENT_EVENT_TYPE).select(
         F.lit("maintenance_event").alias("target"),
         *PAIR,
         F.lit(None).cast("long").alias("effectivity_id"),
     )
-    ln = store.added("event_effectivity_mapping").select(
+    ln = store.added("event_effectivity_mapping", f"{run_id}-").select(
         F.lit("event_effectivity_mapping").alias("target"), *LINK
     )
     return ev.unionByName(ln)
 
 
-def resume_after_stop(store: TableStore, by: str = WRITER) -> DataFrame:
-    """Finish an interrupted run (any subset of its batches committed) and
-    return all rows added by every attempt together."""
-    fleet_maintenance_run(store, by=by)
-    return added_rows(store)
+def resume_after_stop(store: TableStore, run_id: str, by: str = WRITER) -> DataFrame:
+    """Finish the interrupted run ``run_id`` (any subset of its batches
+    committed, and tables rewritten since or not) and return all rows that its
+    attempts added together."""
+    fleet_maintenance_run(store, run_id=run_id, by=by)
+    return added_rows(store, run_id)
+
+
+def release_new_documents(store: TableStore, p_from, p_to, by: str = WRITER) -> DataFrame:
+    """For documents issued in [p_from, p_to) and neither superseded nor
+    cancelled: open the missing DO event of every asset they cover, and store the
+    missing links. Returns the added rows, as ``added_rows``."""
+    t, run_id = store.tables(), uuid.uuid4().hex
+    issued = t.maintenance_document.where(
+        (F.col("issued_at") >= F.lit(p_from).cast("timestamp"))
+        & (F.col("issued_at") < F.lit(p_to).cast("timestamp"))
+        & ~F.coalesce(F.col("status").isin(*RETIRED_DOCUMENT_STATUSES), F.lit(False))
+    )
+    links = stored(fleet_links(t.with_tables(maintenance_document=issued)))
+    for k in KINDS:
+        pairs = links.where(F.col("asset_kind") == k.code).select(*PAIR).dropDuplicates()
+        new = missing_events(t, k, pairs).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
+        _append_events(store, store.tables(), k, new, by, f"{run_id}-{k.code}")
+    new = links.dropDuplicates().join(t.event_effectivity_mapping, LINK, "left_anti")
+    store.append("event_effectivity_mapping", _link_rows(new, by), f"{run_id}-links")
+    return added_rows(store, run_id)
 
 
 def init_events_for_window(store: TableStore, p_from, p_to, by: str = WRITER) -> DataFrame:
@@ -298,3 +315,54 @@ def rebuild_effectivity_mapping(store: TableStore, by: str = WRITER) -> DataFram
         store, "event_effectivity_mapping", lambda: _link_rows(rebuild_mapping(store.tables()), by)
     )
     return store.read("event_effectivity_mapping").select(*LINK)
+
+
+def refresh_changed_asset_links(store: TableStore, p_since, by: str = WRITER) -> DataFrame:
+    """Correct the stored links of assets changed at or after ``p_since``;
+    returns what was added and removed. The mapping is rewritten only when links
+    must go."""
+    found = []
+
+    def corrected() -> DataFrame:
+        found.append(stored(changed_links(store.tables(), p_since)))
+        held = store.read("event_effectivity_mapping")
+        gone = found[-1].where("action = 'remove'").select(*[F.col(c).alias(f"k_{c}") for c in LINK])
+        same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in LINK]
+        new = _link_rows(found[-1].where("action = 'add'"), by)
+        return held.join(gone, same, "left_anti").unionByName(new)
+
+    changes = stored(changed_links(store.tables(), p_since))
+    if changes.where("action = 'remove'").isEmpty():
+        store.append("event_effectivity_mapping", _link_rows(changes, by))
+        return changes
+    _replace(store, "event_effectivity_mapping", corrected)
+    return found[-1]
+
+
+def compact_stream_tables(store: TableStore) -> DataFrame:
+    """Merge the small batches that streams append into few files. The mapping and
+    the quarantine then hold each key once (of repeated links the earliest); the
+    monitor's tables keep their rows. Returns the keys of the first two.
+
+    Batches keep their tags in earlier generations, so a stream that repeats its
+    last batch afterwards adds nothing."""
+    stamp = ["mapped_at", "mapped_by"]
+
+    def links() -> DataFrame:
+        held = store.read("event_effectivity_mapping").groupBy(*LINK)
+        return held.agg(F.min(F.struct(F.col("mapped_at").isNull(), *stamp)).alias("first")).select(
+            *LINK, *[f"first.{c}" for c in stamp]
+        )
+
+    _replace(store, "event_effectivity_mapping", links)
+    _replace(store, "rejected_requests", lambda: store.read("rejected_requests").dropDuplicates())
+    for name in ("request_day_volume", "request_day_pairs"):
+        if store.batches(name):
+            _replace(store, name, lambda name=name: store.read(name).hint("rebalance"))
+    mapped = store.read("event_effectivity_mapping").select(
+        F.lit("event_effectivity_mapping").alias("target"), *LINK, F.lit(None).cast("string").alias("reason")
+    )
+    rejected = store.read("rejected_requests").select(
+        F.lit("rejected_requests").alias("target"), *PAIR, F.lit(None).cast("long").alias("effectivity_id"), "reason"
+    )
+    return mapped.unionByName(rejected)

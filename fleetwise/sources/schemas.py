@@ -108,6 +108,14 @@ REJECTED_REQUESTS = _struct(
     ("reason", StringType()),
 )
 
+DOCUMENT_REPLACEMENT = _struct(
+    ("replacement_id", LongType()),
+    ("docno_i", LongType()),
+    ("replaced_by", LongType()),
+    ("recorded_at", TimestampType()),
+    ("recorded_by", StringType()),
+)
+
 # Per-batch partial counts of the streaming request monitor.
 REQUEST_DAY_VOLUME = _struct(
     ("asset_kind", StringType()),
@@ -136,6 +144,7 @@ SCHEMAS = {
     "maintenance_event": MAINTENANCE_EVENT,
     "event_effectivity_mapping": EVENT_EFFECTIVITY_MAPPING,
     "rejected_requests": REJECTED_REQUESTS,
+    "document_replacement": DOCUMENT_REPLACEMENT,
     "request_day_volume": REQUEST_DAY_VOLUME,
     "request_day_pairs": REQUEST_DAY_PAIRS,
 }

@@ -26,6 +26,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetwise.sources.schemas import SCHEMAS
 from fleetwise.sources.tables import TABLE_NAMES, Tables, check_schema, read_table
@@ -166,23 +167,31 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def read_batch(self, name: str, tag: str) -> DataFrame:
-        """The rows of one committed batch of the current generation."""
-        return self._read_dir(name, f"{self._gen_dir(name, self.generation(name))}/batch={tag}")
+    def _batch_dir(self, name: str, tag: str) -> str | None:
+        """Where a committed batch lies, also one that the table has since been
+        rewritten from; None if there is no such batch."""
+        for gen in range(self.generation(name), -1, -1):
+            path = f"{self._gen_dir(name, gen)}/batch={tag}"
+            if self._fs.exists(path):
+                return path
+        return None
 
-    def added(self, name: str) -> DataFrame:
-        """Rows appended on top of the seed, in every generation. The batch that
-        starts a later generation is the table rewritten, not an addition."""
-        out = self.empty(name)
+    def read_batch(self, name: str, tag: str) -> DataFrame:
+        """The rows of one committed batch, as they were appended."""
+        return self._read_dir(name, self._batch_dir(name, tag))
+
+    def added(self, name: str, prefix: str = "") -> DataFrame:
+        """Rows appended on top of the seed, in every generation, by batches whose
+        tag begins with ``prefix``. The batch that starts a later generation is the
+        table rewritten, not an addition."""
+        columns, out = SCHEMAS[name].fieldNames(), self.empty(name)
+        schema = StructType([*SCHEMAS[name].fields, StructField("batch", StringType())])
         for gen in range(self.generation(name) + 1):
             gdir = self._gen_dir(name, gen)
-            tags = [m.group(1) for c in self._fs.children(gdir) if (m := _BATCH.match(c))]
-            if gen == 0 and tags:
-                out = self._read_dir(name, gdir)
-                continue
-            for tag in tags:
-                if tag != REWRITTEN:
-                    out = out.unionByName(self._read_dir(name, f"{gdir}/batch={tag}"))
+            if self._fs.exists(gdir) and self._fs.has_data(gdir):
+                rows = self.spark.read.schema(schema).parquet(gdir)
+                mine = F.col("batch").startswith(prefix) & ((F.lit(gen) == 0) | (F.col("batch") != REWRITTEN))
+                out = out.unionByName(rows.where(mine).select(*columns))
         return out
 
     def tables(self) -> Tables:
@@ -201,7 +210,7 @@ class TableStore:
         return staging
 
     def has_batch(self, name: str, tag: str) -> bool:
-        return self._fs.exists(f"{self._gen_dir(name, self.generation(name))}/batch={tag}")
+        return self._batch_dir(name, tag) is not None
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Append ``df`` as one batch, committed whole or not at all.

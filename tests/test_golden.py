@@ -62,15 +62,17 @@ def test_fleet_run_counts_and_second_run(store):
 
 @pytest.mark.parametrize("done", [0, 1, 2, 3, 4, 5])
 def test_resume_after_any_prefix(store, done):
-    jobs.fleet_maintenance_run(store, steps=jobs.RUN_STEPS[:done])
-    added = jobs.resume_after_stop(store)
+    jobs.fleet_maintenance_run(store, steps=jobs.RUN_STEPS[:done], run_id="night")
+    jobs.dedupe_event_table(store)
+    jobs.init_aircraft_event_single(store, 2, 10)  # another job, whose rows are not the run's
+    added = jobs.resume_after_stop(store, "night")
     ev = {tuple(r)[1:4] for r in added.where("target = 'maintenance_event'").collect()}
     ln = {tuple(r)[1:] for r in added.where("target = 'event_effectivity_mapping'").collect()}
     want_ev = {e[:3] for e in EXPECTED["init_aircraft_events"] | EXPECTED["init_component_events"]}
     assert ev == want_ev
     assert ln == EXPECTED["map_aircraft_effectivity"] | EXPECTED["map_component_effectivity"]
     assert added.count() == len(want_ev) + len(ln)  # nothing doubled
-    assert jobs.resume_after_stop(store).count() == added.count()
+    assert jobs.resume_after_stop(store, "night").count() == added.count()
 
 
 def test_single_pair_entry_points(store):

@@ -30,6 +30,17 @@ def pick_pair(spark, root, kind):
 
 
 def run(name, spark, root):
+    if name.startswith("map_"):
+        kind = AC if "aircraft" in name else ROTABLE
+        pair = pick_pair(spark, root, kind) if name.endswith("_single") else ()
+        warehouse = commands.open_store(spark, root).root
+        init = f"init_{'aircraft' if kind is AC else 'component'}_event" + ("_single" if pair else "s")
+        getattr(commands, init)(spark, root, *pair, warehouse=warehouse)
+        return getattr(commands, name)(spark, root, *pair, warehouse=warehouse)
+    if name == "release_new_documents":
+        return commands.release_new_documents(spark, root, "2025-01-01 00:00:00", "2026-01-01 00:00:00")
+    if name == "refresh_changed_asset_links":
+        return commands.refresh_changed_asset_links(spark, root, "2026-01-01 00:00:00")
     if name.endswith("_single"):
         kind = AC if "aircraft" in name else ROTABLE
         return getattr(commands, name)(spark, root, *pick_pair(spark, root, kind))
@@ -41,8 +52,8 @@ def run(name, spark, root):
         store = commands.open_store(spark, root)
         from fleetwise.plans import jobs
 
-        jobs.fleet_maintenance_run(store, steps=jobs.RUN_STEPS[:2])
-        return commands.resume_after_stop(spark, root, store.root)
+        jobs.fleet_maintenance_run(store, steps=jobs.RUN_STEPS[:2], run_id="night")
+        return commands.resume_after_stop(spark, root, store.root, "night")
     return getattr(commands, name)(spark, root)
 
 
@@ -57,6 +68,8 @@ BATCH = [
     "init_events_for_window", "repeated_request_rows", "top_requested_documents", "aircraft_work_package",
     "redundant_requests", "approx_assets_per_document", "daily_request_volume",
     "stale_open_events", "event_status_by_document", "retired_document_requests",
+    "aircraft_document_status", "document_revision_gaps", "superseding_document_links",
+    "release_new_documents", "refresh_changed_asset_links",
 ]
 
 

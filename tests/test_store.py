@@ -97,3 +97,29 @@ def test_every_file_needs_the_declared_columns(spark, scratch):
     one.drop("type_code").write.mode("append").parquet(f"{scratch}/t")
     with pytest.raises(SchemaMismatch):
         read_table(spark, f"{scratch}/t", "effectivity")
+
+
+def test_compaction_of_stream_tables_keeps_keys_and_tags(spark, scratch):
+    from fleetwise.plans import jobs
+
+    store = TableStore(spark, scratch)
+    columns = "asset_kind asset_id docno_i effectivity_id mapped_by"
+    first = frame(spark, "event_effectivity_mapping", columns, [("AC", 1, 1, 1, "a"), ("AC", None, 1, 1, "a")])
+    again = frame(spark, "event_effectivity_mapping", columns, [("AC", 1, 1, 1, "b"), ("AC", None, 1, 1, "b")])
+    rejected = frame(spark, "rejected_requests", "asset_kind asset_id docno_i reason", [("AC", 1, None, "null_key")])
+    volume = frame(spark, "request_day_volume", "asset_kind n_rows", [("AC", 5)])
+    for tag, links in (("x-0", first), ("x-1", again)):
+        store.append("event_effectivity_mapping", links, tag)
+        store.append("rejected_requests", rejected, tag)
+        store.append("request_day_volume", volume, tag)
+    want = [
+        ("event_effectivity_mapping", "AC", None, 1, 1, None),
+        ("event_effectivity_mapping", "AC", 1, 1, 1, None),
+        ("rejected_requests", "AC", 1, None, None, "null_key"),
+    ]
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.compact_stream_tables(store).collect()), key=str) == sorted(want, key=str)
+    assert {r.mapped_by for r in store.read("event_effectivity_mapping").collect()} == {"a"}
+    # A stream that repeats its last batch after a restart adds nothing.
+    store.append("request_day_volume", volume, "x-1")
+    assert store.read("request_day_volume").agg(F.sum("n_rows")).first()[0] == 10

@@ -192,8 +192,11 @@ def map_component_effectivity_single(spark, root, p_docno_i, p_psn, warehouse=No
     return jobs.map_component_effectivity_single(open_store(spark, root, warehouse), p_docno_i, p_psn)
 
 
-def fleet_maintenance_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    return jobs.fleet_maintenance_run(open_store(spark, root, warehouse))
+def fleet_maintenance_run(
+    spark: SparkSession, root: str, warehouse: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The whole run. Name it by ``run_id`` to be able to resume it."""
+    return jobs.fleet_maintenance_run(open_store(spark, root, warehouse), run_id=run_id)
 
 
 def resume_after_stop(spark: SparkSession, root: str, warehouse: str, run_id: str) -> DataFrame:

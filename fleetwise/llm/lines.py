@@ -1,7 +1,7 @@
 """Removal of repeated and nearly repeated lines.
 
-**Signatures.** A line is the set of its character shingles, ``SHINGLE`` bytes each in
-lower case. All shingles are hashed once; the hash says which place of the signature a
+**Signatures.** A line is the set of its shingles, ``SHINGLE`` characters each in lower
+case: few enough that a changed character or word leaves most of them as they are. All shingles are hashed once; the hash says which place of the signature a
 shingle belongs to, and each place keeps its smallest. A place without shingles takes the
 value of another that a fixed order names.
 
@@ -24,21 +24,35 @@ from fleetwise.llm.frames import checkpointed, narrowed, slices
 from fleetwise.llm.similar import verified_links
 from fleetwise.llm.words import mix, text_bytes
 
-SHINGLE = 12
-BANDS = 8
-BAND = 3
+SHINGLE = 5
+BANDS = 15
+BAND = 5
 PLACES = BANDS * BAND
 MIN_CHARS = 20
 PERCENT = 80
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SHINGLE)], dtype=np.uint64)
 
 
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of the UTF-8 ``data``, and where each text begins."""
+    follows = data & 0xC0 == 0x80
+    if not follows.any():
+        return data.astype(np.uint64), offsets
+    at = np.flatnonzero(~follows)
+    out, on = data[at].astype(np.uint64), np.ones(len(at), dtype=bool)
+    data, follows = np.append(data, [0] * 3).astype(np.uint64), np.append(follows, [False] * 3)
+    for i in range(1, 4):
+        on &= follows[at + i]
+        out[on] = out[on] << np.uint64(8) | data[at[on] + i]
+    return out, np.searchsorted(at, offsets)
+
+
 def shingle_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each shingle of each text, and the text's number. A text shorter than
     a shingle is one."""
-    data, offsets = text_bytes(column, lower=True)
+    data, offsets = characters(*text_bytes(column, lower=True))
     size = np.diff(offsets)
-    long = data.astype(np.uint64) + np.uint64(1)
+    long = data + np.uint64(1)
     n = max(0, len(data) - SHINGLE + 1)
     keys, width = long, 1
     while width < SHINGLE:  # runs of growing width, put together from two shorter ones

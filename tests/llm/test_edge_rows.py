@@ -51,6 +51,19 @@ def test_one_row_for_each_document(docs, name):
     assert EACH_ROW[name](docs.limit(0)).count() == 0
 
 
+def removed_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.n_removed for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_lines_that_differ_in_a_character_or_word_are_repeats(spark):
+    line = "Subscribe to our weekly letter and read every new story before all the others do"
+    russian = "Подпишитесь на нашу рассылку и читайте каждую новую историю раньше всех остальных"
+    texts = [line, line.replace("letter", "lettex"), line.replace("new", "old"), russian, russian.replace("новую", "новый")]
+    other = "Subscribe to the paper by post, or call the office for prices and a sample copy"
+    assert removed_lines(spark, [*texts, other]) == [0, 1, 1, 0, 1, 0]
+
+
 def test_packing_takes_every_token_once(docs):
     got = packing.pack(docs, tokenizer()).toPandas()
     assert len(got.groupby("sequence_id")) == -(-got.length.sum() // 2048)

@@ -1,14 +1,18 @@
 """Removal of repeated and nearly repeated lines.
 
 **Signatures.** A line is the set of its shingles, ``SHINGLE`` characters each in lower
-case: few enough that a changed character or word leaves most of them as they are. All shingles are hashed once; the hash says which place of the signature a
-shingle belongs to, and each place keeps its smallest. A place without shingles takes the
-value of another that a fixed order names.
+case: few enough that a changed character or word leaves most of them as they are. All
+shingles are hashed once; the hash says which place of the signature a shingle belongs to,
+and each place keeps its smallest. A place without shingles takes the value of another that
+a fixed order names.
 
 **Banding.** Lines that agree in all places of one of ``BANDS`` bands are candidates:
-99.7 % of those with a similarity of 0.8, and nearly all above. Candidates are compared on
-their full shingle sets. Links then form components, of which one line is kept: the first
-by document id and line number."""
+99.7 % of those with a similarity of 0.8, and nearly all above. The lines of a band are
+compared with each other on their full shingle sets. Links then form components, of which
+one line is kept: the first by document id and line number.
+
+**Short lines.** Lines under ``MIN_CHARS`` characters, such as those of menus, have too few
+shingles to tell a near repeat from another line. They are repeats only if they are equal."""
 
 from __future__ import annotations
 
@@ -25,8 +29,8 @@ from fleetwise.llm.similar import verified_links
 from fleetwise.llm.words import mix, text_bytes
 
 SHINGLE = 5
-BANDS = 15
-BAND = 5
+BANDS = 20
+BAND = 6
 PLACES = BANDS * BAND
 MIN_CHARS = 20
 PERCENT = 80
@@ -101,11 +105,11 @@ def line_bands(column: pa.Array) -> np.ndarray:
     return out
 
 
-def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(id, doc_id, line_no, line) for each line of at least ``min_chars`` characters.
-    Equal lines, apart from their case, have the same id."""
+def split_lines(docs: DataFrame) -> DataFrame:
+    """(id, doc_id, line_no, line) for each line that isn't blank. Equal lines, apart from
+    their case, have the same id."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.length("line") >= min_chars)
+    lines = lines.where(F.col("line").rlike(r"(?U)\S"))
     return lines.select(F.xxhash64(F.lower("line")).alias("id"), "doc_id", "line_no", "line")
 
 
@@ -117,22 +121,21 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN
             own = line_bands(part.column("line")).astype(np.int64)
             ends = np.arange(len(own) + 1, dtype=np.int32) * BANDS
             lists = pa.ListArray.from_arrays(ends, own.ravel())
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns[:3], lists], names=["id", "doc_id", "line_no", "bands"]
-            )
+            yield pa.RecordBatch.from_arrays([part.column("id"), lists], names=["id", "bands"])
 
-    lines = split_lines(docs, min_chars)
-    found = checkpointed(
-        lines.mapInArrow(run, "id long, doc_id long, line_no int, bands array<long>")
-    )
+    lines = split_lines(docs)
+    found = checkpointed(lines.select("id", "doc_id", "line_no"))
     place = F.struct("doc_id", "line_no")
-    equal = checkpointed(
-        found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
+    equal = checkpointed(found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    long = lines.where(F.length("line") >= min_chars).select("id", "line")
+    signed = long.mapInArrow(run, "id long, bands array<long>").dropDuplicates(["id"])
+    each = signed.select("id", F.explode("bands").alias("band"))
+    # bands with the same lines are one group
+    band = Window.partitionBy("band")
+    shared = each.select(
+        "id", F.count("*").over(band).alias("n"), F.bit_xor(F.xxhash64("id")).over(band).alias("all")
     )
-    each = equal.select("id", F.explode("bands").alias("band"))
-    ties = each.select(F.min("id").over(Window.partitionBy("band")).alias("a"), F.col("id").alias("b"))
-    groups = components(ties.where("a < b")).withColumnRenamed("component", "group")
-    groups = checkpointed(groups)
+    groups = checkpointed(shared.where("n > 1").select("id", F.xxhash64("n", "all").alias("group")).distinct())
 
     # the text of each candidate, from the first place where it stands
     at = narrowed(equal, "id", groups).join(groups, "id", "left_semi").select("id", "first.*")
@@ -148,7 +151,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
     known = checkpointed(known.join(kept, "component").select("id", "kept"))
     return (
-        narrowed(found.select("id", "doc_id", "line_no"), "id", known)
+        narrowed(found, "id", known)
         .join(known, "id")
         .where(place != F.col("kept"))
         .select("doc_id", "line_no")
@@ -162,8 +165,8 @@ def drop_repeated_lines(
     n_lines and n_removed.
 
     Lines are similar if their shingle sets have 100 * intersection >= percent * union.
-    Lines under ``min_chars`` characters stay, as chance makes them equal. Null texts stay
-    null. A text that loses all its lines becomes empty. Rows with equal doc_id lose the
+    Those under ``min_chars`` characters are similar only if they are equal apart from their
+    case. Blank lines stay, as they part paragraphs. Null texts stay null. A text that loses all its lines becomes empty. Rows with equal doc_id lose the
     same line numbers. Columns named n_lines or n_removed are replaced."""
     docs = docs.drop("n_lines", "n_removed")
     gone = checkpointed(

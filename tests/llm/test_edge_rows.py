@@ -64,6 +64,11 @@ def test_lines_that_differ_in_a_character_or_word_are_repeats(spark):
     assert removed_lines(spark, [*texts, other]) == [0, 1, 1, 0, 1, 0]
 
 
+def test_short_lines_are_repeats_if_equal(spark):
+    texts = ["Home\n\nAbout us\n今天天气很好。", "home\n\nAbout me\n今天天气很好。", "Homes\n \n今天天气不好。"]
+    assert removed_lines(spark, texts) == [0, 2, 0]
+
+
 def test_packing_takes_every_token_once(docs):
     got = packing.pack(docs, tokenizer()).toPandas()
     assert len(got.groupby("sequence_id")) == -(-got.length.sum() // 2048)

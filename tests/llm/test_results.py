@@ -62,8 +62,8 @@ def test_near_duplicates(spark, root, texts):
 
 
 def test_repeated_lines(spark, root, texts):
-    lines = {(k, i): lower(x) for k, t in texts.items() for i, x in enumerate(t.split("\n")) if len(x) >= 20}
-    top = groups({k: {x[i : i + 5] for i in range(max(1, len(x) - 4))} for k, x in lines.items()}, 80)
+    lines = {(k, i): lower(x) for k, t in texts.items() for i, x in enumerate(t.split("\n")) if x.strip()}
+    top = groups({k: {x[i : i + 5] for i in range(max(1, len(x) - 4))} if len(x) >= 20 else {x.lower()} for k, x in lines.items()}, 80)
     gone = Counter(k[0] for k in lines if top[k] != k)
     got = queries.deduplicated_lines(spark, root).collect()
     same = sum(r.n_removed == gone[r.doc_id] for r in got)

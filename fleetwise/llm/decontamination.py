@@ -11,7 +11,8 @@ cosine with it is at least ``COSINE``, and that reach ``MASS`` of its length in
 are candidates.
 
 **Checks.** The longest common subsequence of words must have ``COMMON`` of the benchmark
-text's words, and half of its answer's: of the words of its last sentence."""
+text's words. Unless it has nearly all (``NEARLY``), it must also have half of the answer's:
+of the words of the last sentence."""
 
 from __future__ import annotations
 
@@ -35,6 +36,7 @@ STEP = 8
 COSINE = 0.5
 COMMON = 0.7
 ANSWER = 0.5
+NEARLY = 0.9
 WIDTHS = np.array([3, 4, 5, 6, 8, 11, 16, 25, 50, 100])
 
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -157,6 +159,15 @@ def common_subsequence(places: dict[int, int], length: int, words: list[int]) ->
     return ~row & full
 
 
+def enough(found: int, length: int, answer: int) -> bool:
+    """Whether the places ``found`` of an item of ``length`` words, the last ``answer`` of
+    which are its answer, make a leak."""
+    n = found.bit_count()
+    return n >= COMMON * length and (
+        n >= NEARLY * length or (found >> length - answer).bit_count() >= ANSWER * answer
+    )
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame:
     """(doc_id, item_id, cosine, common, word, stop) for each place in ``docs`` (doc_id,
     text) that holds a text of the benchmark ``items`` (item_id, text).
@@ -210,11 +221,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame
                     last = int(min(high, low + (stop[at[j - 1]] - first[doc] + 1) * STEP))
                     length = len(benchmark.items[which])
                     found = common_subsequence(places[which], length, words.hash[start:last].tolist())
-                    answer = benchmark.answers[which]
-                    if (
-                        found.bit_count() >= COMMON * length
-                        and (found >> length - answer).bit_count() >= ANSWER * answer
-                    ):
+                    if enough(found, length, benchmark.answers[which]):
                         best = float(cosine[i:j].max())
                         rows.append((
                             doc, benchmark.ids[which], best, found.bit_count() / length,

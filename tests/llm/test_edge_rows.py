@@ -83,6 +83,18 @@ def test_leaks_in_odd_rows(docs):
     assert decontamination.find_leaks(docs, items(docs).limit(0)).count() == 0
 
 
+def test_a_nearly_whole_leak_may_lack_its_answer():
+    item = list(range(25))
+
+    def leak(words, answer):
+        found = decontamination.common_subsequence(decontamination.places_of(item), len(item), words)
+        return decontamination.enough(found, len(item), answer)
+
+    assert leak(item[:-1], answer=1)
+    assert not leak(item[:20], answer=5)
+    assert leak(item[:15] + item[20:], answer=5)
+
+
 def test_vectors_without_direction_take_no_part(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (50, [1.0, 0.1]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [None, 1.0]), (7, [1.0, 0.1]), (8, [1.0, 0.1])]

@@ -9,7 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import decontamination, language, lines, near_duplicates, neighbours, packing, passages, quality, toxicity, warc
+from fleetwise.llm import (
+    decontamination, language, licenses, lines, near_duplicates, neighbours, packing, passages, quality,
+    toxicity, warc,
+)
 from fleetwise.llm.frames import shared_folder
 from fleetwise.llm.language import id_remainder
 
@@ -108,3 +111,20 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names. Those named by one of the fixed phrases are
+    also counted and listed alone, as base."""
+    phrases = [p.text for p in licenses.PHRASES]
+    base = F.filter("matches", lambda m: m["template"].isin(phrases))
+
+    def names(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["license"]))), ",")
+
+    words = F.transform(base, lambda m: m["word"])
+    return licenses.scan(table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), names(base).alias("base_labels"), names("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"),
+    )

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.functions.kinds import AC, ROTABLE, kind
-from fleetwise.functions.stored import checkpoint_root
+from fleetwise.functions.stored import checkpoint_root, stored
 from fleetwise.operators import audit, documents, maintenance, request_reports, requests
 from fleetwise.plans import jobs
 from fleetwise.sources.store import TableStore
@@ -153,7 +153,7 @@ def rejected_requests(spark: SparkSession, root: str, warehouse: str | None = No
     """Quarantine every unresolvable request of both tables; returns those of
     the current tables, not what the quarantine holds from earlier runs."""
     store = open_store(spark, root, warehouse)
-    rejected = requests.rejected_requests(store.tables())
+    rejected = stored(requests.rejected_requests(store.tables()))
     jobs.quarantine(store, rejected)
     return rejected
 

@@ -24,61 +24,42 @@ from fleetwise.operators.effectivity import LINK, changed_links, link_requested,
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import RETIRED_DOCUMENT_STATUSES, compact_events
 from fleetwise.operators.requests import PAIR, checked, distinct_pairs, divided, single_request
-from fleetwise.sources.store import ChangedMeanwhile, TableStore
-from fleetwise.sources.tables import Tables, check_keys
+from fleetwise.sources.store import TableStore
+from fleetwise.sources.tables import check_keys
 
 WRITER = "fleetwise"
 
 
-def _next_event_id(store: TableStore, t: Tables) -> int:
-    """The first free event id: one above the table's maximum.
+def _append_events(store: TableStore, new: DataFrame, by: str, tag: str) -> int:
+    """Append new events with fresh ids; returns the rows committed.
 
-    The maximum is read once and then carried forward over this store's own
-    appends. It is reused only while the committed batches are exactly those
-    it was computed from plus our own, so a commit by anyone else forces a
-    fresh read; a stream therefore does not rescan the event table for every
-    micro-batch.
-    """
-    state = (store.generation("maintenance_event"), frozenset(store.batches("maintenance_event")))
-    known = store.event_id_floor
-    if known is not None and known[0] == state:
-        return known[1]
-    top = t.maintenance_event.agg(F.max("event_id")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
-def _append_events(
-    store: TableStore, t: Tables, kind: AssetKind, new: DataFrame, by: str, tag: str
-) -> int:
-    """Append new events with fresh unique ids; returns the rows committed.
-
-    Ids are dense, and even for aircraft and odd for components, so that the
-    jobs of both kinds can run at once. A row's number is its place in its
-    partition plus the rows of the partitions before it.
-    """
-    base = _next_event_id(store, t)
-    base += (base % 2) != KINDS.index(kind) % 2
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    new = stored(new.select("*", F.spark_partition_id().alias("part"), place.alias("place")))
-    sizes = sorted(new.groupBy("part").count().collect())  # a row for each partition
-    starts = accumulate((n for _, n in sizes), initial=0)
-    offsets = store.spark.createDataFrame(
-        [(part, start) for (part, _), start in zip(sizes, starts, strict=False)], "part int, start long"
-    )
-    rows = new.join(F.broadcast(offsets), "part").select(
-        (F.lit(base) + 2 * (F.col("start") + F.col("place"))).alias("event_id"),
-        *PAIR,
-        "event_type",
-        F.lit("OPEN").alias("status"),
-        F.current_timestamp().alias("created_at"),
-        F.lit(by).alias("created_by"),
-    )
-    tag = store.append("maintenance_event", rows, tag)
-    n, top = store.read_batch("maintenance_event", tag).agg(F.count(F.lit(1)), F.max("event_id")).first()
-    next_id = base if top is None else max(base, int(top) + 1)
-    state = (store.generation("maintenance_event"), frozenset(store.batches("maintenance_event")))
-    store.event_id_floor = (state, next_id)
-    return n
+    The ids are reserved before they are written, so they are unique with any number of
+    writers. A row's number is its place in its partition plus the rows of the partitions
+    before it."""
+
+    def first_free() -> int:
+        top = store.read("maintenance_event").agg(F.max("event_id")).first()[0]
+        return 0 if top is None else int(top) + 1
+
+    if not store.has_batch("maintenance_event", tag):
+        place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        new = stored(new.select("*", F.spark_partition_id().alias("part"), place.alias("place")))
+        sizes = sorted(new.groupBy("part").count().collect())  # a row for each partition
+        base = store.reserve("event_ids", sum(n for _, n in sizes), first_free) if sizes else 0
+        starts = accumulate((n for _, n in sizes), initial=base)
+        offsets = store.spark.createDataFrame(
+            [(part, start) for (part, _), start in zip(sizes, starts, strict=False)], "part int, start long"
+        )
+        rows = new.join(F.broadcast(offsets), "part").select(
+            (F.col("start") + F.col("place")).alias("event_id"),
+            *PAIR,
+            F.lit(DOCUMENT_EVENT_TYPE).alias("event_type"),
+            F.lit("OPEN").alias("status"),
+            F.current_timestamp().alias("created_at"),
+            F.lit(by).alias("created_by"),
+        )
+        store.append("maintenance_event", rows, tag)
+    return store.read_batch("maintenance_event", tag).count()
 
 
 def _link_rows(links: DataFrame, by: str) -> DataFrame:
@@ -123,8 +104,7 @@ def init_events_job(
     few = stored(pairs) if narrow else None
     v = divided(stored(checked(t, kind, few if narrow else pairs, narrow)))
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
-    new = missing_events(t, kind, v.valid, few).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
-    _append_events(store, t, kind, new, by, tag)
+    _append_events(store, missing_events(t, kind, v.valid, few), by, tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
 
 
@@ -214,11 +194,7 @@ def fleet_maintenance_run(
         if target != "rejected" and store.has_batch(target, tag):
             n = store.read_batch(target, tag).count()
         elif target == "maintenance_event":
-            cur = store.tables()
-            new = missing_events(cur, k, validated[code].valid).withColumn(
-                "event_type", F.lit(DOCUMENT_EVENT_TYPE)
-            )
-            n = _append_events(store, cur, k, new, by, tag)
+            n = _append_events(store, missing_events(store.tables(), k, validated[code].valid), by, tag)
         elif target == "event_effectivity_mapping":
             cur = store.tables()
             links = link_requested(cur, k, validated[code].valid)
@@ -266,8 +242,7 @@ def release_new_documents(store: TableStore, p_from, p_to, by: str = WRITER) ->
     links = stored(fleet_links(t.with_tables(maintenance_document=issued)))
     for k in KINDS:
         pairs = links.where(F.col("asset_kind") == k.code).select(*PAIR).dropDuplicates()
-        new = missing_events(t, k, pairs).withColumn("event_type", F.lit(DOCUMENT_EVENT_TYPE))
-        _append_events(store, store.tables(), k, new, by, f"{run_id}-{k.code}")
+        _append_events(store, missing_events(t, k, pairs), by, f"{run_id}-{k.code}")
     new = links.dropDuplicates().join(t.event_effectivity_mapping, LINK, "left_anti")
     store.append("event_effectivity_mapping", _link_rows(new, by), f"{run_id}-links")
     return added_rows(store, run_id)
@@ -289,31 +264,17 @@ def init_events_for_window(store: TableStore, p_from, p_to, by: str = WRITER) ->
     return out[0].unionByName(out[1])
 
 
-def _replace(store: TableStore, name: str, make, attempts: int = 5) -> None:
-    """Replace a table by what ``make()`` gives, again if it changed meanwhile."""
-    for attempt in range(attempts):
-        seen = store.state(name)
-        try:
-            store.replace(name, make(), seen)
-            return
-        except ChangedMeanwhile:
-            if attempt + 1 == attempts:
-                raise
-
-
 def dedupe_event_table(store: TableStore) -> DataFrame:
     """Rewrite maintenance_event with one row per DO natural key (least
     event_id); readers switch atomically. Returns the new table."""
-    _replace(store, "maintenance_event", lambda: compact_events(store.read("maintenance_event")))
+    store.rewrite("maintenance_event", lambda: compact_events(store.read("maintenance_event")))
     return store.read("maintenance_event")
 
 
 def rebuild_effectivity_mapping(store: TableStore, by: str = WRITER) -> DataFrame:
     """Replace event_effectivity_mapping with the mapping recomputed from all
     DO events and rules; returns its key columns."""
-    _replace(
-        store, "event_effectivity_mapping", lambda: _link_rows(rebuild_mapping(store.tables()), by)
-    )
+    store.rewrite("event_effectivity_mapping", lambda: _link_rows(rebuild_mapping(store.tables()), by))
     return store.read("event_effectivity_mapping").select(*LINK)
 
 
@@ -321,31 +282,28 @@ def refresh_changed_asset_links(store: TableStore, p_since, by: str = WRITER) ->
     """Correct the stored links of assets changed at or after ``p_since``;
     returns what was added and removed. The mapping is rewritten only when links
     must go."""
-    found = []
+    changes = stored(changed_links(store.tables(), p_since))
+    gone = changes.where("action = 'remove'").select(*[F.col(c).alias(f"k_{c}") for c in LINK])
+    new = _link_rows(changes.where("action = 'add'"), by)
+    if gone.isEmpty():
+        store.append("event_effectivity_mapping", new)
+        return changes
+    same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in LINK]
 
     def corrected() -> DataFrame:
-        found.append(stored(changed_links(store.tables(), p_since)))
-        held = store.read("event_effectivity_mapping")
-        gone = found[-1].where("action = 'remove'").select(*[F.col(c).alias(f"k_{c}") for c in LINK])
-        same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in LINK]
-        new = _link_rows(found[-1].where("action = 'add'"), by)
-        return held.join(gone, same, "left_anti").unionByName(new)
+        return store.read("event_effectivity_mapping").join(gone, same, "left_anti").unionByName(new)
 
-    changes = stored(changed_links(store.tables(), p_since))
-    if changes.where("action = 'remove'").isEmpty():
-        store.append("event_effectivity_mapping", _link_rows(changes, by))
-        return changes
-    _replace(store, "event_effectivity_mapping", corrected)
-    return found[-1]
+    store.rewrite("event_effectivity_mapping", corrected)
+    return changes
 
 
 def compact_stream_tables(store: TableStore) -> DataFrame:
     """Merge the small batches that streams append into few files. The mapping and
     the quarantine then hold each key once (of repeated links the earliest); the
-    monitor's tables keep their rows. Returns the keys of the first two.
+    events and the monitor's tables keep their rows. Returns the keys of the first two.
 
-    Batches keep their tags in earlier generations, so a stream that repeats its
-    last batch afterwards adds nothing."""
+    Batches keep their tags, so a stream that repeats its last batch afterwards
+    adds nothing."""
     stamp = ["mapped_at", "mapped_by"]
 
     def links() -> DataFrame:
@@ -354,11 +312,11 @@ def compact_stream_tables(store: TableStore) -> DataFrame:
             *LINK, *[f"first.{c}" for c in stamp]
         )
 
-    _replace(store, "event_effectivity_mapping", links)
-    _replace(store, "rejected_requests", lambda: store.read("rejected_requests").dropDuplicates())
-    for name in ("request_day_volume", "request_day_pairs"):
-        if store.batches(name):
-            _replace(store, name, lambda name=name: store.read(name).hint("rebalance"))
+    store.rewrite("event_effectivity_mapping", links)
+    store.rewrite("rejected_requests", lambda: store.read("rejected_requests").dropDuplicates())
+    for name in ("maintenance_event", "request_day_volume", "request_day_pairs"):
+        if store.state(name):
+            store.rewrite(name, lambda name=name: store.read(name).hint("rebalance"))
     mapped = store.read("event_effectivity_mapping").select(
         F.lit("event_effectivity_mapping").alias("target"), *LINK, F.lit(None).cast("string").alias("reason")
     )

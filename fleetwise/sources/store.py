@@ -1,47 +1,49 @@
-"""A directory of Parquet tables with whole-or-nothing appends and replaces.
+"""A folder of Parquet tables with whole-or-nothing appends and rewrites.
 
 Layout of one table::
 
-    {root}/{name}/gen=G/batch=B/asset_kind=K/part-*.parquet   committed data
-    {root}/{name}/_staging/...                   writes in progress
-
-Readers see the highest generation ``G``; generation 0 also includes the
-table's seed file, if the store was opened over a read-only seed directory
-holding ``{name}.parquet`` (the tables as they were delivered). An append
-writes its rows under ``_staging`` with an ordinary Spark write and then
-renames the finished directory to ``gen=G/batch=B``; a replace renames it to
-``gen=G+1/batch=0``. A directory rename is atomic on HDFS and POSIX file
-systems, so a reader (or a restarted job) sees the whole write or none of
-it. Spark ignores ``_``-prefixed directories, so a write that died while
-staging is invisible. Several writers may append to a table at once. Object
-stores without atomic rename need a transactional table format instead.
+    {root}/{name}/commit=N/batch=TAG/asset_kind=K/part-*.parquet   committed data
+    {root}/{name}/_staging/...                                     writes in progress
+
+A table is the sequence of its commits. An ordinary Spark write prepares a commit under
+``_staging``; renaming the finished folder to the next free number commits it whole. The
+rename refuses a number that is taken. So of two writers that reach for one number, one
+gets it, and the other looks again: an append takes the next number, and a rewrite, which
+was made from older rows, is made anew. No commit is lost either way.
+
+A rewrite holds the whole table, and what came before it isn't read any more. The commits
+before the first rewrite add to the table's seed file, if the store was opened over a
+read-only folder holding ``{name}.parquet``.
+
+Renaming a folder is atomic on HDFS and POSIX file systems. Object stores without that need
+a transactional table format instead. Spark ignores folders that begin with ``_``, so a
+write that died while staging is invisible.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetwise.sources.schemas import SCHEMAS
-from fleetwise.sources.tables import TABLE_NAMES, Tables, check_schema, read_table
+from fleetwise.sources.tables import Tables, read_table
+
+REWRITTEN = "rewritten"  # the tag of commits that hold the whole table
 
-_GEN = re.compile(r"^gen=(\d+)$")
-_BATCH = re.compile(r"^batch=(.+)$")
-REWRITTEN = "0"  # the batch that starts a new generation
+State = tuple[tuple[int, str], ...]  # (number, tag) of each commit
 
 
 class ChangedMeanwhile(RuntimeError):
-    """A table got new batches while its replacement was being made."""
+    """A table got new commits while its replacement was being made."""
 
 
 class _FileSystem:
-    """Hadoop FileSystem calls (list, rename, exists) for a path."""
+    """Hadoop FileSystem calls for a path."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -55,21 +57,13 @@ class _FileSystem:
         fs, p = self._fs(path)
         return fs.exists(p)
 
-    def children(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    def matching(self, pattern: str) -> list[str]:
+        fs, p = self._fs(pattern)
+        return [s.getPath().toString() for s in fs.globStatus(p) or []]
 
-    def has_data(self, path: str) -> bool:
-        """Whether any Parquet data file lies below ``path`` (empty batches
-        hold only a success marker)."""
+    def make(self, path: str) -> None:
         fs, p = self._fs(path)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            if files.next().getPath().getName().endswith(".parquet"):
-                return True
-        return False
+        fs.mkdirs(p)
 
     def rename(self, src: str, dst: str) -> bool:
         """Rename a folder to a path that must not exist yet; False if it does.
@@ -105,112 +99,70 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seed = None if seed is None else seed.rstrip("/")
         self._fs = _FileSystem(spark)
-        # name -> ((generation, committed batches), DataFrame), the latest only.
-        # Committed data never changes in place, so a listing that matches is
-        # the same table.
-        self._frames: dict[str, tuple[tuple, DataFrame]] = {}
-        # ((generation, committed batches), next free event id), kept by the
-        # event jobs so consecutive appends need not rescan the event table.
-        self.event_id_floor: tuple | None = None
+        # Commits never change, so a table is read anew only after further ones.
+        self._frames: dict[str, tuple[State, DataFrame]] = {}
 
     # -- reading ---------------------------------------------------------
-    def _dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def generation(self, name: str) -> int:
-        gens = [int(m.group(1)) for c in self._fs.children(self._dir(name)) if (m := _GEN.match(c))]
-        return max(gens, default=0)
-
-    def _gen_dir(self, name: str, gen: int) -> str:
-        return f"{self._dir(name)}/gen={gen}"
-
-    def batches(self, name: str) -> list[str]:
-        """Committed batch tags of the current generation."""
-        d = self._gen_dir(name, self.generation(name))
-        return sorted(m.group(1) for c in self._fs.children(d) if (m := _BATCH.match(c)))
-
-    def _read_dir(self, name: str, path: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        df = self.spark.read.schema(schema).parquet(path)
-        return df.select(*schema.fieldNames())
-
-    def empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS[name])
+    def state(self, name: str) -> State:
+        """All commits of a table, in order."""
+        paths = self._fs.matching(f"{self.root}/{name}/commit=*/batch=*")
+        parts = (path.rsplit("/", 2)[1:] for path in paths)
+        return tuple(sorted((int(n.partition("=")[2]), tag.partition("=")[2]) for n, tag in parts))
+
+    def _read_commits(self, name: str, commits: State) -> DataFrame:
+        schema, folder = SCHEMAS[name], f"{self.root}/{name}"
+        if not commits:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{folder}/commit={n}" for n, _ in commits]
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        return rows.select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table: seed (generation 0 only) plus batches."""
+        """The current rows of a table."""
         state = self.state(name)
         if name not in self._frames or self._frames[name][0] != state:
-            self._frames[name] = (state, self._read_current(name, state[0], bool(state[1])))
+            rewrites = [i for i, (_, tag) in enumerate(state) if tag == REWRITTEN]
+            rows = self._read_commits(name, state[rewrites[-1] :] if rewrites else state)
+            seed = f"{self.seed}/{name}.parquet"
+            if self.seed is not None and not rewrites and self._fs.exists(seed):
+                rows = read_table(self.spark, seed, name).unionByName(rows) if state else read_table(self.spark, seed, name)
+            self._frames[name] = (state, rows)
         return self._frames[name][1]
 
-    def state(self, name: str) -> tuple[int, tuple[str, ...]]:
-        """The current generation and its committed batches."""
-        return self.generation(name), tuple(self.batches(name))
-
-    def _read_current(self, name: str, gen: int, has_batches: bool) -> DataFrame:
-        parts = []
-        if gen == 0 and self.seed is not None:
-            seed_path = f"{self.seed}/{name}.parquet"
-            if self._fs.exists(seed_path):
-                parts.append(read_table(self.spark, seed_path, name))
-        if has_batches:
-            gdir = self._gen_dir(name, gen)
-            if self._fs.has_data(gdir):
-                found = self.spark.read.parquet(gdir).drop("batch").schema
-                check_schema(found, SCHEMAS[name], gdir, ordered=False)
-            parts.append(self._read_dir(name, gdir))
-        if not parts:
-            return self.empty(name)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _batch_dir(self, name: str, tag: str) -> str | None:
-        """Where a committed batch lies, also one that the table has since been
-        rewritten from; None if there is no such batch."""
-        for gen in range(self.generation(name), -1, -1):
-            path = f"{self._gen_dir(name, gen)}/batch={tag}"
-            if self._fs.exists(path):
-                return path
-        return None
+    def has_batch(self, name: str, tag: str) -> bool:
+        return any(t == tag for _, t in self.state(name))
 
     def read_batch(self, name: str, tag: str) -> DataFrame:
         """The rows of one committed batch, as they were appended."""
-        return self._read_dir(name, self._batch_dir(name, tag))
+        return self._read_commits(name, tuple(c for c in self.state(name) if c[1] == tag))
 
     def added(self, name: str, prefix: str = "") -> DataFrame:
-        """Rows appended on top of the seed, in every generation, by batches whose
-        tag begins with ``prefix``. The batch that starts a later generation is the
-        table rewritten, not an addition."""
-        columns, out = SCHEMAS[name].fieldNames(), self.empty(name)
-        schema = StructType([*SCHEMAS[name].fields, StructField("batch", StringType())])
-        for gen in range(self.generation(name) + 1):
-            gdir = self._gen_dir(name, gen)
-            if self._fs.exists(gdir) and self._fs.has_data(gdir):
-                rows = self.spark.read.schema(schema).parquet(gdir)
-                mine = F.col("batch").startswith(prefix) & ((F.lit(gen) == 0) | (F.col("batch") != REWRITTEN))
-                out = out.unionByName(rows.where(mine).select(*columns))
-        return out
+        """Rows appended on top of the seed, whether the table was rewritten since or
+        not, by batches whose tag begins with ``prefix``."""
+        return self._read_commits(
+            name, tuple(c for c in self.state(name) if c[1] != REWRITTEN and c[1].startswith(prefix))
+        )
 
     def tables(self) -> Tables:
-        return Tables(**{n: self.read(n) for n in TABLE_NAMES})
+        """The current tables, each read when it is first used."""
+        return Tables(self.read)
 
     # -- writing ---------------------------------------------------------
-    def _stage(self, name: str, df: DataFrame) -> str:
-        staging = f"{self._dir(name)}/_staging/{uuid.uuid4().hex}"
+    def _stage(self, name: str, df: DataFrame, tag: str) -> str:
+        staging = f"{self.root}/{name}/_staging/{uuid.uuid4().hex}"
         schema = SCHEMAS[name]
         writer = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write
         if "asset_kind" in schema.fieldNames():
             # Every job filters on one asset kind; partition directories let
             # the scans skip the other kind's files.
             writer = writer.partitionBy("asset_kind")
-        writer.parquet(staging)
+        writer.parquet(f"{staging}/batch={tag}")
         return staging
 
-    def has_batch(self, name: str, tag: str) -> bool:
-        return self._batch_dir(name, tag) is not None
+    def _commit(self, name: str, staging: str, seen: State) -> bool:
+        """Whether ``staging`` became the commit that follows those ``seen``."""
+        number = seen[-1][0] + 1 if seen else 0
+        return self._fs.rename(staging, f"{self.root}/{name}/commit={number}")
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Append ``df`` as one batch, committed whole or not at all.
@@ -222,10 +174,11 @@ class TableStore:
         tag = tag or uuid.uuid4().hex
         if self.has_batch(name, tag):
             return tag
-        staging = self._stage(name, df)
-        target = f"{self._gen_dir(name, self.generation(name))}/batch={tag}"
-        if not self._fs.rename(staging, target):
-            self._fs.delete(staging)  # made by this call; another writer won the tag
+        staging = self._stage(name, df, tag)
+        while not self._commit(name, staging, self.state(name)):
+            if self.has_batch(name, tag):  # another writer was first with this batch
+                self._fs.delete(staging)  # made by this call
+                break
         return tag
 
     def append_new(self, name: str, rows: DataFrame, tag: str | None = None) -> int:
@@ -233,19 +186,35 @@ class TableStore:
         return how many rows the committed batch holds."""
         return self.read_batch(name, self.append(name, rows, tag)).count()
 
-    def replace(self, name: str, df: DataFrame, seen: tuple | None = None) -> int:
-        """Replace the whole table with ``df``; readers switch atomically from
-        the old generation to the new one. Returns the new generation.
-
-        ``seen`` is the table's ``state`` that ``df`` was made from. If batches
-        were committed since, nothing is replaced and ``ChangedMeanwhile`` is
-        raised, so that they aren't lost."""
-        gen = self.generation(name) + 1
-        staging = self._stage(name, df)
-        if seen is not None and self.state(name) != seen:
+    def replace(self, name: str, df: DataFrame, seen: State) -> None:
+        """Replace the whole table with ``df``, made from the table when its ``state`` was
+        ``seen``; readers switch at once. If there are commits since, nothing is replaced
+        and ``ChangedMeanwhile`` is raised."""
+        staging = self._stage(name, df, REWRITTEN)
+        if not self._commit(name, staging, seen):
             self._fs.delete(staging)  # made by this call
             raise ChangedMeanwhile(name)
-        if not self._fs.rename(staging, f"{self._gen_dir(name, gen)}/batch={REWRITTEN}"):
-            self._fs.delete(staging)
-            raise ChangedMeanwhile(f"{name}: generation {gen} was committed by another writer")
-        return gen
+
+    def rewrite(self, name: str, make: Callable[[], DataFrame], attempts: int = 5) -> None:
+        """Replace a table by what ``make()`` gives, again if it changed meanwhile."""
+        for attempt in range(attempts):
+            seen = self.state(name)
+            try:
+                return self.replace(name, make(), seen)
+            except ChangedMeanwhile:
+                if attempt + 1 == attempts:
+                    raise
+
+    def reserve(self, sequence: str, count: int, first: Callable[[], int]) -> int:
+        """The first of ``count`` numbers in a row that no other writer gets.
+
+        A new sequence begins with ``first()``. Each reservation is an empty commit whose
+        tag is the number that follows, so two writers can't take the same ones."""
+        while True:
+            seen = self.state(sequence)
+            start = int(seen[-1][1]) if seen else first()
+            staging = f"{self.root}/{sequence}/_staging/{uuid.uuid4().hex}"
+            self._fs.make(f"{staging}/batch={start + count}")
+            if self._commit(sequence, staging, seen):
+                return start
+            self._fs.delete(staging)  # made by this call

@@ -1,15 +1,16 @@
 """Loading the maintenance tables with declared schemas.
 
-``load_tables`` returns a ``Tables`` bundle of lazy DataFrames. Nothing is
-read until an action runs, so Catalyst prunes columns and pushes filters
-into each Parquet scan.
+``load_tables`` returns a ``Tables`` bundle that loads a table when it is first
+used. No data is read until an action runs, so Catalyst prunes columns and pushes
+filters into each Parquet scan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,36 +40,58 @@ def check_schema(actual, declared, where: str, ordered: bool = True) -> None:
         )
 
 
+def _files_without(spark: SparkSession, files: list[str], columns: list[str]) -> list[tuple[str, str]]:
+    """(file, column) for each of ``columns`` that a Parquet file lacks. Only footers are
+    read, many at a time and without a Spark job."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.parquet
+    only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def lacking(file: str) -> list[tuple[str, str]]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        footer = parquet.hadoop.ParquetFileReader.readFooter(conf, path, only_schema)
+        schema = footer.getFileMetaData().getSchema()
+        return [(file, c) for c in columns if not schema.containsField(c)]
+
+    with ThreadPool(16) as pool:
+        return [x for found in pool.imap(lacking, files) for x in found]
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one Parquet table with its declared schema, failing on mismatch.
 
-    The footer schema of every file is compared first (metadata reads, several
-    at a time); the data is then scanned with the declared schema, so no type is
-    ever inferred and no file can lack a column.
-    """
+    One job merges the schemas of all files, so that a wrong type or an unknown column in
+    any of them is found; a file that lacks a column is found by its footer. The data is
+    then scanned with the declared schema, so no type is ever inferred."""
     declared = SCHEMAS[name]
-    found = spark.read.parquet(path)
-    check_schema(found.schema, declared, path)
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path)
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e.java_exception):
+            raise
+        raise SchemaMismatch(f"{path}: {e}") from e
+    check_schema(found.schema, declared, path, ordered=False)
     files = found.inputFiles()
-    if len(files) > 1:
-        with ThreadPool(16) as pool:
-            for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
-                check_schema(schema, declared, file)
+    lacking = _files_without(spark, files, declared.fieldNames()) if len(files) > 1 else []
+    if lacking:
+        raise SchemaMismatch(f"{path}: columns missing from files: {lacking[:5]}")
     return spark.read.schema(declared).parquet(path)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The inputs of the maintenance jobs, one DataFrame per table."""
+    """The inputs of the maintenance jobs, one DataFrame per table, as attributes.
+
+    ``load`` gives a table by name when it is first used; ``frames`` are given at once."""
+
+    def __init__(self, load: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        self._load, self._frames = load, frames
 
-    maintenance_document: DataFrame
-    effectivity: DataFrame
-    aircraft: DataFrame
-    component: DataFrame
-    aircraft_requests: DataFrame
-    component_requests: DataFrame
-    maintenance_event: DataFrame
-    event_effectivity_mapping: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in KEYS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._load(name)
+        return self._frames[name]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -102,16 +125,16 @@ class Tables:
         )
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
-        return replace(self, **frames)
+        return Tables(self.table, **frames)
 
 
 TABLE_NAMES = tuple(KEYS)
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Load ``{root}/{name}.parquet`` for every input table."""
+    """The input tables ``{root}/{name}.parquet``, each loaded when it is first used."""
     root = root.rstrip("/")
-    return Tables(**{n: read_table(spark, f"{root}/{n}.parquet", n) for n in TABLE_NAMES})
+    return Tables(lambda name: read_table(spark, f"{root}/{name}.parquet", name))
 
 
 def key_problems(t: Tables, names=TABLE_NAMES) -> DataFrame:

@@ -30,10 +30,9 @@ def test_append_then_replace(spark, scratch):
     store.append("maintenance_event", events(spark, [(6, "AC", 12, 1, "DO")]), tag)
     assert store.read("maintenance_event").count() == 2
     assert store.added("maintenance_event").count() == 1
-    gen = store.replace("maintenance_event", events(spark, [(7, "AC", 13, 1, "DO")]))
-    assert gen == 1
+    store.replace("maintenance_event", events(spark, [(7, "AC", 13, 1, "DO")]), store.state("maintenance_event"))
     assert [r.event_id for r in store.read("maintenance_event").collect()] == [7]
-    # Appends after a replace go to the new generation.
+    # Appends after a replace add to the new rows.
     store.append("maintenance_event", events(spark, [(8, "AC", 14, 1, "DO")]))
     assert sorted(r.event_id for r in store.read("maintenance_event").collect()) == [7, 8]
 
@@ -65,38 +64,86 @@ def test_repeated_reference_key_fails_the_run(spark, scratch):
         jobs.fleet_maintenance_run(store)
 
 
-def test_rename_refuses_a_committed_batch(spark, scratch):
-    store = TableStore(spark, scratch)
-    row = spark.createDataFrame([("AC", 1, 1, "null_key")], SCHEMAS["rejected_requests"].fieldNames())
-    store.append("rejected_requests", row, "a")
-    staging = store._stage("rejected_requests", row)
-    assert not store._fs.rename(staging, f"{scratch}/rejected_requests/gen=0/batch=a")
-    assert store.read("rejected_requests").count() == 1
+REJECT = ("AC", 1, 1, "null_key")
 
 
-def test_replace_keeps_batches_committed_meanwhile(spark, scratch):
-    store = TableStore(spark, scratch)
-    columns = SCHEMAS["rejected_requests"].fieldNames()
-    row = spark.createDataFrame([("AC", 1, 1, "null_key")], columns)
-    store.append("rejected_requests", row, "a")
-    seen = store.state("rejected_requests")
-    held = store.read("rejected_requests")
-    store.append("rejected_requests", row, "b")
-    with pytest.raises(ChangedMeanwhile):
-        store.replace("rejected_requests", held, seen)
+def reject(spark):
+    return spark.createDataFrame([REJECT], SCHEMAS["rejected_requests"].fieldNames())
+
+
+def test_writers_that_meet_lose_nothing(spark, scratch, monkeypatch):
+    """An append that is committed between any two steps of another write."""
+    store, other = (TableStore(spark, scratch) for _ in range(2))
+    store.append("rejected_requests", reject(spark), "a")
+    stage, tags = TableStore._stage, iter("bcd")
+
+    def stage_and_meet(self, name, df, tag):
+        staging = stage(self, name, df, tag)
+        if self is store and (met := next(tags, None)):
+            other.append(name, reject(spark), met)
+        return staging
+
+    monkeypatch.setattr(TableStore, "_stage", stage_and_meet)
+    store.append("rejected_requests", reject(spark), "x")  # meets b
+    assert store.read("rejected_requests").count() == 3
+    with pytest.raises(ChangedMeanwhile):  # meets c
+        store.replace("rejected_requests", store.read("rejected_requests"), store.state("rejected_requests"))
+    store.rewrite("rejected_requests", lambda: store.read("rejected_requests"))  # meets d, then nothing
+    assert store.read("rejected_requests").count() == other.read("rejected_requests").count() == 5
+    # What was committed before a rewrite still counts as committed.
+    store.append("rejected_requests", reject(spark), "b")
+    assert store.read("rejected_requests").count() == store.added("rejected_requests").count() == 5
+
+
+def test_a_rewrite_that_wins_does_not_hide_an_append(spark, scratch, monkeypatch):
+    store, other = (TableStore(spark, scratch) for _ in range(2))
+    store.append("rejected_requests", reject(spark), "a")
+    stage = TableStore._stage
+
+    def stage_and_meet(self, name, df, tag):
+        staging = stage(self, name, df, tag)
+        if self is store:
+            other.rewrite(name, lambda: other.read(name))
+        return staging
+
+    monkeypatch.setattr(TableStore, "_stage", stage_and_meet)
+    store.append("rejected_requests", reject(spark), "b")
     assert store.read("rejected_requests").count() == 2
-    store.replace("rejected_requests", held, store.state("rejected_requests"))
-    store.append("rejected_requests", row, "c")
-    assert store.added("rejected_requests").count() == 3  # a, b and c, of both generations
+
+
+def test_reserved_numbers_are_never_given_twice(spark, scratch):
+    from multiprocessing.pool import ThreadPool
+
+    stores = [TableStore(spark, scratch) for _ in range(6)]
+    with ThreadPool(6) as pool:
+        starts = pool.map(lambda i: stores[i % 6].reserve("event_ids", 10, lambda: 7), range(24))
+    assert sorted(starts) == list(range(7, 247, 10))
+
+
+def test_two_writers_of_one_kind_get_different_ids(spark, scratch):
+    from fleetwise.plans import jobs
+
+    stores = [TableStore(spark, f"{scratch}/wh", seed=write_seed(spark, f"{scratch}/seed"))]
+    stores.append(TableStore(spark, f"{scratch}/wh", seed=stores[0].seed))
+    new = frame(spark, "maintenance_event", "asset_kind asset_id docno_i", [("AC", i, 1) for i in range(50, 60)])
+    for i, store in enumerate(stores):
+        jobs._append_events(store, new.select("asset_kind", "asset_id", "docno_i"), "test", f"{i}")
+    assert sorted(r.event_id for r in stores[0].read("maintenance_event").collect()) == list(range(1, 22))
 
 
 def test_every_file_needs_the_declared_columns(spark, scratch):
     whole = spark.createDataFrame([], SCHEMAS["effectivity"])
     one = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in whole.schema])
-    one.write.parquet(f"{scratch}/t")
-    one.drop("type_code").write.mode("append").parquet(f"{scratch}/t")
-    with pytest.raises(SchemaMismatch):
-        read_table(spark, f"{scratch}/t", "effectivity")
+    odd = {
+        "lacking": one.drop("type_code"),
+        "typed": one.withColumn("docno_i", F.lit("1")),
+        "more": one.withColumn("more", F.lit(1)),
+    }
+    for name, rows in odd.items():
+        one.write.parquet(f"{scratch}/{name}")
+        rows.write.mode("append").parquet(f"{scratch}/{name}")
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, f"{scratch}/{name}", "effectivity")
 
 
 def test_compaction_of_stream_tables_keeps_keys_and_tags(spark, scratch):

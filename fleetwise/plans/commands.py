@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwise.functions.kinds import AC, ROTABLE, kind
 from fleetwise.functions.stored import checkpoint_root, stored
 from fleetwise.operators import audit, documents, maintenance, request_reports, requests
-from fleetwise.plans import jobs
+from fleetwise.plans import jobs, transfer
 from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import key_problems, load_tables, read_table
 
@@ -213,6 +213,10 @@ def release_new_documents(spark, root, p_from, p_to, warehouse=None) -> DataFram
     return jobs.release_new_documents(open_store(spark, root, warehouse), p_from, p_to)
 
 
+def transfer_superseded_work(spark, root, warehouse=None) -> DataFrame:
+    return transfer.transfer_superseded_work(open_store(spark, root, warehouse))
+
+
 def refresh_changed_asset_links(spark, root, p_since, warehouse=None) -> DataFrame:
     return jobs.refresh_changed_asset_links(open_store(spark, root, warehouse), p_since)
 

@@ -30,7 +30,7 @@ from fleetwise.sources.tables import check_keys
 WRITER = "fleetwise"
 
 
-def _append_events(store: TableStore, new: DataFrame, by: str, tag: str) -> int:
+def append_events(store: TableStore, new: DataFrame, by: str, tag: str) -> int:
     """Append new events with fresh ids; returns the rows committed.
 
     The ids are reserved before they are written, so they are unique with any number of
@@ -62,7 +62,7 @@ def _append_events(store: TableStore, new: DataFrame, by: str, tag: str) -> int:
     return store.read_batch("maintenance_event", tag).count()
 
 
-def _link_rows(links: DataFrame, by: str) -> DataFrame:
+def link_rows(links: DataFrame, by: str) -> DataFrame:
     return links.select(
         *LINK, F.current_timestamp().alias("mapped_at"), F.lit(by).alias("mapped_by")
     )
@@ -104,7 +104,7 @@ def init_events_job(
     few = stored(pairs) if narrow else None
     v = divided(stored(checked(t, kind, few if narrow else pairs, narrow)))
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
-    _append_events(store, missing_events(t, kind, v.valid, few), by, tag)
+    append_events(store, missing_events(t, kind, v.valid, few), by, tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
 
 
@@ -120,7 +120,7 @@ def map_effectivity_job(
     t = store.tables()
     tag = tag or uuid.uuid4().hex
     links = map_effectivity(t, kind, requests, narrow)
-    store.append("event_effectivity_mapping", _link_rows(links, by), tag)
+    store.append("event_effectivity_mapping", link_rows(links, by), tag)
     return store.read_batch("event_effectivity_mapping", tag).select(*LINK)
 
 
@@ -194,11 +194,11 @@ def fleet_maintenance_run(
         if target != "rejected" and store.has_batch(target, tag):
             n = store.read_batch(target, tag).count()
         elif target == "maintenance_event":
-            n = _append_events(store, missing_events(store.tables(), k, validated[code].valid), by, tag)
+            n = append_events(store, missing_events(store.tables(), k, validated[code].valid), by, tag)
         elif target == "event_effectivity_mapping":
             cur = store.tables()
             links = link_requested(cur, k, validated[code].valid)
-            n = store.append_new(target, _link_rows(links, by), tag)
+            n = store.append_new(target, link_rows(links, by), tag)
         else:
             rejected = validated[code].rejected.select(*PAIR, "reason")
             quarantine(store, rejected, tag)
@@ -242,9 +242,9 @@ def release_new_documents(store: TableStore, p_from, p_to, by: str = WRITER) ->
     links = stored(fleet_links(t.with_tables(maintenance_document=issued)))
     for k in KINDS:
         pairs = links.where(F.col("asset_kind") == k.code).select(*PAIR).dropDuplicates()
-        _append_events(store, missing_events(t, k, pairs), by, f"{run_id}-{k.code}")
+        append_events(store, missing_events(t, k, pairs), by, f"{run_id}-{k.code}")
     new = links.dropDuplicates().join(t.event_effectivity_mapping, LINK, "left_anti")
-    store.append("event_effectivity_mapping", _link_rows(new, by), f"{run_id}-links")
+    store.append("event_effectivity_mapping", link_rows(new, by), f"{run_id}-links")
     return added_rows(store, run_id)
 
 
@@ -274,7 +274,7 @@ def dedupe_event_table(store: TableStore) -> DataFrame:
 def rebuild_effectivity_mapping(store: TableStore, by: str = WRITER) -> DataFrame:
     """Replace event_effectivity_mapping with the mapping recomputed from all
     DO events and rules; returns its key columns."""
-    store.rewrite("event_effectivity_mapping", lambda: _link_rows(rebuild_mapping(store.tables()), by))
+    store.rewrite("event_effectivity_mapping", lambda: link_rows(rebuild_mapping(store.tables()), by))
     return store.read("event_effectivity_mapping").select(*LINK)
 
 
@@ -284,7 +284,7 @@ def refresh_changed_asset_links(store: TableStore, p_since, by: str = WRITER) ->
     must go."""
     changes = stored(changed_links(store.tables(), p_since))
     gone = changes.where("action = 'remove'").select(*[F.col(c).alias(f"k_{c}") for c in LINK])
-    new = _link_rows(changes.where("action = 'add'"), by)
+    new = link_rows(changes.where("action = 'add'"), by)
     if gone.isEmpty():
         store.append("event_effectivity_mapping", new)
         return changes

@@ -5,6 +5,7 @@ columns or types differ fails the load (see ``tables.read_table``).
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -133,6 +134,17 @@ REQUEST_DAY_PAIRS = _struct(
     ("asset_id", LongType()),
 )
 
+# Work moved from superseded documents to those that replace them.
+TRANSFERRED_WORK = _struct(
+    ("asset_kind", StringType()),
+    ("asset_id", LongType()),
+    ("docno_i", LongType()),
+    ("new_docno_i", LongType()),
+    ("source", StringType()),
+    ("had_event", BooleanType()),
+    ("n_rules", LongType()),
+)
+
 # Table name -> declared schema, for every table the jobs read or write.
 SCHEMAS = {
     "maintenance_document": MAINTENANCE_DOCUMENT,
@@ -147,6 +159,7 @@ SCHEMAS = {
     "document_replacement": DOCUMENT_REPLACEMENT,
     "request_day_volume": REQUEST_DAY_VOLUME,
     "request_day_pairs": REQUEST_DAY_PAIRS,
+    "transferred_work": TRANSFERRED_WORK,
 }
 
 # Key columns per table. Requests are keyed by request_id (equal ids are

@@ -127,7 +127,7 @@ def test_two_writers_of_one_kind_get_different_ids(spark, scratch):
     stores.append(TableStore(spark, f"{scratch}/wh", seed=stores[0].seed))
     new = frame(spark, "maintenance_event", "asset_kind asset_id docno_i", [("AC", i, 1) for i in range(50, 60)])
     for i, store in enumerate(stores):
-        jobs._append_events(store, new.select("asset_kind", "asset_id", "docno_i"), "test", f"{i}")
+        jobs.append_events(store, new.select("asset_kind", "asset_id", "docno_i"), "test", f"{i}")
     assert sorted(r.event_id for r in stores[0].read("maintenance_event").collect()) == list(range(1, 22))
 
 

@@ -200,17 +200,13 @@ def aircraft_document_status(t: Tables) -> DataFrame:
     )
 
 
-def document_coverage(t: Tables) -> DataFrame:
-    """Per catalog (document, kind) with rules: assets covered, of those with
-    a DO event, and of those also linked.
+def coverage_counts(t: Tables, assets: DataFrame) -> DataFrame:
+    """Per (docno_i, asset_kind) that covers any of ``assets``: how many, of those with a DO
+    event, and of those also linked. Each asset brings the documents of its events and links
+    as ``event_docs`` and ``link_docs``.
 
-    Event and link documents ride along with each asset; covered pairs are
-    made distinct within the asset partitions, and only per-document partial
-    counts are shuffled.
-    """
-    base = catalog_rules(t).select("docno_i", "asset_kind").distinct()
-    assets = with_documents(by_asset(fleet(t)), t.document_events(), "event_docs")
-    assets = with_documents(assets, t.event_effectivity_mapping.select(*PAIR), "link_docs")
+    Covered pairs are made distinct within the asset partitions, and only per-document
+    partial counts are shuffled."""
     covered = (
         applicable_rules(assets, catalog_rules(t))
         .select(
@@ -220,18 +216,32 @@ def document_coverage(t: Tables) -> DataFrame:
         )
         .dropDuplicates(PAIR)
     )
-    counts = covered.groupBy("docno_i", "asset_kind").agg(
+    return covered.groupBy("docno_i", "asset_kind").agg(
         F.count(F.lit(1)).alias("covered"),
         F.count(F.when(F.col("has_event"), 1)).alias("with_event"),
         F.count(F.when(F.col("has_event") & F.col("has_link"), 1)).alias("linked"),
     )
+
+
+COVERAGE = ("covered", "with_event", "linked")
+
+
+def all_covering(t: Tables, counts: DataFrame) -> DataFrame:
+    """``counts`` for every catalog (document, kind) with rules, 0 where it has none."""
+    base = catalog_rules(t).select("docno_i", "asset_kind").distinct()
     return base.join(counts, ["docno_i", "asset_kind"], "left").select(
-        "docno_i",
-        "asset_kind",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("covered", "with_event", "linked")],
+        "docno_i", "asset_kind", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COVERAGE]
     )
 
 
+def document_coverage(t: Tables) -> DataFrame:
+    """Per catalog (document, kind) with rules: assets covered, of those with
+    a DO event, and of those also linked."""
+    assets = with_documents(by_asset(fleet(t)), t.document_events(), "event_docs")
+    assets = with_documents(assets, t.event_effectivity_mapping.select(*PAIR), "link_docs")
+    return all_covering(t, coverage_counts(t, assets))
+
+
 def rule_match_counts(t: Tables) -> DataFrame:
     """Per rule: fleet assets it applies to and distinct stored events linked
     with it; rules matching nothing show 0."""

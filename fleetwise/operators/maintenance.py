@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import bounded_broadcast
-from fleetwise.functions.kinds import DOCUMENT_EVENT_TYPE
+from fleetwise.functions.kinds import AC, DOCUMENT_EVENT_TYPE, ROTABLE
 from fleetwise.functions.stored import stored
 from fleetwise.operators.requests import PAIR
+from fleetwise.sources.tables import Tables
 
 
 def _is_document_event() -> F.Column:
@@ -108,3 +109,50 @@ def event_status_by_document(events: DataFrame) -> DataFrame:
         F.count(F.when(status.isNull(), 1)).alias("n_unknown"),
         F.min(F.when(status.isin(*PENDING_STATUSES), F.col("created_at"))).alias("oldest_pending_at"),
     )
+
+
+# What each level of ``open_work_totals`` breaks out.
+LEVELS = {
+    "all": (),
+    "operator": ("operator_code",),
+    "type": ("operator_code", "type_code"),
+    "kind": ("operator_code", "type_code", "doc_kind"),
+    "kind_only": ("doc_kind",),
+}
+
+
+def open_work_totals(t: Tables) -> DataFrame:
+    """DO events not yet done, by the operator and type of their aircraft and the kind of
+    their document, with the subtotals of ``LEVELS``. A component's event counts for the
+    aircraft it is installed on. Columns that a level doesn't break out are null.
+
+    Events are counted per aircraft and document kind first. The subtotals then add up these
+    few rows, each of which goes to every level."""
+    first = (
+        t.maintenance_event.where(_is_document_event())
+        .groupBy(*PAIR)
+        .agg(F.min(F.struct("event_id", "status", "created_at")).alias("e"))
+        .where(~F.col("e.status").eqNullSafe("DONE"))
+    )
+    installed = t.component.select(F.col("psn").alias("asset_id"), F.col("installed_on").alias("aircraftno_i"))
+    of_components = first.where(F.col("asset_kind") == ROTABLE.code).join(installed, "asset_id")
+    of_aircraft = first.where(F.col("asset_kind") == AC.code).withColumn("aircraftno_i", F.col("asset_id"))
+    kinds = bounded_broadcast(t.maintenance_document.select("docno_i", "doc_kind"))
+    per_aircraft = (
+        of_aircraft.unionByName(of_components)
+        .join(kinds, "docno_i", "left")
+        .groupBy("aircraftno_i", "doc_kind")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("e.created_at").alias("oldest"))
+        .join(t.aircraft.select("aircraftno_i", "operator_code", "type_code"), "aircraftno_i")
+    )
+    columns = LEVELS["kind"]
+    levels = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), *[(F.col(c) if c in shown else F.lit(None).cast("string")).alias(c) for c in columns])
+        for level, shown in LEVELS.items()
+    ]))
+    # an aircraft has one row for each of its document kinds: count it once
+    counted = per_aircraft.select("aircraftno_i", "n", "oldest", levels.alias("l")).select("aircraftno_i", "n", "oldest", "l.*")
+    once = counted.groupBy("level", *columns, "aircraftno_i").agg(F.sum("n").alias("n"), F.min("oldest").alias("oldest"))
+    return once.groupBy("level", *columns).agg(
+        F.sum("n").alias("open_events"), F.count(F.lit(1)).alias("n_aircraft"), F.min("oldest").alias("oldest_created_at")
+    )

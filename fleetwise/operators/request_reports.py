@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions.joins import bounded_broadcast, skew_aware_join
 from fleetwise.functions.kinds import DOCUMENT_EVENT_TYPE, KINDS
-from fleetwise.operators.requests import pair_stats, request_rows, validate, valid_pairs
+from fleetwise.operators.requests import PAIR, pair_stats, request_rows, validate, valid_pairs
 from fleetwise.sources.tables import Tables
 
 
@@ -150,3 +150,83 @@ def daily_request_volume(t: Tables) -> DataFrame:
     return daily_volume_parts(rows).join(pairs, ["asset_kind", "day"]).select(
         "asset_kind", "day", "n_rows", "n_pairs", "n_late"
     )
+
+
+def requests_by_replacement_in_force(t: Tables, replacements: DataFrame) -> DataFrame:
+    """Requests for documents that had been replaced when the request was made, with the
+    replacement record then in force: the latest by then, of equal ones the one with the
+    greatest id. Copies of a request count once.
+
+    Each record is in force until the next one of its document, so every request meets at
+    most one. The records are few and broadcast (size checked): a document that is requested
+    very often doesn't gather in one task."""
+    following = Window.partitionBy("docno_i").orderBy("recorded_at", "replacement_id")
+    records = replacements.select(
+        F.col("docno_i").alias("replaced"), "replacement_id", "replaced_by", "recorded_at",
+        F.lead("recorded_at").over(following).alias("until"),
+    )
+    in_force = (
+        (F.col("docno_i") == F.col("replaced"))
+        & (F.col("recorded_at") <= F.col("requested_at"))
+        & (F.col("until").isNull() | (F.col("requested_at") < F.col("until")))
+    )
+    return all_request_rows(t).join(bounded_broadcast(records), in_force).select(
+        "asset_kind", "request_id", "asset_id", "docno_i", "replacement_id", "replaced_by"
+    ).dropDuplicates(["asset_kind", "request_id"])
+
+
+def request_backlog_by_day(t: Tables) -> DataFrame:
+    """Per asset kind and day: requested pairs that began to wait for their DO event
+    (entered), got it (cleared) and were still waiting at its end (backlog).
+
+    Pairs whose event came no later than the first request never waited. Counts are summed
+    per day before the running total, which then reads one row for each day of a kind."""
+    days = []
+    for kd in KINDS:
+        valid = validate(t, kd, pair_stats(kd, t.requests(kd))).valid
+        opened = (
+            t.maintenance_event.where((F.col("event_type") == DOCUMENT_EVENT_TYPE) & (F.col("asset_kind") == kd.code))
+            .groupBy("asset_id", "docno_i")
+            .agg(F.min("created_at").alias("opened_at"))
+        )
+        waited = F.col("opened_at").isNull() | (F.col("opened_at") > F.col("first_requested_at"))
+        day = F.explode(F.array(
+            F.struct(utc_day(F.col("first_requested_at")).alias("day"), F.lit(1).alias("entered"), F.lit(0).alias("cleared")),
+            F.struct(utc_day(F.col("opened_at")).alias("day"), F.lit(0).alias("entered"), F.lit(1).alias("cleared")),
+        ))
+        days.append(valid.join(opened, ["asset_id", "docno_i"], "left").where(waited).select("asset_kind", day.alias("d")))
+    counts = _union(days).where("d.day is not null").groupBy("asset_kind", "d.day").agg(
+        F.sum("d.entered").alias("entered"), F.sum("d.cleared").alias("cleared")
+    )
+    following = F.lead("day").over(Window.partitionBy("asset_kind").orderBy("day"))
+    # a day without change repeats the backlog of the last day with one
+    quiet = F.when(following.isNull(), F.array("day")).otherwise(F.sequence("day", F.date_sub(following, 1)))
+    changed = F.col("each") == F.col("day")
+    return (
+        counts.select("*", F.sum(F.col("entered") - F.col("cleared")).over(Window.partitionBy("asset_kind").orderBy("day")).alias("backlog"), quiet.alias("days"))
+        .select("*", F.explode("days").alias("each"))
+        .select("asset_kind", F.col("each").alias("day"), *[F.when(changed, F.col(c)).otherwise(0).alias(c) for c in ("entered", "cleared")], "backlog")
+    )
+
+
+# 2^14 places: a standard error of 0.8 %, so 5 % is six of them.
+SKETCH_SIZE = 14
+
+
+def monthly_asset_sketches(t: Tables) -> DataFrame:
+    """A mergeable summary of the distinct assets that valid requests name, per document,
+    kind and UTC month. Copies and later summaries of the same requests change nothing."""
+    parts = []
+    for kd in KINDS:
+        month = F.trunc(utc_day(F.col("requested_at")), "month")
+        rows = request_rows(kd, t.requests(kd)).select(*PAIR, month.alias("month")).dropDuplicates()
+        parts.append(validate(t, kd, rows).valid)
+    return _union(parts).groupBy("docno_i", "asset_kind", "month").agg(F.hll_sketch_agg("asset_id", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def assets_in_period(sketches: DataFrame, first, after) -> DataFrame:
+    """Estimated distinct assets per document and kind in the months from ``first`` to before
+    ``after``, from ``monthly_asset_sketches`` alone."""
+    months = sketches.where((F.col("month") >= F.lit(first).cast("date")) & (F.col("month") < F.lit(after).cast("date")))
+    merged = months.groupBy("docno_i", "asset_kind").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("docno_i", "asset_kind", F.hll_sketch_estimate("sketch").cast("double").alias("approx_assets"))

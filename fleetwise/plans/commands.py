@@ -10,14 +10,15 @@ location a cluster names for job state.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.functions.kinds import AC, ROTABLE, kind
 from fleetwise.functions.stored import checkpoint_root, stored
-from fleetwise.operators import audit, documents, maintenance, request_reports, requests
-from fleetwise.plans import jobs, transfer
+from fleetwise.operators import audit, documents, maintenance, ranges, request_reports, requests
+from fleetwise.plans import coverage, jobs, transfer
 from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import key_problems, load_tables, read_table
 
@@ -119,6 +120,23 @@ def superseding_document_links(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def effectivity_range_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.effectivity_range_conflicts(_read(spark, root, "effectivity"))
+
+
+def open_work_totals(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.open_work_totals(load_tables(spark, root))
+
+
+def requests_by_replacement_in_force(spark: SparkSession, root: str) -> DataFrame:
+    replacements = _read(spark, root, "document_replacement")
+    return request_reports.requests_by_replacement_in_force(load_tables(spark, root), replacements)
+
+
+def request_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return request_reports.request_backlog_by_day(load_tables(spark, root))
+
+
 def asset_applicable_documents(spark: SparkSession, root: str, p_asset_kind: str, p_asset_id: int) -> DataFrame:
     return audit.asset_applicable_documents(load_tables(spark, root), kind(p_asset_kind), p_asset_id)
 
@@ -217,6 +235,23 @@ def transfer_superseded_work(spark, root, warehouse=None) -> DataFrame:
     return transfer.transfer_superseded_work(open_store(spark, root, warehouse))
 
 
+def document_coverage_changes(
+    spark: SparkSession, root: str, p_since: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), warehouse: str | None = None
+) -> DataFrame:
+    return coverage.document_coverage_changes(open_store(spark, root, warehouse), p_since)
+
+
+def requested_assets_by_period(
+    spark: SparkSession, root: str, p_from: str = "2025-01-01", p_to: str = "2026-01-01", warehouse: str | None = None
+) -> DataFrame:
+    """Estimated distinct assets requested per document from month ``p_from`` to before
+    ``p_to``. A warehouse without monthly summaries gets them first."""
+    store = open_store(spark, root, warehouse)
+    if not store.state("monthly_assets"):
+        jobs.summarize_requests(store)
+    return request_reports.assets_in_period(store.read("monthly_assets"), p_from, p_to)
+
+
 def refresh_changed_asset_links(spark, root, p_since, warehouse=None) -> DataFrame:
     return jobs.refresh_changed_asset_links(open_store(spark, root, warehouse), p_since)
 

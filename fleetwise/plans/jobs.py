@@ -23,6 +23,7 @@ from fleetwise.operators.audit import fleet_links
 from fleetwise.operators.effectivity import LINK, changed_links, link_requested, map_effectivity, rebuild_mapping
 from fleetwise.operators.events import EVENT_COLUMNS, missing_events
 from fleetwise.operators.maintenance import RETIRED_DOCUMENT_STATUSES, compact_events
+from fleetwise.operators.request_reports import monthly_asset_sketches
 from fleetwise.operators.requests import PAIR, checked, distinct_pairs, divided, single_request
 from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import check_keys
@@ -264,6 +265,21 @@ def init_events_for_window(store: TableStore, p_from, p_to, by: str = WRITER) ->
     return out[0].unionByName(out[1])
 
 
+def summarize_requests(store: TableStore, p_from=None, p_to=None, tag: str | None = None) -> None:
+    """Add the requests received in [p_from, p_to), by default all, to the stored monthly
+    summaries. Summarizing a request twice changes nothing."""
+    t = store.tables()
+    requests = {}
+    for k in KINDS:
+        rows = t.requests(k)
+        if p_from is not None:
+            rows = rows.where(F.col("received_at") >= F.lit(p_from).cast("timestamp"))
+        if p_to is not None:
+            rows = rows.where(F.col("received_at") < F.lit(p_to).cast("timestamp"))
+        requests[k.requests_table] = rows
+    store.append("monthly_assets", monthly_asset_sketches(t.with_tables(**requests)), tag)
+
+
 def dedupe_event_table(store: TableStore) -> DataFrame:
     """Rewrite maintenance_event with one row per DO natural key (least
     event_id); readers switch atomically. Returns the new table."""

@@ -5,6 +5,8 @@ columns or types differ fails the load (see ``tables.read_table``).
 """
 
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -145,6 +147,52 @@ TRANSFERRED_WORK = _struct(
     ("n_rules", LongType()),
 )
 
+# Distinct assets requested per document, kind and month, as mergeable sketches.
+MONTHLY_ASSETS = _struct(
+    ("docno_i", LongType()),
+    ("asset_kind", StringType()),
+    ("month", DateType()),
+    ("sketch", BinaryType()),
+)
+
+# Valid requests seen by the monitor of request bursts.
+SEEN_REQUESTS = _struct(
+    ("asset_kind", StringType()),
+    ("asset_id", LongType()),
+    ("docno_i", LongType()),
+    ("request_id", LongType()),
+    ("requested_at", TimestampType()),
+)
+
+# Alerts of requests that waited too long for their event.
+OVERDUE_REQUESTS = _struct(
+    ("asset_kind", StringType()),
+    ("asset_id", LongType()),
+    ("docno_i", LongType()),
+    ("due_at", TimestampType()),
+)
+
+# What the stored coverage report knows of each asset; the highest version counts.
+COVERED_ASSET = _struct(
+    ("asset_kind", StringType()),
+    ("asset_id", LongType()),
+    ("version", LongType()),
+    ("known", BooleanType()),
+    ("type_code", StringType()),
+    ("serial_no", LongType()),
+    ("event_docs", ArrayType(LongType())),
+    ("link_docs", ArrayType(LongType())),
+)
+
+# By how much each update changed the counts of the stored coverage report.
+COVERAGE_CHANGE = _struct(
+    ("docno_i", LongType()),
+    ("asset_kind", StringType()),
+    ("covered", LongType()),
+    ("with_event", LongType()),
+    ("linked", LongType()),
+)
+
 # Table name -> declared schema, for every table the jobs read or write.
 SCHEMAS = {
     "maintenance_document": MAINTENANCE_DOCUMENT,
@@ -160,6 +208,11 @@ SCHEMAS = {
     "request_day_volume": REQUEST_DAY_VOLUME,
     "request_day_pairs": REQUEST_DAY_PAIRS,
     "transferred_work": TRANSFERRED_WORK,
+    "monthly_assets": MONTHLY_ASSETS,
+    "seen_requests": SEEN_REQUESTS,
+    "overdue_requests": OVERDUE_REQUESTS,
+    "covered_asset": COVERED_ASSET,
+    "coverage_change": COVERAGE_CHANGE,
 }
 
 # Key columns per table. Requests are keyed by request_id (equal ids are

@@ -69,7 +69,8 @@ BATCH = [
     "redundant_requests", "approx_assets_per_document", "daily_request_volume",
     "stale_open_events", "event_status_by_document", "retired_document_requests",
     "aircraft_document_status", "document_revision_gaps", "superseding_document_links",
-    "release_new_documents", "refresh_changed_asset_links",
+    "release_new_documents", "refresh_changed_asset_links", "effectivity_range_conflicts", "open_work_totals",
+    "requests_by_replacement_in_force", "request_backlog_by_day", "document_coverage_changes",
 ]
 
 

@@ -111,6 +111,36 @@ def event_status_by_document(events: DataFrame) -> DataFrame:
     )
 
 
+def first_events(events: DataFrame) -> DataFrame:
+    """Each DO key with its earliest event as ``e`` (event_id, status, created_at)."""
+    keys = events.where(_is_document_event()).groupBy(*PAIR)
+    return keys.agg(F.min(F.struct("event_id", "status", "created_at")).alias("e"))
+
+
+def with_aircraft(t: Tables, events: DataFrame) -> DataFrame:
+    """``events`` with the aircraft that each belongs to: itself, or the one that the
+    component is installed on."""
+    installed = t.component.select(F.col("psn").alias("asset_id"), F.col("installed_on").alias("aircraftno_i"))
+    of_aircraft = events.where(F.col("asset_kind") == AC.code).withColumn("aircraftno_i", F.col("asset_id"))
+    return of_aircraft.unionByName(events.where(F.col("asset_kind") == ROTABLE.code).join(installed, "asset_id"))
+
+
+def aircraft_records(t: Tables) -> DataFrame:
+    """One nested record per aircraft: its installed components by number, and the DO events
+    of both in the order in which they were created, each key once."""
+    component = F.struct("psn", "part_number", "serial_no")
+    components = t.component.where("installed_on is not null").groupBy(F.col("installed_on").alias("aircraftno_i"))
+    references = bounded_broadcast(t.maintenance_document.select("docno_i", "doc_ref"))
+    event = F.struct("e.created_at", "e.event_id", *PAIR, "doc_ref", "e.status")
+    events = with_aircraft(t, first_events(t.maintenance_event)).join(references, "docno_i", "left").groupBy("aircraftno_i")
+    order = ("event_id", *PAIR, "doc_ref", "status", "created_at")
+    listed = F.transform(F.array_sort(F.collect_list(event)), lambda e: F.struct(*[e[c].alias(c) for c in order]))
+    rows = t.aircraft.select("aircraftno_i", "operator_code", "registration")
+    rows = rows.join(components.agg(F.array_sort(F.collect_list(component)).alias("components")), "aircraftno_i", "left")
+    rows = rows.join(events.agg(listed.alias("events")), "aircraftno_i", "left")
+    return rows.withColumns({c: F.coalesce(F.col(c), F.array().cast(rows.schema[c].dataType)) for c in ("components", "events")})
+
+
 # What each level of ``open_work_totals`` breaks out.
 LEVELS = {
     "all": (),
@@ -128,18 +158,10 @@ def open_work_totals(t: Tables) -> DataFrame:
 
     Events are counted per aircraft and document kind first. The subtotals then add up these
     few rows, each of which goes to every level."""
-    first = (
-        t.maintenance_event.where(_is_document_event())
-        .groupBy(*PAIR)
-        .agg(F.min(F.struct("event_id", "status", "created_at")).alias("e"))
-        .where(~F.col("e.status").eqNullSafe("DONE"))
-    )
-    installed = t.component.select(F.col("psn").alias("asset_id"), F.col("installed_on").alias("aircraftno_i"))
-    of_components = first.where(F.col("asset_kind") == ROTABLE.code).join(installed, "asset_id")
-    of_aircraft = first.where(F.col("asset_kind") == AC.code).withColumn("aircraftno_i", F.col("asset_id"))
+    still_open = first_events(t.maintenance_event).where(~F.col("e.status").eqNullSafe("DONE"))
     kinds = bounded_broadcast(t.maintenance_document.select("docno_i", "doc_kind"))
     per_aircraft = (
-        of_aircraft.unionByName(of_components)
+        with_aircraft(t, still_open)
         .join(kinds, "docno_i", "left")
         .groupBy("aircraftno_i", "doc_kind")
         .agg(F.count(F.lit(1)).alias("n"), F.min("e.created_at").alias("oldest"))

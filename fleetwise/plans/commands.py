@@ -14,11 +14,12 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwise.functions.kinds import AC, ROTABLE, kind
 from fleetwise.functions.stored import checkpoint_root, stored
 from fleetwise.operators import audit, documents, maintenance, ranges, request_reports, requests
-from fleetwise.plans import coverage, jobs, transfer
+from fleetwise.plans import corrections, coverage, jobs, transfer
 from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import key_problems, load_tables, read_table
 
@@ -252,6 +253,25 @@ def requested_assets_by_period(
     return request_reports.assets_in_period(store.read("monthly_assets"), p_from, p_to)
 
 
+def repair_type_codes(spark, root, warehouse=None) -> DataFrame:
+    return corrections.repair_type_codes(open_store(spark, root, warehouse))
+
+
+def withdraw_event_load(
+    spark, root, p_created_by="batch_loader", p_from="2024-01-01 00:00:00+00:00", p_to="2025-01-01 00:00:00+00:00", warehouse=None
+) -> DataFrame:
+    return corrections.withdraw_event_load(open_store(spark, root, warehouse), p_created_by, p_from, p_to)
+
+
+def export_aircraft_records(spark, root, warehouse=None) -> DataFrame:
+    """Write a nested record for each aircraft to the table ``aircraft_record``, which has a
+    folder for each operator. A further export takes the place of the earlier one."""
+    store = open_store(spark, root, warehouse)
+    records = maintenance.aircraft_records(store.tables())
+    store.rewrite("aircraft_record", lambda: records.withColumn("operator", F.col("operator_code")))
+    return store.read("aircraft_record").drop("operator")
+
+
 def refresh_changed_asset_links(spark, root, p_since, warehouse=None) -> DataFrame:
     return jobs.refresh_changed_asset_links(open_store(spark, root, warehouse), p_since)
 

@@ -193,6 +193,27 @@ COVERAGE_CHANGE = _struct(
     ("linked", LongType()),
 )
 
+# Nested records to hand over, in a folder for each operator.
+AIRCRAFT_RECORD = _struct(
+    ("operator", StringType()),
+    ("aircraftno_i", LongType()),
+    ("operator_code", StringType()),
+    ("registration", StringType()),
+    ("components", ArrayType(_struct(("psn", LongType()), ("part_number", StringType()), ("serial_no", LongType())))),
+    ("events", ArrayType(_struct(
+        ("event_id", LongType()),
+        ("asset_kind", StringType()),
+        ("asset_id", LongType()),
+        ("docno_i", LongType()),
+        ("doc_ref", StringType()),
+        ("status", StringType()),
+        ("created_at", TimestampType()),
+    ))),
+)
+
+# Columns by which tables are divided into folders, if they have them.
+FOLDER_COLUMNS = ("asset_kind", "operator")
+
 # Table name -> declared schema, for every table the jobs read or write.
 SCHEMAS = {
     "maintenance_document": MAINTENANCE_DOCUMENT,
@@ -208,6 +229,7 @@ SCHEMAS = {
     "request_day_volume": REQUEST_DAY_VOLUME,
     "request_day_pairs": REQUEST_DAY_PAIRS,
     "transferred_work": TRANSFERRED_WORK,
+    "aircraft_record": AIRCRAFT_RECORD,
     "monthly_assets": MONTHLY_ASSETS,
     "seen_requests": SEEN_REQUESTS,
     "overdue_requests": OVERDUE_REQUESTS,

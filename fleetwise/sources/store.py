@@ -30,7 +30,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.sources.schemas import SCHEMAS
+from fleetwise.sources.schemas import FOLDER_COLUMNS, SCHEMAS
 from fleetwise.sources.tables import Tables, read_table
 
 REWRITTEN = "rewritten"  # the tag of commits that hold the whole table
@@ -152,10 +152,9 @@ class TableStore:
         staging = f"{self.root}/{name}/_staging/{uuid.uuid4().hex}"
         schema = SCHEMAS[name]
         writer = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write
-        if "asset_kind" in schema.fieldNames():
-            # Every job filters on one asset kind; partition directories let
-            # the scans skip the other kind's files.
-            writer = writer.partitionBy("asset_kind")
+        # Every job filters on one asset kind; partition directories let the
+        # scans skip the other kind's files.
+        writer = writer.partitionBy(*[c for c in FOLDER_COLUMNS if c in schema.fieldNames()])
         writer.parquet(f"{staging}/batch={tag}")
         return staging
 

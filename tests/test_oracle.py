@@ -71,6 +71,7 @@ BATCH = [
     "aircraft_document_status", "document_revision_gaps", "superseding_document_links",
     "release_new_documents", "refresh_changed_asset_links", "effectivity_range_conflicts", "open_work_totals",
     "requests_by_replacement_in_force", "request_backlog_by_day", "document_coverage_changes",
+    "repair_type_codes", "withdraw_event_load", "export_aircraft_records",
 ]
 
 

@@ -39,4 +39,4 @@ def test_conflicts_equal_a_count_at_every_number(spark):
     top = (1 << 63) - 1
     edge = [(1, 1, "AC", None, -top - 1, top), (2, 1, "AC", None, top, None)]
     row = effectivity_range_conflicts(frame(spark, "effectivity", columns, edge)).collect()
-    assert [tuple(r[3:]) for r in row] == [("overlap", top, None, [1, 2])] or [tuple(r[3:]) for r in row] == [("overlap", top, top, [1, 2])]
+    assert [tuple(r[3:]) for r in row] == [("overlap", top, top, [1, 2])]

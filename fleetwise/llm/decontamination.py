@@ -6,9 +6,13 @@ directions in which they vary most: the vectors are multiplied with a few random
 back, summed over all tasks, and the sum is decomposed. What passages share by topic and
 phrase stays close in that space even if single words are replaced.
 
-**Search.** A document is covered by windows of about a benchmark text's length. Those whose
-cosine with it is at least ``COSINE``, and that reach ``MASS`` of its length in its direction,
-are candidates.
+**Weights.** A word weighs more the fewer contexts it has, its two neighbours. Copies of a
+text add no contexts, so a benchmark text keeps its weight if a third of all documents hold it.
+
+**Search.** A benchmark text is cut into parts of up to ``PART`` words, and a document is
+covered by windows of about a part's length. Those whose cosine with it is at least
+``COSINE``, and that reach ``MASS`` of its length in its direction, are candidates. The place
+is then widened to the whole benchmark text.
 
 **Checks.** The longest common subsequence of words must have ``COMMON`` of the benchmark
 text's words. Unless it has nearly all (``NEARLY``), it must also have half of the answer's:
@@ -27,9 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.llm.frames import slices
-from fleetwise.llm.words import Words, split, text_bytes
+from fleetwise.llm.words import Words, mix, split, text_bytes
 
 RANK = 48
+PART = 400  # words of a benchmark text that are searched together
+RECENT = 1 << 18  # contexts of words that a task remembers
+WINDOWS = 8192  # windows that are compared at once
 COMMON_WORD = 4.0
 MASS = 0.6
 STEP = 8
@@ -78,9 +85,17 @@ class Benchmark:
         few = [x for x in items if np.isin(x, rare).sum() < 3]
         return cls(ids, items, answers, np.unique(np.concatenate([rare, *few])))
 
-    def steps(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def parts(self) -> list[tuple[int, int, int]]:
+        """(item, begin, end) of the parts into which items are cut, of about equal length."""
+        out = []
+        for i, item in enumerate(self.items):
+            ends = np.linspace(0, len(item), -(-len(item) // PART) + 1).astype(int).tolist()
+            out += [(i, *ends[j : j + 2]) for j in range(len(ends) - 1)]
+        return out
+
+    def steps(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Texts are cut into steps of ``STEP`` words. Returns the first step of each text,
-        with the end added, and for each known word its number and its step."""
+        with the end added, and for each known word its number, its step and its place."""
         count = -(-np.diff(words.first) // STEP)
         first = np.concatenate([[0], np.cumsum(count)])
         maybe = np.zeros(1 << 20, dtype=bool)
@@ -90,7 +105,7 @@ class Benchmark:
         known = self.vocabulary[np.minimum(word, len(self.vocabulary) - 1)] == words.hash[at]
         at, word = at[known], word[known]
         text = words.text[at]
-        return first, word, first[text] + (at - words.first[text]) // STEP
+        return first, word, first[text] + (at - words.first[text]) // STEP, at
 
 
 def sum_rows(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -107,9 +122,10 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, rank: int) -> np.ndarray
     directions of a randomised singular value decomposition of all passages (four steps
     each), scaled so that each direction counts alike.
 
-    One pass multiplies the passages with random vectors and back, and counts how many
-    steps have each word. Words in more than one of ``e ** COMMON_WORD`` steps weigh
-    nothing."""
+    One pass multiplies the passages with random vectors and back, and counts the contexts of
+    each word. Words in a context met a short while ago are left out of both, or else the
+    leading directions would be those in which copies of one text differ. Words with more than
+    one context for each ``e ** COMMON_WORD`` steps weigh nothing."""
     size = len(benchmark.vocabulary)
     rank = min(rank, size)
     chance = np.random.default_rng(0).normal(size=(size, rank)).astype(np.float32)
@@ -117,9 +133,18 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, rank: int) -> np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros((size + 1, rank + 1))  # the last row counts the steps
+        recent = np.zeros(RECENT, dtype=np.uint64)
         for part in slices(batches, "text"):
-            first, word, step = benchmark.steps(plain_words(part.column("text")))
-            out[:size, 0] += np.bincount(np.unique(step * size + word) % size, minlength=size)
+            words = plain_words(part.column("text"))
+            first, word, step, at = benchmark.steps(words)
+            around = np.concatenate([[0], words.hash, [0]]).astype(np.uint64)
+            context, one = np.unique(mix(around[at] ^ mix(around[at + 1] ^ mix(around[at + 2]))), return_index=True)
+            slot = (context & np.uint64(RECENT - 1)).astype(np.int64)
+            new = recent[slot] != context
+            recent[slot] = context
+            one = np.sort(one[new])  # repeated words say nothing new of how passages vary
+            word, step = word[one], step[one]
+            out[:size, 0] += np.bincount(word, minlength=size)
             out[size, 0] += first[-1]
             passage = step // 4
             there = sum_rows(chance[word], passage, int(first[-1]) // 4 + 1)
@@ -180,46 +205,61 @@ def find_leaks(docs: DataFrame, items: DataFrame, rank: int = RANK) -> DataFrame
     if not benchmark.ids:
         return docs.sparkSession.createDataFrame([], schema)
     space = latent_space(docs, benchmark, rank)
-    known = [np.searchsorted(benchmark.vocabulary, x[np.isin(x, benchmark.vocabulary)]) for x in benchmark.items]
+    parts = benchmark.parts()
+    texts = [benchmark.items[i][begin:end] for i, begin, end in parts]
+    known = [np.searchsorted(benchmark.vocabulary, x[np.isin(x, benchmark.vocabulary)]) for x in texts]
     own = np.stack([space[x].sum(axis=0) for x in known])
     mass = np.maximum(np.linalg.norm(own, axis=1), 1e-9)
     own /= mass[:, None]
     places = [places_of(x.tolist()) for x in benchmark.items]
-    # wherever an item begins, a window of its width holds all of it
-    steps = [-(-len(x) // STEP) + 1 for x in benchmark.items]
+    # wherever a part begins, a window of its width holds all of it
+    steps = [-(-len(x) // STEP) + 1 for x in texts]
     width = np.minimum(np.searchsorted(WIDTHS, steps), len(WIDTHS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = plain_words(part.column("text"))
-            first, word, step = benchmark.steps(words)
+            first, word, step, _ = benchmark.steps(words)
             total = int(first[-1])
             sums = np.zeros((total + 1, space.shape[1]), dtype=np.float32)
             np.cumsum(sum_rows(space[word], step, total), axis=0, out=sums[1:], dtype=np.float32)
             text = np.repeat(np.arange(part.num_rows), np.diff(first))
-            rows = []
+            rows, whole = [], {}
             for kind in np.unique(width):
                 stop = np.minimum(np.arange(total) + WIDTHS[kind], first[text + 1])
                 window = sums[stop] - sums[:-1]
                 reach = np.sqrt(np.einsum("ij,ij->i", window, window))
                 chosen = np.flatnonzero(width == kind)
                 heavy = np.flatnonzero(reach >= MASS * mass[chosen].min())
-                along = own[chosen] @ window[heavy].T
-                least = np.maximum(COSINE * reach[heavy], MASS * mass[chosen, None])
-                item, at = np.nonzero(along >= least)
-                cosine = along[item, at] / reach[heavy[at]]
-                at = heavy[at]
+                hits = []
+                for low in range(0, len(heavy), WINDOWS):
+                    some = heavy[low : low + WINDOWS]
+                    along = own[chosen] @ window[some].T
+                    item, at = np.nonzero(along >= np.maximum(COSINE * reach[some], MASS * mass[chosen, None]))
+                    hits.append((item, some[at], along[item, at] / reach[some[at]]))
+                if not hits:
+                    continue
+                item, at, cosine = map(np.concatenate, zip(*hits, strict=True))
+                order = np.lexsort((at, item))
+                item, at, cosine = item[order], at[order], cosine[order]
                 # neighbouring windows are one place
                 new = np.ones(len(at), dtype=bool)
                 new[1:] = (item[1:] != item[:-1]) | (at[1:] > at[:-1] + 1) | (text[at[1:]] != text[at[:-1]])
                 begin = np.flatnonzero(new)
                 end = np.append(begin[1:], len(at))[: len(begin)]
                 for i, j in zip(begin.tolist(), end.tolist(), strict=True):
-                    which, doc = int(chosen[item[i]]), int(text[at[i]])
+                    (which, before, end_of_part), doc = parts[chosen[item[i]]], int(text[at[i]])
                     low, high = words.first[doc], words.first[doc + 1]
-                    start = int(max(low, low + (at[i] - first[doc] - 1) * STEP))
-                    last = int(min(high, low + (stop[at[j - 1]] - first[doc] + 1) * STEP))
                     length = len(benchmark.items[which])
+                    # the rest of a long text, which may have a tenth more words here
+                    before, after = before * 11 // 10, (length - end_of_part) * 11 // 10
+                    start = int(max(low, low + (at[i] - first[doc] - 1) * STEP - before))
+                    last = int(min(high, low + (stop[at[j - 1]] - first[doc] + 1) * STEP + after))
+                    seen = whole.setdefault((doc, which), [])
+                    if any(min(last, y) - max(start, x) > length // 2 for x, y in seen):
+                        continue  # another part of a long text has found this place
+                    if before or after:
+                        seen.append((start, last))
                     found = common_subsequence(places[which], length, words.hash[start:last].tolist())
                     if enough(found, length, benchmark.answers[which]):
                         best = float(cosine[i:j].max())

@@ -240,7 +240,8 @@ class Encoder:
 
     No token of a byte-level vocabulary reaches across a space that follows a
     visible character, so texts are cut there and each distinct part is encoded
-    once. Texts with a space after white space are encoded whole."""
+    once. Texts with a space after white space, or that hold the name of a special token, are
+    encoded whole."""
 
     WHITE = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
 
@@ -249,7 +250,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = [*self.WHITE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes] = {}
         # A control character that is part of no other token parts words from each
         # other. Byte-level vocabularies write control byte c as chr(256 + c).
@@ -279,7 +280,7 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         parts = [
-            None if any(w in text for w in self.WHITE) else text.split(" ") for text in texts
+            None if any(w in text for w in self.whole) else text.split(" ") for text in texts
         ]
         heads = self.encode([t if p is None else p[0] for t, p in zip(texts, parts, strict=True)])
         if len(self.known) > CACHED_WORDS:

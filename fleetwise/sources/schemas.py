@@ -164,6 +164,17 @@ SEEN_REQUESTS = _struct(
     ("requested_at", TimestampType()),
 )
 
+# When requested pairs fall due, and the latest time at which any of their requests does.
+# Batches are numbered.
+REQUEST_TIMERS = _struct(
+    ("asset_kind", StringType()),
+    ("asset_id", LongType()),
+    ("docno_i", LongType()),
+    ("due_at", TimestampType()),
+    ("last_due_at", TimestampType()),
+    ("number", LongType()),
+)
+
 # Alerts of requests that waited too long for their event.
 OVERDUE_REQUESTS = _struct(
     ("asset_kind", StringType()),
@@ -233,6 +244,7 @@ SCHEMAS = {
     "monthly_assets": MONTHLY_ASSETS,
     "seen_requests": SEEN_REQUESTS,
     "overdue_requests": OVERDUE_REQUESTS,
+    "request_timers": REQUEST_TIMERS,
     "covered_asset": COVERED_ASSET,
     "coverage_change": COVERAGE_CHANGE,
 }

@@ -41,7 +41,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines. Those that had text and lost all of it go, as
     each of their lines stands elsewhere."""
     found = lines.drop_repeated_lines(docs)
-    emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"(?U)\S")
     size = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return found.where(~F.coalesce(emptied, F.lit(False))).withColumns(size).select(docs.columns)
 

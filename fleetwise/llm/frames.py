@@ -5,17 +5,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
-SLOTS = 1 << 20
+FILTER_WORDS = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,16 +39,41 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As ``checkpointed``, as a Parquet table: smaller, and steps read only the columns
+    that they use."""
+    path = f"{shared_folder(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def narrowed(df: DataFrame, column: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose ``column`` may be in ``ids`` (first column), or with
     ``left_anti`` those where it can't be.
 
-    What is broadcast are the ids' hash slots, at most ``SLOTS`` of them, so its size is
-    bounded for any input. Ahead of a join this keeps rows without a partner, and their
-    texts, out of the shuffle."""
-    slots = ids.select(F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(SLOTS)).alias("slot_"))
-    slot = F.pmod(F.xxhash64(df[column]), F.lit(SLOTS))
-    return df.join(F.broadcast(slots.distinct()), slot == F.col("slot_"), how)
+    What is broadcast is a Bloom filter with one hash function: at most ``FILTER_WORDS``
+    rows of 64 bits, so its size is bounded for any input. With 5 million ids it lets 7 %
+    of the other rows through. Ahead of a join this keeps rows without a partner, and
+    their texts, out of the shuffle."""
+
+    def place(value: Column) -> tuple[Column, Column]:
+        key = F.xxhash64(value)
+        bit = F.shiftrightunsigned(key, 58).cast("int")
+        return F.pmod(key, F.lit(FILTER_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+    word, bit = place(F.col(ids.columns[0]))
+    words = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    word, bit = place(df[column])
+    held = (word == words["word"]) & (words["bits"].bitwiseAND(bit) != 0)
+    return df.join(F.broadcast(words), held, how)
 
 
 def slices(

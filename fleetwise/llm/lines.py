@@ -7,9 +7,14 @@ and each place keeps its smallest. A place without shingles takes the value of a
 a fixed order names.
 
 **Banding.** Lines that agree in all places of one of ``BANDS`` bands are candidates:
-99.7 % of those with a similarity of 0.8, and nearly all above. The lines of a band are
-compared with each other on their full shingle sets. Links then form components, of which
-one line is kept: the first by document id and line number.
+99.7 % of those with a similarity of 0.8, and nearly all above. Bands travel packed, many to
+a row, to the *bucket* that their hash names, where sorting brings equal ones together.
+
+**Comparison.** Candidates that hang together over any bands are compared with each other on
+their full shingle sets, if they fit one block; so each text is sent and read once. Larger
+sets of candidates, which chance holds together in large tables, are compared band by band.
+Links then form components, of which one line is kept: the first by document id and line
+number.
 
 **Short lines.** Lines under ``MIN_CHARS`` characters, such as those of menus, have too few
 shingles to tell a near repeat from another line. They are repeats only if they are equal."""
@@ -20,13 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.llm.components import components
-from fleetwise.llm.frames import checkpointed, narrowed, slices
-from fleetwise.llm.similar import verified_links
-from fleetwise.llm.words import mix, text_bytes
+from fleetwise.llm.frames import checkpointed, narrowed, slices, unused, written
+from fleetwise.llm.similar import BLOCK, verified_links
+from fleetwise.llm.words import distinct, mix, text_bytes
 
 SHINGLE = 5
 BANDS = 20
@@ -34,6 +39,10 @@ BAND = 6
 PLACES = BANDS * BAND
 MIN_CHARS = 20
 PERCENT = 80
+SIGNED_BYTES = 1 << 17
+PACKED = 1 << 20
+BUCKET = 1 << 21
+LARGE_BAND = 1024
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SHINGLE)], dtype=np.uint64)
 
 
@@ -78,7 +87,7 @@ def shingle_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles and where each text's begin, with the end added."""
     keys, row = shingle_hashes(column)
-    keys = np.unique(row.astype(np.uint64) << np.uint64(52) | keys >> np.uint64(12))
+    keys = distinct(row.astype(np.uint64) << np.uint64(52) | keys >> np.uint64(12))
     first = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(52))
     return keys & np.uint64((1 << 52) - 1), first
 
@@ -113,37 +122,133 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.xxhash64(F.lower("line")).alias("id"), "doc_id", "line_no", "line")
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, line_no) of all lines to remove."""
+def pack_bands(buckets: int):
+    """A function for mapInArrow from lines (id, line) to rows (bucket, ids, bands), each
+    with all that about ``PACKED`` bands have for one bucket."""
+
+    def packed(ids: list[np.ndarray], bands: list[np.ndarray]) -> pa.RecordBatch:
+        own, first = np.unique(np.concatenate(ids), return_index=True)  # equal lines once
+        band = np.concatenate(bands)[first].ravel()
+        bucket = (band >> np.uint64(32)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        bucket = bucket[order]
+        start = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        ends = np.append(start, len(bucket)).astype(np.int64)
+        columns = [pa.array(bucket[start].astype(np.int64))]
+        for values in (own[order // BANDS], band[order].astype(np.uint32)):
+            buffers = [None, pa.py_buffer(ends * values.itemsize), pa.py_buffer(values)]
+            columns.append(pa.Array.from_buffers(pa.large_binary(), len(start), buffers).cast(pa.binary()))
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "ids", "bands"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "line"):
-            own = line_bands(part.column("line")).astype(np.int64)
-            ends = np.arange(len(own) + 1, dtype=np.int32) * BANDS
-            lists = pa.ListArray.from_arrays(ends, own.ravel())
-            yield pa.RecordBatch.from_arrays([part.column("id"), lists], names=["id", "bands"])
+        ids, bands, held = [], [], 0
+        for part in slices(batches, "line", SIGNED_BYTES):
+            ids.append(part.column("id").to_numpy())
+            bands.append(line_bands(part.column("line")))
+            held += bands[-1].size
+            if held >= PACKED:
+                yield packed(ids, bands)
+                ids, bands, held = [], [], 0
+        if held:
+            yield packed(ids, bands)
+
+    return run
+
+
+def shared_bands(ids: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (id, band) of bands with several ids, sorted by band, and where each
+    band begins, with the end added."""
+    order = np.argsort(bands)
+    same = bands[order[1:]] == bands[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)]
+    order = order[np.lexsort((ids[order], bands[order]))]
+    ids, bands = ids[order], bands[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (bands[1:] != bands[:-1]))[: len(ids)]
+    ids, bands = ids[new], bands[new]
+    start = np.flatnonzero(np.append(True, bands[1:] != bands[:-1])[: len(ids)])
+    size = np.diff(np.append(start, len(ids)))
+    several = np.repeat(size > 1, size)
+    return ids[several], bands[several], np.append(0, np.cumsum(size[size > 1]))
+
+
+def group_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows (bucket, ids, bands), sorted by bucket, to (id, group) for each line that
+    shares a band. Bands with the same lines are one group.
+
+    When a bucket outgrows its size, the bands with very many lines are passed on as they
+    are and no longer held, so memory stays bounded."""
+
+    def out(ids: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(group.astype(np.int64))], names=["id", "group"])
 
+    def named(bands: np.ndarray) -> np.ndarray:
+        return mix(bands.astype(np.uint64) ^ np.uint64(bucket << 32))
+
+    def groups() -> pa.RecordBatch:
+        own, _, first = shared_bands(np.concatenate(ids), np.concatenate(bands))
+        if not len(own):
+            return out(own, own)
+        return out(own, np.repeat(mix(np.add.reduceat(mix(own.astype(np.uint64)), first[:-1])), np.diff(first)))
+
+    bucket, ids, bands, held, most, large = None, [], [], 0, 2 * BUCKET, np.zeros(0, np.uint32)
+    for batch in batches:
+        for key, own, band in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if key != bucket:
+                if ids:
+                    yield groups()
+                bucket, ids, bands, held, most, large = key, [], [], 0, 2 * BUCKET, np.zeros(0, np.uint32)
+            own, band = np.frombuffer(own, np.int64), np.frombuffer(band, np.uint32)
+            if len(large):
+                known = np.isin(band, large)
+                yield out(own[known], named(band[known]))
+                own, band = own[~known], band[~known]
+            ids.append(own)
+            bands.append(band)
+            held += len(own)
+            if held > most:
+                own, band = np.concatenate(ids), np.concatenate(bands)
+                shared, name, first = shared_bands(own, band)
+                size = np.diff(first)
+                many = np.repeat(size >= LARGE_BAND, size)
+                yield out(shared[many], named(name[many]))
+                large = np.append(large, name[first[:-1][size >= LARGE_BAND]])
+                rest = ~np.isin(band, large)
+                ids, bands, held = [own[rest]], [band[rest]], int(rest.sum())
+                most = max(most, 2 * held)
+    if ids:
+        yield groups()
+
+
+def candidate_lines(lines: DataFrame, n_lines: int) -> DataFrame:
+    """(id, group) for each line (id, line) that is to be compared with the others of its
+    group."""
+    buckets = n_lines * BANDS // BUCKET + 1
+    packed = lines.mapInArrow(pack_bands(buckets), "bucket long, ids binary, bands binary")
+    sorted_bands = packed.repartition("bucket").sortWithinPartitions("bucket")
+    groups = written(sorted_bands.mapInArrow(group_bands, "id long, group long").distinct())
+    first = groups.groupBy("group").agg(F.min("id").alias("a"))
+    ties = groups.join(first, "group").select("a", F.col("id").alias("b"))
+    whole = components(ties)
+    size = whole.groupBy("component").agg(F.count("*").alias("size"))
+    whole = checkpointed(whole.join(size, "component").select("id", "component", "size"))
+    small = whole.where(F.col("size") <= BLOCK).select("id", F.col("component").alias("group"))
+    return small.union(groups.join(whole.where(F.col("size") > BLOCK), "id", "left_semi"))
+
+
+def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_id, line_no) of all lines to remove."""
     lines = split_lines(docs)
-    found = checkpointed(lines.select("id", "doc_id", "line_no"))
+    found = written(lines.select("id", "doc_id", "line_no"))
     place = F.struct("doc_id", "line_no")
-    equal = checkpointed(found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    long = lines.where(F.length("line") >= min_chars).select("id", "line")
-    signed = long.mapInArrow(run, "id long, bands array<long>").dropDuplicates(["id"])
-    each = signed.select("id", F.explode("bands").alias("band"))
-    # bands with the same lines are one group
-    band = Window.partitionBy("band")
-    shared = each.select(
-        "id", F.count("*").over(band).alias("n"), F.bit_xor(F.xxhash64("id")).over(band).alias("all")
-    )
-    groups = checkpointed(shared.where("n > 1").select("id", F.xxhash64("n", "all").alias("group")).distinct())
+    equal = written(found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    long = lines.where(F.length("line") >= min_chars)
+    groups = candidate_lines(long.select("id", "line"), found.count())
 
     # the text of each candidate, from the first place where it stands
-    at = narrowed(equal, "id", groups).join(groups, "id", "left_semi").select("id", "first.*")
-    texts = narrowed(lines, "id", groups).join(at, ["id", "doc_id", "line_no"]).select(
-        "id", F.col("line").alias("text")
-    )
-    links = checkpointed(verified_links(texts, groups, shingle_sets, percent))
-    merged = components(links)
+    at = checkpointed(narrowed(equal, "id", groups).join(groups, "id").select("id", "group", "first.*"))
+    texts = long.select("id", "doc_id", "line_no", F.col("line").alias("text"))
+    links = verified_links(texts, at, shingle_sets, percent, ("id", "doc_id", "line_no"))
+    merged = components(checkpointed(links))
     known = equal.select("id", "first", "n").join(merged, "id", "left")
     known = known.where("n > 1 or component is not null").select(
         "id", "first", F.coalesce("component", "id").alias("component")
@@ -166,26 +271,27 @@ def drop_repeated_lines(
 
     Lines are similar if their shingle sets have 100 * intersection >= percent * union.
     Those under ``min_chars`` characters are similar only if they are equal apart from their
-    case. Blank lines stay, as they part paragraphs. Null texts stay null. A text that loses all its lines becomes empty. Rows with equal doc_id lose the
-    same line numbers. Columns named n_lines or n_removed are replaced."""
+    case. Blank lines stay, as they part paragraphs. Null texts stay null. A text that loses all
+    its lines becomes empty. Rows with equal doc_id lose the same line numbers. Columns named n_lines or n_removed are replaced."""
     docs = docs.drop("n_lines", "n_removed")
+    hidden = unused(docs, "gone")
     gone = checkpointed(
         repeated_lines(docs, percent, min_chars)
         .groupBy("doc_id")
-        .agg(F.collect_set("line_no").alias("gone_"))
+        .agg(F.collect_set("line_no").alias(hidden))
     )
     lines = F.split("text", "\n")
     count = F.coalesce(F.size(lines), F.lit(0))
-    stay = F.filter(lines, lambda _, i: ~F.array_contains("gone_", i))
+    stay = F.filter(lines, lambda _, i: ~F.array_contains(hidden, i))
     changed = narrowed(docs, "doc_id", gone).join(gone, "doc_id", "left")
     changed = changed.select(
         *[
-            F.when(F.col("gone_").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")).alias("text")
+            F.when(F.col(hidden).isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")).alias("text")
             if c == "text" else F.col(c)
             for c in docs.columns
         ],
         count.alias("n_lines"),
-        F.coalesce(F.size("gone_"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(hidden), F.lit(0)).alias("n_removed"),
     )
     same = narrowed(docs, "doc_id", gone, "left_anti")
     return changed.unionByName(same.select("*", count.alias("n_lines"), F.lit(0).alias("n_removed")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetwise.llm.frames import checkpointed, slices
 from fleetwise.llm.similar import linked
-from fleetwise.llm.words import mix, split, text_bytes, windows
+from fleetwise.llm.words import distinct, mix, split, text_bytes, windows
 
 PLACES = 64
 BAND = 4
@@ -40,7 +40,7 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(short):
         own = [windows_of(words.hash[words.first[i] : words.first[i + 1]]) for i in short]
         keys, text = np.concatenate([keys, own]), np.concatenate([text, short])
-    keys = np.unique(text.astype(np.uint64) << np.uint64(52) | keys & _HASH)
+    keys = distinct(text.astype(np.uint64) << np.uint64(52) | keys & _HASH)
     first = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(52))
     return keys & _HASH, first
 

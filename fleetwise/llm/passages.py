@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.llm.frames import SLICE_BYTES, checkpointed, narrowed, slices, widened
+from fleetwise.llm.frames import SLICE_BYTES, checkpointed, narrowed, slices, unused, widened
 from fleetwise.llm.words import mix, split, text_bytes, windows
 
 WINDOW = 13
@@ -188,20 +188,21 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     whole. Documents without an id keep all their words and give no repeats. Columns named
     n_words or n_removed are replaced."""
     docs = docs.drop("n_words", "n_removed")
+    hidden = unused(docs, "gone")
     gone = checkpointed(
         repeated_ranges(docs, size)
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(F.array("word", "stop"))).alias("gone_"))
+        .agg(F.flatten(F.collect_list(F.array("word", "stop"))).alias(hidden))
     )
-    changed = narrowed(docs, "doc_id", gone).join(gone, "doc_id", "left").select(*docs.columns, "gone_")
-    same = narrowed(docs, "doc_id", gone, "left_anti").withColumn("gone_", F.lit(None).cast("array<int>"))
+    changed = narrowed(docs, "doc_id", gone).join(gone, "doc_id", "left").select(*docs.columns, hidden)
+    same = narrowed(docs, "doc_id", gone, "left_anti").withColumn(hidden, F.lit(None).cast("array<int>"))
     columns, schema = docs.columns, widened(docs, "n_words long, n_removed long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             texts, n_words, n_removed = [], [], []
             column = part.column("text").cast(pa.binary())
-            for text, ranges in zip(column.to_pylist(), part.column("gone_"), strict=True):
+            for text, ranges in zip(column.to_pylist(), part.column(hidden), strict=True):
                 words = (text or b"").split()
                 n_words.append(len(words))
                 if ranges.is_valid:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.llm.frames import checkpointed, slices, widened
-from fleetwise.llm.words import mix, split, text_bytes
+from fleetwise.llm.words import distinct, mix, split, text_bytes
 
 BUCKETS = 1 << 16
 ORDERS = 5
@@ -66,11 +66,11 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             break
         keys = keys[:n] << np.uint64(8) | symbols[order - 1 :]
         inside = text[:n] == text[order - 1 :]
-        once = np.unique(text[:n][inside].astype(np.uint64) << np.uint64(44) | keys[inside])
+        once = distinct(text[:n][inside].astype(np.uint64) << np.uint64(44) | keys[inside])
         gram = mix((once & np.uint64((1 << 44) - 1)) * np.uint64(8) + np.uint64(order))
         bucket = (gram % np.uint64(BUCKETS)).astype(np.int64)
         found.append((once >> np.uint64(44)).astype(np.int64) * BUCKETS + bucket)
-    keys = np.unique(np.concatenate(found))
+    keys = distinct(np.concatenate(found))
     return keys % BUCKETS, np.searchsorted(keys // BUCKETS, np.arange(rows + 1))
 
 

@@ -33,10 +33,13 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
     return components(ties.select("a", F.col("id").alias("b"))).withColumnRenamed("component", "group")
 
 
-def verified_links(texts: DataFrame, groups: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
+def verified_links(
+    texts: DataFrame, groups: DataFrame, shingles: Shingles, percent: int, keys: tuple[str, ...] = ("id",)
+) -> DataFrame:
     """Links (a, b) between the ``texts`` (id, text) of each group (id, group) whose sets
     have 100 * intersection >= percent * union. Similar texts are always connected by
-    links, if not by one of their own."""
+    links, if not by one of their own. A text belongs to the row of ``groups`` with the
+    same ``keys``."""
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(sizes, "group").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -47,7 +50,7 @@ def verified_links(texts: DataFrame, groups: DataFrame, shingles: Shingles, perc
         lambda x: F.struct(F.least(x, F.col("block")).alias("low"), F.greatest(x, F.col("block")).alias("high")),
     )
     spread = (
-        narrowed(texts, "id", groups).join(placed, "id")
+        narrowed(texts, "id", groups.select("id")).join(placed, list(keys))
         .select("id", "text", "group", F.explode(pairs).alias("pair"))
         .select("id", "text", "group", "pair.low", "pair.high")
         .repartition("group", "low", "high")

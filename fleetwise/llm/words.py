@@ -28,6 +28,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Distinct numbers in order. Sorts, which for mostly distinct numbers is many times
+    faster than the hash table behind ``np.unique``."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])[: len(x)]]
+
+
 class Powers:
     """Powers of an odd number modulo 2^64, and their inverses."""
 

@@ -55,23 +55,24 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def narrowed(df: DataFrame, column: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows of ``df`` whose ``column`` may be in ``ids`` (first column), or with
-    ``left_anti`` those where it can't be.
+def narrowed(df: DataFrame, column: str | list[str], ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``column`` may be in ``ids`` (first columns), or with
+    ``left_anti`` those where it can't be. Several columns count together.
 
     What is broadcast is a Bloom filter with one hash function: at most ``FILTER_WORDS``
     rows of 64 bits, so its size is bounded for any input. With 5 million ids it lets 7 %
     of the other rows through. Ahead of a join this keeps rows without a partner, and
     their texts, out of the shuffle."""
 
-    def place(value: Column) -> tuple[Column, Column]:
-        key = F.xxhash64(value)
+    def place(*values: Column) -> tuple[Column, Column]:
+        key = F.xxhash64(*values)
         bit = F.shiftrightunsigned(key, 58).cast("int")
         return F.pmod(key, F.lit(FILTER_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
 
-    word, bit = place(F.col(ids.columns[0]))
+    columns = [column] if isinstance(column, str) else column
+    word, bit = place(*(F.col(c) for c in ids.columns[: len(columns)]))
     words = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    word, bit = place(df[column])
+    word, bit = place(*(df[c] for c in columns))
     held = (word == words["word"]) & (words["bits"].bitwiseAND(bit) != 0)
     return df.join(F.broadcast(words), held, how)
 

@@ -11,8 +11,8 @@ a fixed order names.
 a row, to the *bucket* that their hash names, where sorting brings equal ones together.
 
 **Comparison.** Candidates that hang together over any bands are compared with each other on
-their full shingle sets, if they fit one block; so each text is sent and read once. Larger
-sets of candidates, which chance holds together in large tables, are compared band by band.
+their full shingle sets; so most texts are sent and read once. Large sets of candidates that only
+chance holds together are compared band by band, where that takes fewer comparisons.
 Links then form components, of which one line is kept: the first by document id and line
 number.
 
@@ -41,7 +41,7 @@ MIN_CHARS = 20
 PERCENT = 80
 SIGNED_BYTES = 1 << 17
 PACKED = 1 << 20
-BUCKET = 1 << 21
+BUCKET = 1 << 22
 LARGE_BAND = 1024
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SHINGLE)], dtype=np.uint64)
 
@@ -88,7 +88,7 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles and where each text's begin, with the end added."""
     keys, row = shingle_hashes(column)
     keys = distinct(row.astype(np.uint64) << np.uint64(52) | keys >> np.uint64(12))
-    first = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(52))
+    first = np.searchsorted(keys >> np.uint64(52), np.arange(len(column) + 1, dtype=np.uint64))
     return keys & np.uint64((1 << 52) - 1), first
 
 
@@ -122,9 +122,20 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.xxhash64(F.lower("line")).alias("id"), "doc_id", "line_no", "line")
 
 
+def as_steps(ids: np.ndarray) -> bytes:
+    steps = np.diff(ids.astype(np.uint64), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_steps(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64).astype(np.int64)
+
+
 def pack_bands(buckets: int):
     """A function for mapInArrow from lines (id, line) to rows (bucket, ids, bands), each
-    with all that about ``PACKED`` bands have for one bucket."""
+    with all that about ``PACKED`` bands have for one bucket. Ids are in order, so they are
+    sent as steps, which compress better: first all lowest bytes, then all second ones."""
 
     def packed(ids: list[np.ndarray], bands: list[np.ndarray]) -> pa.RecordBatch:
         own, first = np.unique(np.concatenate(ids), return_index=True)  # equal lines once
@@ -134,10 +145,13 @@ def pack_bands(buckets: int):
         bucket = bucket[order]
         start = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
         ends = np.append(start, len(bucket)).astype(np.int64)
-        columns = [pa.array(bucket[start].astype(np.int64))]
-        for values in (own[order // BANDS], band[order].astype(np.uint32)):
-            buffers = [None, pa.py_buffer(ends * values.itemsize), pa.py_buffer(values)]
-            columns.append(pa.Array.from_buffers(pa.large_binary(), len(start), buffers).cast(pa.binary()))
+        own, band = own[order // BANDS], band[order].astype(np.uint32)
+        spans = list(zip(ends[:-1], ends[1:], strict=True))
+        columns = [
+            pa.array(bucket[start].astype(np.int64)),
+            pa.array([as_steps(own[i:j]) for i, j in spans], pa.binary()),
+            pa.array([band[i:j].tobytes() for i, j in spans], pa.binary()),
+        ]
         return pa.RecordBatch.from_arrays(columns, names=["bucket", "ids", "bands"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +211,7 @@ def group_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if ids:
                     yield groups()
                 bucket, ids, bands, held, most, large = key, [], [], 0, 2 * BUCKET, np.zeros(0, np.uint32)
-            own, band = np.frombuffer(own, np.int64), np.frombuffer(band, np.uint32)
+            own, band = from_steps(own), np.frombuffer(band, np.uint32)
             if len(large):
                 known = np.isin(band, large)
                 yield out(own[known], named(band[known]))
@@ -226,13 +240,16 @@ def candidate_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     packed = lines.mapInArrow(pack_bands(buckets), "bucket long, ids binary, bands binary")
     sorted_bands = packed.repartition("bucket").sortWithinPartitions("bucket")
     groups = written(sorted_bands.mapInArrow(group_bands, "id long, group long").distinct())
-    first = groups.groupBy("group").agg(F.min("id").alias("a"))
-    ties = groups.join(first, "group").select("a", F.col("id").alias("b"))
-    whole = components(ties)
-    size = whole.groupBy("component").agg(F.count("*").alias("size"))
-    whole = checkpointed(whole.join(size, "component").select("id", "component", "size"))
-    small = whole.where(F.col("size") <= BLOCK).select("id", F.col("component").alias("group"))
-    return small.union(groups.join(whole.where(F.col("size") > BLOCK), "id", "left_semi"))
+    first = checkpointed(groups.groupBy("group").agg(F.min("id").alias("a"), F.count("*").alias("n")))
+    whole = components(groups.join(first, "group").select("a", F.col("id").alias("b")))
+    sizes = whole.groupBy("component").agg(F.count("*").alias("size"))
+    apart = first.join(whole, first["a"] == whole["id"]).groupBy("component")
+    apart = apart.agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+    # sets of candidates that take fewer comparisons band by band
+    loose = apart.join(sizes, "component").where((F.col("size") > BLOCK) & (F.col("size") * F.col("size") > F.col("pairs")))
+    loose = checkpointed(whole.join(loose, "component", "left_semi").select("id"))
+    tight = whole.join(loose, "id", "left_anti").select("id", F.col("component").alias("group"))
+    return tight.union(groups.join(loose, "id", "left_semi"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -249,10 +266,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN
     texts = long.select("id", "doc_id", "line_no", F.col("line").alias("text"))
     links = verified_links(texts, at, shingle_sets, percent, ("id", "doc_id", "line_no"))
     merged = components(checkpointed(links))
-    known = equal.select("id", "first", "n").join(merged, "id", "left")
-    known = known.where("n > 1 or component is not null").select(
-        "id", "first", F.coalesce("component", "id").alias("component")
-    )
+    known = equal.where("n > 1").union(narrowed(equal.where("n = 1"), "id", merged)).join(merged, "id", "left")
+    known = known.where("n > 1 or component is not null")
+    known = checkpointed(known.select("id", "first", F.coalesce("component", "id").alias("component")))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
     known = checkpointed(known.join(kept, "component").select("id", "kept"))
     return (

@@ -41,7 +41,7 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = [windows_of(words.hash[words.first[i] : words.first[i + 1]]) for i in short]
         keys, text = np.concatenate([keys, own]), np.concatenate([text, short])
     keys = distinct(text.astype(np.uint64) << np.uint64(52) | keys & _HASH)
-    first = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(52))
+    first = np.searchsorted(keys >> np.uint64(52), np.arange(len(column) + 1, dtype=np.uint64))
     return keys & _HASH, first
 
 

@@ -50,33 +50,37 @@ def verified_links(
         lambda x: F.struct(F.least(x, F.col("block")).alias("low"), F.greatest(x, F.col("block")).alias("high")),
     )
     spread = (
-        narrowed(texts, "id", groups.select("id")).join(placed, list(keys))
-        .select("id", "text", "group", F.explode(pairs).alias("pair"))
-        .select("id", "text", "group", "pair.low", "pair.high")
+        narrowed(texts, list(keys), groups.select(*keys)).join(placed, list(keys))
+        .select("id", "text", "group", "block", F.explode(pairs).alias("pair"))
+        .select("id", "text", "group", "block", "pair.low", "pair.high")
         .repartition("group", "low", "high")
         .sortWithinPartitions("group", "low", "high")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_key, ids, sets = None, [], []
+        held_key, ids, sets, blocks = None, [], [], []
         for part in slices(batches, "text"):
             keys, first = shingles(part.column("text"))
             places = zip(*(part.column(c).to_pylist() for c in ("group", "low", "high")), strict=True)
-            for i, (key, row) in enumerate(zip(places, part.column("id").to_pylist(), strict=True)):
+            own = zip(part.column("id").to_pylist(), part.column("block").to_pylist(), strict=True)
+            for i, (key, (row, block)) in enumerate(zip(places, own, strict=True)):
                 if key != held_key:
-                    yield from _links(ids, sets, percent)
-                    held_key, ids, sets = key, [], []
+                    yield from _links(ids, sets, blocks, percent)
+                    held_key, ids, sets, blocks = key, [], [], []
                 ids.append(row)
+                blocks.append(block)
                 sets.append(keys[first[i] : first[i + 1]])
-        yield from _links(ids, sets, percent)
+        yield from _links(ids, sets, blocks, percent)
 
     return spread.mapInArrow(run, "a long, b long")
 
 
-def _links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+def _links(
+    ids: list[int], sets: list[np.ndarray], blocks: list[int], percent: int
+) -> Iterator[pa.RecordBatch]:
     if len(ids) < 2:
         return
-    links = similar_rows(sets, percent)
+    links = similar_rows(sets, percent, blocks)
     if links:
         a, b = zip(*links, strict=True)
         yield pa.RecordBatch.from_arrays(
@@ -84,10 +88,12 @@ def _links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[pa.
         )
 
 
-def similar_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets, without those that earlier pairs connect already."""
+def similar_rows(sets: list[np.ndarray], percent: int, blocks: list[int]) -> list[tuple[int, int]]:
+    """Pairs of similar sets, without those that earlier pairs connect already. Of two
+    ``blocks`` only pairs between them are returned, and only if they connect more than
+    pairs within a block do, which are found where that block meets itself."""
     size = np.array([len(x) for x in sets])
-    if len(sets) == 2:  # most groups
+    if len(sets) == 2 and blocks[0] == blocks[1]:  # most groups
         both = len(np.intersect1d(*sets, assume_unique=True))
         return [(0, 1)] if both and 100 * both >= percent * (size.sum() - both) else []
     row = np.repeat(np.arange(len(sets)), size)
@@ -114,11 +120,16 @@ def similar_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             x = root[x]
         return x
 
-    for a, b in zip(*np.nonzero(np.triu(enough, 1)), strict=True):
-        x, y = top(int(a)), top(int(b))
-        if x != y:
-            root[y] = x
-            out.append((int(a), int(b)))
+    enough, block = np.triu(enough, 1), np.array(blocks)
+    across = block[:, None] != block[None, :]
+    several = bool(across.any())
+    for pairs, wanted in ((enough & ~across, not several), (enough & across, True)):
+        for a, b in zip(*np.nonzero(pairs), strict=True):
+            x, y = top(int(a)), top(int(b))
+            if x != y:
+                root[y] = x
+                if wanted:
+                    out.append((int(a), int(b)))
     return out
 
 

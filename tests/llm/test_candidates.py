@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fleetwise.llm import lines, passages
+from fleetwise.llm import components, lines, passages
 from fleetwise.llm.frames import narrowed
+from fleetwise.llm.similar import verified_links
 
 
 def test_the_filter_stays_selective_with_millions_of_ids(spark):
@@ -27,7 +28,7 @@ def test_any_column_name_may_be_taken(spark):
 
 def grouped(ids, bands, step):
     """The sets of ids that each group has."""
-    rows = [(0, ids[i : i + step].tobytes(), bands[i : i + step].tobytes()) for i in range(0, len(ids), step)]
+    rows = [(0, lines.as_steps(ids[i : i + step]), bands[i : i + step].tobytes()) for i in range(0, len(ids), step)]
     columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
     found = {}
     for part in lines.group_bands(iter([pa.RecordBatch.from_arrays(columns, names=["bucket", "ids", "bands"])])):
@@ -46,3 +47,26 @@ def test_a_band_of_very_many_lines_is_passed_on_whole(monkeypatch):
     monkeypatch.setattr(lines, "BUCKET", 1000)
     monkeypatch.setattr(lines, "LARGE_BAND", 100)
     assert grouped(ids, bands, 500) == expected
+
+
+def test_many_near_copies_give_few_links(spark):
+    line = "all visitors must sign the book at the door and wear a badge in every room of the house, number"
+    texts = spark.range(3000).select("id", F.concat(F.lit(line), F.lit(" "), "id").alias("text"))
+    links = verified_links(texts, texts.select("id", F.lit(1).alias("group")), lines.shingle_sets, 80).toPandas()
+    assert len(links) < 2 * 3000
+    reached, more = {0}, True
+    while more:
+        ends = links[links.a.isin(reached) | links.b.isin(reached)]
+        more = len(reached) < len(reached := reached | set(ends.a) | set(ends.b))
+    assert len(reached) == 3000
+
+
+def test_components_of_links_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "HELD_IDS", 50)
+    links = spark.range(1, 2000).select(F.col("id").alias("a"), (F.col("id") - F.col("id") % 7).alias("b"))
+    chain = spark.range(10_000, 10_300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    odd = spark.createDataFrame([(None, 3), (4, None), (5, 5)], "a long, b long")
+    got = components.components(links.union(chain).union(odd).repartition(9)).collect()
+    expected = {i: i - i % 7 for i in range(1, 2000)} | {i - i % 7: i - i % 7 for i in range(1, 2000)}
+    assert len(got) == len({r.id for r in got})
+    assert {r.id: r.component for r in got} == expected | {i: 10_000 for i in range(10_000, 10_301)}

@@ -8,7 +8,9 @@ a fixed order names.
 
 **Banding.** Lines that agree in all places of one of ``BANDS`` bands are candidates:
 99.7 % of those with a similarity of 0.8, and nearly all above. Bands travel packed, many to
-a row, to the *bucket* that their hash names, where sorting brings equal ones together.
+a row, to the *bucket* that their hash names, where sorting brings equal ones together. They
+carry the first 40 bits of their line's id only. Lines that chance gives the same bits become
+candidates together, which costs a comparison and loses none.
 
 **Comparison.** Candidates that hang together over any bands are compared with each other on
 their full shingle sets; so most texts are sent and read once. Large sets of candidates that only
@@ -43,6 +45,7 @@ SIGNED_BYTES = 1 << 17
 PACKED = 1 << 20
 BUCKET = 1 << 22
 LARGE_BAND = 1024
+CUT_BITS = 24
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SHINGLE)], dtype=np.uint64)
 
 
@@ -259,10 +262,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN
     place = F.struct("doc_id", "line_no")
     equal = written(found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     long = lines.where(F.length("line") >= min_chars)
-    groups = candidate_lines(long.select("id", "line"), found.count())
+    short = F.shiftrightunsigned("id", CUT_BITS)
+    groups = candidate_lines(long.select(short.alias("id"), "line"), found.count()).toDF("short", "group")
 
     # the text of each candidate, from the first place where it stands
-    at = checkpointed(narrowed(equal, "id", groups).join(groups, "id").select("id", "group", "first.*"))
+    whole = equal.withColumn("short", short)
+    at = checkpointed(narrowed(whole, "short", groups).join(groups, "short").select("id", "group", "first.*"))
     texts = long.select("id", "doc_id", "line_no", F.col("line").alias("text"))
     links = verified_links(texts, at, shingle_sets, percent, ("id", "doc_id", "line_no"))
     merged = components(checkpointed(links))

@@ -16,6 +16,8 @@ All of this lives in ``rule_applies`` so the rule can be changed in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,23 +96,9 @@ def _typed_key(col: Column) -> Column:
     return F.concat(F.lit("T"), col)
 
 
-def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BANDS) -> DataFrame:
-    """Every (asset, rule) pair where the rule applies, fleet-wide.
-
-    ``assets``: asset_kind, asset_id, type_code, serial_no (more columns are
-    carried through). ``rules``: the effectivity columns. Output: the asset
-    columns plus effectivity_id and the rule's docno_i as ``docno_i``.
-
-    No document is given, so there is no natural equi-key; a plain join on
-    asset_kind alone would compare every asset with every rule. Instead the
-    rules are banded by serial range and keyed by type, and the join runs on
-    (asset_kind, type key, band) with ``rule_applies`` as residual. The rule
-    side is small and broadcast (size checked), so the asset side is never
-    shuffled by the join and keeps its partitioning: callers that partition
-    assets by (asset_kind, asset_id) aggregate per asset with no further
-    exchange, whatever the output size. Hot type codes or a fleet-wide rule
-    cannot pile up on one task.
-    """
+def _banded(rules: DataFrame, bands: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rules`` listed once per band, with their join keys (r_asset_kind, r_type_key,
+    r_band), and a function that gives assets theirs (asset_kind, a_type_key, a_band)."""
     r = rule_columns(rules)
     lo, hi = r.agg(
         F.least(F.min("r_serial_from"), F.min("r_serial_to")),
@@ -135,21 +123,62 @@ def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BA
         .when(first <= last, F.sequence(first, last))
         .otherwise(F.array().cast("array<bigint>"))
     )
-    banded = bounded_broadcast(
-        r.withColumn("r_band", F.explode(band_list)).withColumn(
-            "r_type_key",
-            F.when(F.col("r_type_code").isNull(), F.lit(_UNTYPED)).otherwise(_typed_key(F.col("r_type_code"))),
-        )
-    )
-    keyed = assets.withColumn(
-        "a_band", F.coalesce(band(F.col("serial_no")), F.lit(NULL_BAND).cast("long"))
-    ).withColumn("a_type_key", F.explode(F.array(_typed_key(F.col("type_code")), F.lit(_UNTYPED))))
-    joined = keyed.join(
-        banded,
-        (F.col("asset_kind") == F.col("r_asset_kind"))
-        & (F.col("a_type_key") == F.col("r_type_key"))
-        & (F.col("a_band") == F.col("r_band"))
-        & applies_to(),
-        "inner",
+    banded = r.withColumn("r_band", F.explode(band_list)).withColumn(
+        "r_type_key",
+        F.when(F.col("r_type_code").isNull(), F.lit(_UNTYPED)).otherwise(_typed_key(F.col("r_type_code"))),
     )
+
+    def keyed(assets: DataFrame) -> DataFrame:
+        return assets.withColumn(
+            "a_band", F.coalesce(band(F.col("serial_no")), F.lit(NULL_BAND).cast("long"))
+        ).withColumn("a_type_key", F.explode(F.array(_typed_key(F.col("type_code")), F.lit(_UNTYPED))))
+
+    return banded, keyed
+
+
+_SAME_KEYS = (
+    (F.col("asset_kind") == F.col("r_asset_kind"))
+    & (F.col("a_type_key") == F.col("r_type_key"))
+    & (F.col("a_band") == F.col("r_band"))
+)
+
+
+def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BANDS) -> DataFrame:
+    """Every (asset, rule) pair where the rule applies, fleet-wide.
+
+    ``assets``: asset_kind, asset_id, type_code, serial_no (more columns are
+    carried through). ``rules``: the effectivity columns. Output: the asset
+    columns plus effectivity_id and the rule's docno_i as ``docno_i``.
+
+    No document is given, so there is no natural equi-key; a plain join on
+    asset_kind alone would compare every asset with every rule. Instead the
+    rules are banded by serial range and keyed by type, and the join runs on
+    (asset_kind, type key, band) with ``rule_applies`` as residual. The rule
+    side is small and broadcast (size checked), so the asset side is never
+    shuffled by the join and keeps its partitioning: callers that partition
+    assets by (asset_kind, asset_id) aggregate per asset with no further
+    exchange, whatever the output size. Hot type codes or a fleet-wide rule
+    cannot pile up on one task.
+    """
+    banded, keyed = _banded(rules, bands)
+    joined = keyed(assets).join(bounded_broadcast(banded), _SAME_KEYS & applies_to(), "inner")
     return joined.select(*assets.columns, "effectivity_id", F.col("r_docno_i").alias("docno_i"))
+
+
+# (asset, rule) pairs that one task may have to group by asset and document.
+PART_PAIRS = 1_000_000
+
+
+def parts_by_asset(assets: DataFrame, rules: DataFrame, pairs: int = PART_PAIRS) -> int:
+    """Into how many parts to divide ``assets`` so that ``applicable_rules`` gives about
+    ``pairs`` rows in each, or fewer.
+
+    An asset row is small and matches many rules, so the size of the assets says little about
+    the memory that grouping their pairs takes. Assets and rules are counted per join key,
+    which bounds the pairs without making them."""
+    banded, keyed = _banded(rules, SERIAL_BANDS)
+    n_rules = banded.groupBy("r_asset_kind", "r_type_key", "r_band").agg(F.count(F.lit(1)).alias("n_rules"))
+    n_assets = keyed(assets.select("asset_kind", "type_code", "serial_no")).groupBy("asset_kind", "a_type_key", "a_band")
+    both = n_assets.agg(F.count(F.lit(1)).alias("n_assets")).join(n_rules, _SAME_KEYS)
+    most = both.agg(F.sum(F.col("n_assets") * F.col("n_rules"))).first()[0] or 0
+    return max(1, -(-most // pairs))

@@ -13,6 +13,7 @@ from fleetwise.functions.applicability import (
     applicable_rules,
     applies_to,
     link_rules,
+    parts_by_asset,
     rule_columns,
 )
 from fleetwise.functions.joins import bounded_broadcast
@@ -90,23 +91,23 @@ def mapping_integrity_report(t: Tables) -> DataFrame:
     return _union(parts)
 
 
-def by_asset(assets: DataFrame) -> DataFrame:
+def by_asset(assets: DataFrame, parts: int) -> DataFrame:
     """Assets hash-partitioned by (asset_kind, asset_id). Joins and
     aggregations keyed by asset then reuse this partitioning, so the
     fleet-wide (asset, rule) rows, often far more than the assets, are never
-    shuffled."""
-    return assets.repartition("asset_kind", "asset_id")
+    shuffled. ``parts`` comes from ``parts_by_asset``: more assets make more
+    parts, not larger ones."""
+    return assets.repartition(parts, "asset_kind", "asset_id")
 
 
-def with_documents(assets: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+def with_documents(assets: DataFrame, keys: DataFrame, name: str, parts: int) -> DataFrame:
     """Attach to each asset the array of documents for which ``keys``
     (asset_kind, asset_id, docno_i) holds a row, as column ``name``.
 
     The array per asset is bounded by the document catalog. ``keys`` is
-    reduced per asset with a partial aggregation, and the join runs on the
-    assets' own partitioning key.
+    partitioned like the assets, which ``by_asset`` divided into ``parts``.
     """
-    docs = keys.groupBy("asset_kind", "asset_id").agg(F.collect_set("docno_i").alias(name))
+    docs = by_asset(keys, parts).groupBy("asset_kind", "asset_id").agg(F.collect_set("docno_i").alias(name))
     return assets.join(docs, ["asset_kind", "asset_id"], "left").withColumn(
         name, F.coalesce(F.col(name), F.array().cast("array<bigint>"))
     )
@@ -115,7 +116,8 @@ def with_documents(assets: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 def fleet_links(t: Tables) -> DataFrame:
     """(asset_kind, asset_id, docno_i, effectivity_id) for every asset and
     every catalog rule that applies to it."""
-    return applicable_rules(by_asset(fleet(t)), catalog_rules(t)).select(*LINK)
+    assets, rules = fleet(t), catalog_rules(t)
+    return applicable_rules(by_asset(assets, parts_by_asset(assets, rules)), rules).select(*LINK)
 
 
 def missing_do_events(t: Tables) -> DataFrame:
@@ -126,8 +128,10 @@ def missing_do_events(t: Tables) -> DataFrame:
     existence test is an array lookup next to the rule join; the count per
     (asset, document) aggregates within the asset partitions.
     """
-    assets = with_documents(by_asset(fleet(t)), t.document_events(), "event_docs")
-    links = applicable_rules(assets, catalog_rules(t))
+    assets, rules = fleet(t), catalog_rules(t)
+    parts = parts_by_asset(assets, rules)
+    assets = with_documents(by_asset(assets, parts), t.document_events(), "event_docs", parts)
+    links = applicable_rules(assets, rules)
     missing = links.where(~F.array_contains(F.col("event_docs"), F.col("docno_i")))
     return missing.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_rules"))
 
@@ -153,12 +157,15 @@ def aircraft_work_package(t: Tables) -> DataFrame:
     missing (component, document) pairs then meet, per document. A list is
     bounded by the components one aircraft carries.
     """
-    assets = with_documents(by_asset(installed_components(t)), t.document_events(ROTABLE), "event_docs")
-    links = applicable_rules(assets, catalog_rules(t).where(F.col("asset_kind") == ROTABLE.code))
+    assets, rules = installed_components(t), catalog_rules(t).where(F.col("asset_kind") == ROTABLE.code)
+    parts = parts_by_asset(assets, rules)
+    assets = with_documents(by_asset(assets, parts), t.document_events(ROTABLE), "event_docs", parts)
+    links = applicable_rules(assets, rules)
     missing = (
         links.where(~F.array_contains(F.col("event_docs"), F.col("docno_i")))
         .select("installed_on", *PAIR)
         .dropDuplicates()
+        .repartition(parts, "installed_on", "docno_i")
     )
     return missing.groupBy(F.col("installed_on").alias("aircraftno_i"), "docno_i").agg(
         F.count(F.lit(1)).alias("n_components"),
@@ -180,10 +187,12 @@ def aircraft_document_status(t: Tables) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.min(F.struct("event_id", (F.col("status") == "DONE").alias("done"))).alias("first"))
     )
-    assets = with_documents(by_asset(itself.unionByName(installed_components(t))), events, "event_docs")
-    assets = with_documents(assets, events.where("first.done"), "done_docs")
+    assets, rules = itself.unionByName(installed_components(t)), catalog_rules(t)
+    parts = parts_by_asset(assets, rules)
+    assets = with_documents(by_asset(assets, parts), events, "event_docs", parts)
+    assets = with_documents(assets, events.where("first.done"), "done_docs", parts)
     required = (
-        applicable_rules(assets, catalog_rules(t))
+        applicable_rules(assets, rules)
         .select(
             "installed_on",
             *PAIR,
@@ -237,8 +246,10 @@ def all_covering(t: Tables, counts: DataFrame) -> DataFrame:
 def document_coverage(t: Tables) -> DataFrame:
     """Per catalog (document, kind) with rules: assets covered, of those with
     a DO event, and of those also linked."""
-    assets = with_documents(by_asset(fleet(t)), t.document_events(), "event_docs")
-    assets = with_documents(assets, t.event_effectivity_mapping.select(*PAIR), "link_docs")
+    assets = fleet(t)
+    parts = parts_by_asset(assets, catalog_rules(t))
+    assets = with_documents(by_asset(assets, parts), t.document_events(), "event_docs", parts)
+    assets = with_documents(assets, t.event_effectivity_mapping.select(*PAIR), "link_docs", parts)
     return all_covering(t, coverage_counts(t, assets))
 
 

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.applicability import parts_by_asset
 from fleetwise.functions.joins import narrowed
 from fleetwise.functions.kinds import KINDS
 from fleetwise.functions.stored import stored
-from fleetwise.operators.audit import COVERAGE, all_covering, coverage_counts
+from fleetwise.operators.audit import COVERAGE, all_covering, by_asset, catalog_rules, coverage_counts
 from fleetwise.operators.requests import PAIR
 from fleetwise.sources.schemas import SCHEMAS
 from fleetwise.sources.store import TableStore
@@ -61,7 +62,8 @@ def update_coverage(store: TableStore, new: Tables, tag: str) -> None:
     ))
 
     def counts(state: str, sign: int) -> DataFrame:
-        found = coverage_counts(new, both.where(f"{state}.known").select(*ASSET, f"{state}.*"))
+        assets = both.where(f"{state}.known").select(*ASSET, f"{state}.*")
+        found = coverage_counts(new, by_asset(assets, parts_by_asset(assets, catalog_rules(new))))
         return found.select(*REPORT, *[(F.col(c) * sign).alias(c) for c in COVERAGE])
 
     change = counts("held", -1).unionByName(counts("now", 1)).groupBy(*REPORT).agg(*[F.sum(c).alias(c) for c in COVERAGE])

@@ -136,11 +136,12 @@ def _banded(rules: DataFrame, bands: int) -> tuple[DataFrame, Callable[[DataFram
     return banded, keyed
 
 
-_SAME_KEYS = (
-    (F.col("asset_kind") == F.col("r_asset_kind"))
-    & (F.col("a_type_key") == F.col("r_type_key"))
-    & (F.col("a_band") == F.col("r_band"))
-)
+def _same_keys() -> Column:
+    return (
+        (F.col("asset_kind") == F.col("r_asset_kind"))
+        & (F.col("a_type_key") == F.col("r_type_key"))
+        & (F.col("a_band") == F.col("r_band"))
+    )
 
 
 def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BANDS) -> DataFrame:
@@ -161,7 +162,7 @@ def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BA
     cannot pile up on one task.
     """
     banded, keyed = _banded(rules, bands)
-    joined = keyed(assets).join(bounded_broadcast(banded), _SAME_KEYS & applies_to(), "inner")
+    joined = keyed(assets).join(bounded_broadcast(banded), _same_keys() & applies_to(), "inner")
     return joined.select(*assets.columns, "effectivity_id", F.col("r_docno_i").alias("docno_i"))
 
 
@@ -169,9 +170,9 @@ def applicable_rules(assets: DataFrame, rules: DataFrame, bands: int = SERIAL_BA
 PART_PAIRS = 1_000_000
 
 
-def parts_by_asset(assets: DataFrame, rules: DataFrame, pairs: int = PART_PAIRS) -> int:
+def parts_by_asset(assets: DataFrame, rules: DataFrame) -> int:
     """Into how many parts to divide ``assets`` so that ``applicable_rules`` gives about
-    ``pairs`` rows in each, or fewer.
+    ``PART_PAIRS`` rows in each, or fewer.
 
     An asset row is small and matches many rules, so the size of the assets says little about
     the memory that grouping their pairs takes. Assets and rules are counted per join key,
@@ -179,6 +180,6 @@ def parts_by_asset(assets: DataFrame, rules: DataFrame, pairs: int = PART_PAIRS)
     banded, keyed = _banded(rules, SERIAL_BANDS)
     n_rules = banded.groupBy("r_asset_kind", "r_type_key", "r_band").agg(F.count(F.lit(1)).alias("n_rules"))
     n_assets = keyed(assets.select("asset_kind", "type_code", "serial_no")).groupBy("asset_kind", "a_type_key", "a_band")
-    both = n_assets.agg(F.count(F.lit(1)).alias("n_assets")).join(n_rules, _SAME_KEYS)
+    both = n_assets.agg(F.count(F.lit(1)).alias("n_assets")).join(n_rules, _same_keys())
     most = both.agg(F.sum(F.col("n_assets") * F.col("n_rules"))).first()[0] or 0
-    return max(1, -(-most // pairs))
+    return max(1, -(-most // PART_PAIRS))

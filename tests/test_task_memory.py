@@ -51,3 +51,9 @@ def test_document_coverage_divides_assets_by_their_pairs(crowded):
     found = audit.document_coverage(crowded)
     assert parts_of_assets(found) >= ASSETS * RULES // PART
     assert {tuple(r)[2:] for r in found.collect()} == {(ASSETS, 0, 0)}
+
+
+def test_aircraft_document_status_divides_assets_by_their_pairs(crowded):
+    found = audit.aircraft_document_status(crowded)
+    assert parts_of_assets(found) >= ASSETS * RULES // PART
+    assert {tuple(r)[2:] for r in found.collect()} == {(ASSETS, 0, 0, ASSETS)}

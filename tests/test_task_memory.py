@@ -57,3 +57,10 @@ def test_aircraft_document_status_divides_assets_by_their_pairs(crowded):
     found = audit.aircraft_document_status(crowded)
     assert parts_of_assets(found) >= ASSETS * RULES // PART
     assert {tuple(r)[2:] for r in found.collect()} == {(ASSETS, 0, 0, ASSETS)}
+
+
+def test_missing_do_events_divides_assets_by_their_pairs(crowded):
+    found = audit.missing_do_events(crowded)
+    per_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert found.count() == ASSETS * RULES
+    assert per_task < 2 * PART

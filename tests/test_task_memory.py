@@ -64,3 +64,9 @@ def test_missing_do_events_divides_assets_by_their_pairs(crowded):
     per_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert found.count() == ASSETS * RULES
     assert per_task < 2 * PART
+
+
+def test_aircraft_work_package_divides_assets_by_their_pairs(crowded):
+    found = audit.aircraft_work_package(crowded)
+    assert parts_of_assets(found) >= ASSETS * RULES // PART
+    assert {(r.n_components, len(r.psns)) for r in found.collect()} == {(ASSETS, ASSETS)}

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions import applicability
 from fleetwise.operators import audit
+from fleetwise.plans import coverage
 from fleetwise.sources.schemas import SCHEMAS
+from fleetwise.sources.store import TableStore
 from fleetwise.sources.tables import Tables
 
 ASSETS, RULES, PART = 1000, 40, 4000
@@ -70,3 +72,12 @@ def test_aircraft_work_package_divides_assets_by_their_pairs(crowded):
     found = audit.aircraft_work_package(crowded)
     assert parts_of_assets(found) >= ASSETS * RULES // PART
     assert {(r.n_components, len(r.psns)) for r in found.collect()} == {(ASSETS, ASSETS)}
+
+
+def test_coverage_update_divides_assets_by_their_pairs(spark, crowded, monkeypatch, scratch):
+    parts = []
+    monkeypatch.setattr(coverage, "by_asset", lambda assets, n: parts.append(n) or audit.by_asset(assets, n))
+    store = TableStore(spark, scratch)
+    coverage.update_coverage(store, crowded, "first")
+    assert max(parts) >= ASSETS * RULES // PART
+    assert {r.covered for r in store.read("coverage_change").collect()} == {ASSETS}

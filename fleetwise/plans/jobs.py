@@ -90,20 +90,23 @@ def init_events_job(
     tag: str | None = None,
     by: str = WRITER,
     narrow: bool = False,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Validate requests, quarantine rejects, append missing DO events.
 
     Returns the appended events (asset_kind, asset_id, docno_i, event_type).
     ``narrow`` marks a request table known to hold at most
     ``BROADCAST_MAX_ROWS`` rows (a micro-batch, one pair): the stored tables
-    are then narrowed to its keys by broadcast instead of shuffled.
+    are then narrowed to its keys by broadcast instead of shuffled. ``pairs``:
+    the stored distinct pairs of the requests, if the caller has them.
     """
     t = store.tables()
-    reqs = t.requests(kind) if requests is None else requests
     tag = tag or uuid.uuid4().hex
-    pairs = distinct_pairs(kind, reqs)
-    few = stored(pairs) if narrow else None
-    v = divided(stored(checked(t, kind, few if narrow else pairs, narrow)))
+    if pairs is None:
+        pairs = distinct_pairs(kind, t.requests(kind) if requests is None else requests)
+        pairs = stored(pairs) if narrow else pairs
+    few = pairs if narrow else None
+    v = divided(stored(checked(t, kind, pairs, narrow)))
     quarantine(store, v.rejected.select(*PAIR, "reason"), f"{tag}-{kind.code}", few)
     append_events(store, missing_events(t, kind, v.valid, few), by, tag)
     return store.read_batch("maintenance_event", tag).select(*EVENT_COLUMNS)
@@ -116,11 +119,16 @@ def map_effectivity_job(
     tag: str | None = None,
     by: str = WRITER,
     narrow: bool = False,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the missing links of requested DO events; returns them."""
+    """Append the missing links of requested DO events; returns them. ``narrow`` and
+    ``pairs`` are as in ``init_events_job``."""
     t = store.tables()
     tag = tag or uuid.uuid4().hex
-    links = map_effectivity(t, kind, requests, narrow)
+    if pairs is None:
+        links = map_effectivity(t, kind, requests, narrow)
+    else:
+        links = link_requested(t, kind, pairs, pairs if narrow else None)
     store.append("event_effectivity_mapping", link_rows(links, by), tag)
     return store.read_batch("event_effectivity_mapping", tag).select(*LINK)
 

@@ -22,15 +22,18 @@ by task.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +43,8 @@ from fleetwise.llm.frames import checkpointed, slices
 CAPACITY = 2048
 GROUPS = 48
 SMALL_SHARES = (0.25, 1 / 3, 0.5)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+ENCODED_BYTES = 1 << 21
 
 PIECES = (
     "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -243,54 +247,67 @@ class Encoder:
     once. Texts with a space after white space, or that hold the name of a special token, are
     encoded whole."""
 
-    WHITE = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+    WHITE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.whole = [*self.WHITE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([f"[{self.WHITE}] ", *special])
         self.known: dict[str, bytes] = {}
-        # A control character that is part of no other token parts words from each
-        # other. Byte-level vocabularies write control byte c as chr(256 + c).
-        joined = "".join(self.tokenizer.get_vocab())
-        self.mark = next((chr(c) for c in range(9) if joined.count(chr(256 + c)) == 1), None)
-        if self.mark:
-            (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
+        vocab = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a space as chr(256 + 32).
+        self.begins = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
+        self.begins[[i for token, i in vocab.items() if token[:1] == chr(256 + 32)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         got = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in got]
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words with a space before each, a thousand at a time."""
-        alone = [w for w in words if not self.mark or w[-1:].isspace() or not w or self.mark in w]
-        self.known.update(zip(alone, self.encode([f" {w}" for w in alone]), strict=True))
-        words = list(set(words).difference(alone)) if alone else words
-        blocks = [words[i : i + 1000] for i in range(0, len(words), 1000)]
-        for block, ids in zip(
-            blocks, self.encode(["".join(f" {w}{self.mark}" for w in b) for b in blocks]), strict=True
-        ):
-            ends = np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self.mark_id) * 4
-            starts = [0, *(ends[:-1] + 4).tolist()]
-            self.known.update(
-                (w, ids[i:j]) for w, i, j in zip(block, starts, ends.tolist(), strict=True)
-            )
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Encode words with a space before each, a thousand at a time. A token that begins
+        with a space begins a word. Common words come early, so those learned last are
+        forgotten first."""
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+        found: dict[str, bytes] = {}
+        joined = [w for w in words if w and not w[-1].isspace()]
+        blocks = [joined[i : i + 1000] for i in range(0, len(joined), 1000)]
+        for block, ids in zip(blocks, self.encode([f" {' '.join(b)}" for b in blocks]), strict=True):
+            starts = (np.flatnonzero(self.begins[np.frombuffer(ids, dtype="<u4")]) * 4).tolist()
+            if len(starts) == len(block):  # else it isn't a byte-level vocabulary
+                found.update(zip(block, map(ids.__getitem__, map(slice, starts, [*starts[1:], None])), strict=True))
+        alone = [w for w in words if w not in found]
+        found.update(zip(alone, self.encode([f" {w}" for w in alone]), strict=True))
+        self.known |= found
+        return [found[w] for w in words]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [
-            None if any(w in text for w in self.whole) else text.split(" ") for text in texts
-        ]
-        heads = self.encode([t if p is None else p[0] for t, p in zip(texts, parts, strict=True)])
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self.learn(list(set().union(*(p[1:] for p in parts if p)).difference(self.known)))
-        known = self.known.__getitem__
-        return [
-            head + b"".join(map(known, p[1:])) if p else head
-            for head, p in zip(heads, parts, strict=True)
-        ]
+        column = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(column, self.whole)
+        parts = pc.split_pattern(pc.if_else(whole, "", column), " ")
+        first = parts.offsets.to_numpy()
+        coded = parts.values.dictionary_encode()
+        words, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        # what no space comes before: a text's first word, or a whole text
+        heads = pc.if_else(whole, column, parts.values.take(parts.offsets[:-1])).to_pylist()
+        code[first[:-1]] = len(words) + np.arange(len(texts))
+        ids = list(map(self.known.get, words))
+        new = [i for i, x in enumerate(ids) if x is None]
+        for i, x in zip(new, self.learn([words[i] for i in new]), strict=True):
+            ids[i] = x
+        ids += self.encode(heads)
+
+        # each word's ids, put in the places where it stands
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start = np.cumsum(size) - size
+        ends = np.append(0, np.cumsum(size[code]))
+        from_place = np.repeat(start[code] - ends[:-1], size[code])
+        out = np.frombuffer(b"".join(ids), dtype="<u4")[from_place + np.arange(ends[-1])].tobytes()
+        ends = (ends[first] * 4).tolist()
+        return [out[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -311,7 +328,7 @@ def cut_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = encoder(tokenizer_json), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ENCODED_BYTES):
             rows = []
             texts = [x or "" for x in part.column("text").to_pylist()]
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):

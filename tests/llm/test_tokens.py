@@ -37,3 +37,18 @@ def test_pieces_have_the_tokens_of_plain_tokenizing(spark):
             assert offset == end
             end += length
         assert end <= 2048
+
+
+def test_common_words_are_tokenized_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    given, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda texts: given.extend(texts) or encode(texts))
+    for i in range(30):
+        text = f"a common word rare{i} again{i}"
+        assert encoder([text]) == encode([text])
+        assert len(encoder.known) <= 20
+    assert sum(text.count("common") for text in given) == 1
+    assert len("".join(given)) < 30 * len(" rare00 again00 a") + len(" common word")

@@ -159,8 +159,10 @@ def aircraft_work_package(t: Tables) -> DataFrame:
     """
     assets, rules = installed_components(t), catalog_rules(t).where(F.col("asset_kind") == ROTABLE.code)
     parts = parts_by_asset(assets, rules)
-    assets = with_documents(by_asset(assets, parts), t.document_events(ROTABLE), "event_docs", parts)
-    links = applicable_rules(assets, rules)
+    assets = with_documents(assets, t.document_events(ROTABLE), "event_docs", parts)
+    # All assets are of one kind, so Spark drops the kind from the keys by which it groups, and
+    # a division by kind would not serve them: it would divide the pairs again, by their bytes.
+    links = applicable_rules(assets.repartition(parts, "installed_on", "asset_id"), rules)
     missing = (
         links.where(~F.array_contains(F.col("event_docs"), F.col("docno_i")))
         .select("installed_on", *PAIR)

@@ -40,12 +40,16 @@ def crowded(spark, monkeypatch):
     return Tables(**{name: whole(name, df) for name, df in rows.items()})
 
 
-def parts_of_assets(df):
-    """Into how many parts the plan divides assets."""
+def explained(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
-    found = re.findall(r"hashpartitioning\([^,()]+, asset_id#\d+L, (\d+)\), REPARTITION_BY_NUM", out.getvalue())
+    return out.getvalue()
+
+
+def parts_of_assets(df):
+    """Into how many parts the plan divides assets."""
+    found = re.findall(r"hashpartitioning\([^,()]+, asset_id#\d+L, (\d+)\), REPARTITION_BY_NUM", explained(df))
     return min(map(int, found), default=0)
 
 
@@ -74,6 +78,14 @@ def test_aircraft_work_package_divides_assets_by_their_pairs(crowded):
     assert {(r.n_components, len(r.psns)) for r in found.collect()} == {(ASSETS, ASSETS)}
 
 
+def test_aircraft_work_package_groups_pairs_where_its_assets_are(crowded):
+    component = crowded.component.withColumn("installed_on", F.col("psn") % 1)
+    found = audit.aircraft_work_package(crowded.with_tables(component=component))
+    exchanges = re.findall(r"Exchange hashpartitioning\(.*?\), (\w+)", explained(found))
+    # the lists by aircraft and document, and what the plan divides before it: the assets
+    assert exchanges[:2] == ["REPARTITION_BY_NUM"] * 2
+
+
 def test_coverage_update_divides_assets_by_their_pairs(spark, crowded, monkeypatch, scratch):
     parts = []
     monkeypatch.setattr(coverage, "by_asset", lambda assets, n: parts.append(n) or audit.by_asset(assets, n))

@@ -146,6 +146,22 @@ def test_every_file_needs_the_declared_columns(spark, scratch):
             read_table(spark, f"{scratch}/{name}", "effectivity")
 
 
+def test_a_reader_never_gets_the_older_table_of_another(spark, scratch):
+    class Overtaken(dict):
+        """Where another reader, which looked before the last commit, is always the last to write."""
+
+        def __setitem__(self, name, value):
+            super().__setitem__(name, older if older else value)
+
+    store, older = TableStore(spark, f"{scratch}/wh"), None
+    store.append("rejected_requests", reject(spark), "first")
+    store.read("rejected_requests")
+    older = store._frames["rejected_requests"]
+    store._frames = Overtaken(store._frames)
+    store.append("rejected_requests", reject(spark), "second")
+    assert store.read("rejected_requests").count() == 2
+
+
 def test_compaction_of_stream_tables_keeps_keys_and_tags(spark, scratch):
     from fleetwise.plans import jobs
 

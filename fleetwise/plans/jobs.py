@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from itertools import accumulate
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -336,11 +337,12 @@ def compact_stream_tables(store: TableStore) -> DataFrame:
             *LINK, *[f"first.{c}" for c in stamp]
         )
 
-    store.rewrite("event_effectivity_mapping", links)
-    store.rewrite("rejected_requests", lambda: store.read("rejected_requests").dropDuplicates())
+    makers = {"event_effectivity_mapping": links, "rejected_requests": lambda: store.read("rejected_requests").dropDuplicates()}
     for name in ("maintenance_event", "request_day_volume", "request_day_pairs"):
         if store.state(name):
-            store.rewrite(name, lambda name=name: store.read(name).hint("rebalance"))
+            makers[name] = lambda name=name: store.read(name).hint("rebalance")
+    with ThreadPool(len(makers)) as pool:  # the tables don't depend on each other
+        pool.starmap(store.rewrite, makers.items())
     mapped = store.read("event_effectivity_mapping").select(
         F.lit("event_effectivity_mapping").alias("target"), *LINK, F.lit(None).cast("string").alias("reason")
     )

@@ -1,5 +1,7 @@
 """Whole-or-nothing appends and replaces of the table store."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +164,22 @@ def test_a_reader_never_gets_the_older_table_of_another(spark, scratch):
     assert store.read("rejected_requests").count() == 2
 
 
+def test_compaction_makes_all_tables_at_the_same_time(spark, scratch, monkeypatch):
+    from fleetwise.plans import jobs
+
+    store, both = TableStore(spark, f"{scratch}/wh"), Barrier(2, timeout=60)
+    rewrite = store.rewrite
+
+    def met(name, make):
+        both.wait()  # fails if one table waits for another
+        rewrite(name, make)
+
+    monkeypatch.setattr(store, "rewrite", met)
+    store.append("rejected_requests", reject(spark), "first")
+    store.append("rejected_requests", reject(spark), "second")
+    assert jobs.compact_stream_tables(store).count() == 1
+
+
 def test_compaction_of_stream_tables_keeps_keys_and_tags(spark, scratch):
     from fleetwise.plans import jobs
 

@@ -9,8 +9,9 @@ a fixed order names.
 **Banding.** Lines that agree in all places of one of ``BANDS`` bands are candidates:
 99.7 % of those with a similarity of 0.8, and nearly all above. Bands travel packed, many to
 a row, to the *bucket* that their hash names, where sorting brings equal ones together. They
-carry the first 40 bits of their line's id only. Lines that chance gives the same bits become
-candidates together, which costs a comparison and loses none.
+carry the first bits of their line's id only, ``SPARE_BITS`` more than it takes to number all
+lines. Lines that chance gives the same bits, about one in a thousand, become candidates together,
+which costs a comparison and loses none.
 
 **Comparison.** Candidates that hang together over any bands are compared with each other on
 their full shingle sets; so most texts are sent and read once. Large sets of candidates that only
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.llm.components import components
@@ -43,9 +44,9 @@ MIN_CHARS = 20
 PERCENT = 80
 SIGNED_BYTES = 1 << 17
 PACKED = 1 << 20
-BUCKET = 1 << 22
+BUCKET = 1 << 20
 LARGE_BAND = 1024
-CUT_BITS = 24
+SPARE_BITS = 10
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(SHINGLE)], dtype=np.uint64)
 
 
@@ -141,8 +142,12 @@ def pack_bands(buckets: int):
     sent as steps, which compress better: first all lowest bytes, then all second ones."""
 
     def packed(ids: list[np.ndarray], bands: list[np.ndarray]) -> pa.RecordBatch:
-        own, first = np.unique(np.concatenate(ids), return_index=True)  # equal lines once
-        band = np.concatenate(bands)[first].ravel()
+        own, band = np.concatenate(ids), np.concatenate(bands)
+        whole = band.sum(axis=1)  # tells lines apart that have the same id by chance
+        order = np.lexsort((whole, own))
+        own, whole = own[order], whole[order]
+        new = np.append(True, (own[1:] != own[:-1]) | (whole[1:] != whole[:-1]))  # equal lines once
+        own, band = own[new], band[order[new]].ravel()
         bucket = (band >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         bucket = bucket[order]
@@ -255,6 +260,11 @@ def candidate_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     return tight.union(groups.join(loose, "id", "left_semi"))
 
 
+def short_id(n_lines: int) -> Column:
+    """The first bits of an ``id``, enough to tell nearly all of ``n_lines`` apart."""
+    return F.shiftrightunsigned("id", max(1, 64 - n_lines.bit_length() - SPARE_BITS))
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, line_no) of all lines to remove."""
     lines = split_lines(docs)
@@ -262,8 +272,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_chars: int = MIN
     place = F.struct("doc_id", "line_no")
     equal = written(found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     long = lines.where(F.length("line") >= min_chars)
-    short = F.shiftrightunsigned("id", CUT_BITS)
-    groups = candidate_lines(long.select(short.alias("id"), "line"), found.count()).toDF("short", "group")
+    n_lines = found.count()
+    short = short_id(n_lines)
+    groups = candidate_lines(long.select(short.alias("id"), "line"), n_lines).toDF("short", "group")
 
     # the text of each candidate, from the first place where it stands
     whole = equal.withColumn("short", short)

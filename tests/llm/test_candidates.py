@@ -1,5 +1,7 @@
 """Finding candidates: the filter ahead of joins, and bands in packed buckets."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -70,3 +72,30 @@ def test_components_of_links_over_many_tasks(spark, monkeypatch):
     expected = {i: i - i % 7 for i in range(1, 2000)} | {i - i % 7: i - i % 7 for i in range(1, 2000)}
     assert len(got) == len({r.id for r in got})
     assert {r.id: r.component for r in got} == expected | {i: 10_000 for i in range(10_000, 10_301)}
+
+
+def test_lines_with_the_same_id_by_chance_keep_their_own_bands():
+    # made-up lines
+    texts = ["the first line of a menu", "quite another text, by chance", "the first line of a menu"]
+    batch = pa.RecordBatch.from_pydict({"id": [7, 7, 7], "line": texts})
+    bands = [b for part in lines.pack_bands(1)(iter([batch])) for b in part.column("bands").to_pylist()]
+    assert sum(map(len, bands)) == 2 * lines.BANDS * 4
+
+
+def test_a_bucket_of_bands_takes_little_memory():
+    # made-up bands, in packs as they come from other tasks
+    size, packs = 1 << 14, lines.BUCKET >> 14
+    random = np.random.default_rng(1)
+
+    def batches():
+        for _ in range(packs):
+            ids, bands = np.sort(random.integers(0, 1 << 32, size)), random.integers(0, 1 << 32, size, dtype=np.uint32)
+            row = {"bucket": [0], "ids": [lines.as_steps(ids)], "bands": [bands.tobytes()]}
+            yield pa.RecordBatch.from_pydict(row)
+
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in lines.group_bands(batches())) > 0
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
